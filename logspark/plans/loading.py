@@ -252,6 +252,7 @@ def run_load(
     profile: SiteProfile,
     form: str = "archive",
     clock=time.time,
+    attempt_prefix: str = "",
 ) -> LoadResult:
     """Loads one batch of log lines (``file, line_no, value``) into ``store``.
 
@@ -262,7 +263,7 @@ def run_load(
     start = clock()
     log = store.read_log()
     mark, max_id, load_id = load_state(log, store.read_history())
-    attempt = uuid.uuid4().hex
+    attempt = attempt_prefix + uuid.uuid4().hex
     if form == "archive":
         parsed = parse_normalized_strict(lines)
         stats_parsed = parse_normalized(lines)

@@ -96,7 +96,7 @@ def _typed_fields(rec: Column, month: Column) -> Column:
     )
 
 
-def _parsed(lines: DataFrame, grammar: str, record: str, month_of) -> DataFrame:
+def _parsed(lines: DataFrame, grammar: str, record: str, month_of, strict: bool = False) -> DataFrame:
     """Every line with a ``_p`` struct of typed fields (``_p.t`` NULL when rejected).
 
     The fields come out of a one-element ``inline`` generator. Catalyst otherwise
@@ -108,6 +108,12 @@ def _parsed(lines: DataFrame, grammar: str, record: str, month_of) -> DataFrame:
     fields = _typed_fields(F.col("_rec"), month_of(F.col("_rec").getItem(2)))
     empty = F.struct(*[F.lit(None).cast(t).alias(n) for n, t in _FIELD_TYPES])
     parsed = F.when(F.col("_rec").isNotNull(), fields).otherwise(empty)
+    if strict:
+        # inside the generator, so no filter can drop the line before the check runs
+        failure = F.raise_error(
+            F.concat(F.lit("unparsable line "), F.col("file"), F.lit(":"), F.col("line_no").cast("string"))
+        )
+        parsed = F.when(parsed["t"].isNull(), failure).otherwise(parsed)
     return with_rec.select("file", "line_no", "value", F.inline(F.array(parsed.alias("_p")))).select(
         "file", "line_no", "value", F.struct(*[F.col(n) for n, _ in _FIELD_TYPES]).alias("_p")
     )
@@ -124,8 +130,8 @@ def _combined(lines: DataFrame) -> DataFrame:
     return _parsed(lines, COMBINED_LINE, _COMBINED_RECORD, _month_number)
 
 
-def _normalized(lines: DataFrame) -> DataFrame:
-    return _parsed(lines, NORMALIZED_LINE, _NORMALIZED_RECORD, lambda c: c.try_cast("int"))
+def _normalized(lines: DataFrame, strict: bool = False) -> DataFrame:
+    return _parsed(lines, NORMALIZED_LINE, _NORMALIZED_RECORD, lambda c: c.try_cast("int"), strict)
 
 
 def _accepted(parsed: DataFrame) -> DataFrame:
@@ -180,12 +186,7 @@ def parse_normalized_strict(lines: DataFrame) -> DataFrame:
 
     The loader of normalised archives is all or nothing: one bad line aborts the load.
     """
-    parsed = _normalized(lines)
-    failure = F.raise_error(
-        F.concat(F.lit("unparsable archive line "), F.col("file"), F.lit(":"), F.col("line_no").cast("string"))
-    )
-    checked = parsed.withColumn("_ok", F.when(F.col("_p.t").isNull(), failure).otherwise(F.lit(True)))
-    return _accepted(checked.filter(F.col("_ok")))
+    return _accepted(_normalized(lines, strict=True))
 
 
 def rejected_normalized(lines: DataFrame) -> DataFrame:

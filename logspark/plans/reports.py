@@ -18,7 +18,10 @@ from logspark.operators.filters import external_condition, human_condition, in_l
 from logspark.operators.classify import backfill_requisite
 from logspark.profile import SiteProfile
 
-COUNT = F.count(F.lit(1)).alias("cnt")
+
+def _count():
+    return F.count(F.lit(1)).alias("cnt")
+
 
 # widths at which the printed referrer report cuts its values
 REFERRER_WIDTH = 90
@@ -44,17 +47,17 @@ def ordered(report: DataFrame, by_count: bool = True, keys: list[str] | None = N
 
 def hits_per_day(log: DataFrame, profile: SiteProfile, now: int, days: float) -> DataFrame:
     view = default_view(log, profile, now, days)
-    return view.groupBy(utc_date_text(F.col("t")).alias("dt")).agg(COUNT)
+    return view.groupBy(utc_date_text(F.col("t")).alias("dt")).agg(_count())
 
 
 def hits_per_path(log: DataFrame, profile: SiteProfile, now: int, days: float) -> DataFrame:
-    return default_view(log, profile, now, days).groupBy("path").agg(COUNT)
+    return default_view(log, profile, now, days).groupBy("path").agg(_count())
 
 
 def hits_per_client(log: DataFrame, profile: SiteProfile, now: int, days: float) -> DataFrame:
     view = default_view(log, profile, now, days)
     grouped = view.groupBy("ipnr", "gip_country", "gip_city", "fqn").agg(
-        COUNT, F.min("path").alias("min_path"), F.max("path").alias("max_path")
+        _count(), F.min("path").alias("min_path"), F.max("path").alias("max_path")
     )
     return grouped.select(
         "ipnr", "gip_country", "gip_city", "fqn", host_domain(F.col("fqn")).alias("host"),
@@ -65,7 +68,7 @@ def hits_per_client(log: DataFrame, profile: SiteProfile, now: int, days: float)
 def hits_per_referrer(log: DataFrame, profile: SiteProfile, now: int, days: float) -> DataFrame:
     view = default_view(log, profile, now, days).filter(external_condition(profile))
     return view.groupBy("referrer").agg(
-        COUNT, F.min("path").alias("path_min"), F.max("path").alias("path_max")
+        _count(), F.min("path").alias("path_min"), F.max("path").alias("path_max")
     )
 
 
@@ -82,18 +85,18 @@ def clipped_referrer_report(log: DataFrame, profile: SiteProfile, now: int, days
 
 
 def hits_per_country(log: DataFrame, profile: SiteProfile, now: int, days: float) -> DataFrame:
-    return default_view(log, profile, now, days).groupBy("gip_country").agg(COUNT)
+    return default_view(log, profile, now, days).groupBy("gip_country").agg(_count())
 
 
 def hits_per_robot(log: DataFrame, now: int, days: float) -> DataFrame:
     """Requests per robot name in the window; rogue, asset and own-agent rows count."""
     view = in_last_days(log, now, days).filter(F.col("robot") != "")
-    return view.groupBy("robot").agg(COUNT)
+    return view.groupBy("robot").agg(_count())
 
 
 def failed_requests(log: DataFrame, profile: SiteProfile, now: int, days: float) -> DataFrame:
     view = default_view(log, profile, now, days).filter(~F.col("status").isin(*SUCCESS_STATUSES))
-    return view.groupBy("status", "path", "referrer").agg(COUNT)
+    return view.groupBy("status", "path", "referrer").agg(_count())
 
 
 def newest_record(log: DataFrame) -> DataFrame:
@@ -111,14 +114,14 @@ def raw_get_counts(lines: DataFrame) -> DataFrame:
     counted = lines.select(path.alias("path")).filter(
         (F.col("path") != "") & (F.col("path") != "/") & ~F.col("path").rlike(RAW_GET_SKIP_RULE)
     )
-    return counted.groupBy("path").agg(COUNT)
+    return counted.groupBy("path").agg(_count())
 
 
 def rogue_clients(log: DataFrame) -> DataFrame:
     """Client addresses ranked by stored rogue requests, to maintain the block list."""
     rogue = log.filter(F.col("rogue") == 1)
     grouped = rogue.groupBy("ipnr").agg(
-        COUNT,
+        _count(),
         F.count_distinct("path").alias("paths"),
         F.min("t").alias("first_t"),
         F.max("t").alias("last_t"),
@@ -140,19 +143,19 @@ def duplicate_requests(log: DataFrame) -> DataFrame:
 def unknown_methods(parsed: DataFrame) -> DataFrame:
     """Parsed lines whose method has no stored code, per method text."""
     known = list(METHOD_CODES)
-    return parsed.filter(~F.col("method").isin(*known)).groupBy("method").agg(COUNT)
+    return parsed.filter(~F.col("method").isin(*known)).groupBy("method").agg(_count())
 
 
 def type_profile(legacy_log: DataFrame) -> DataFrame:
     """Oldest stored rows by the form of their text time value."""
     t = F.col("t")
     kind = F.when(t.isNull(), "null").when(t.rlike(r"^-?[0-9]+\z"), "integer").otherwise("text")
-    return legacy_log.groupBy(kind.alias("kind")).agg(COUNT)
+    return legacy_log.groupBy(kind.alias("kind")).agg(_count())
 
 
 def requisite_counts(legacy_log: DataFrame) -> DataFrame:
     """Rows per static-asset flag after the backfill rule, to check the backfill."""
-    return backfill_requisite(legacy_log).groupBy("requisite").agg(COUNT)
+    return backfill_requisite(legacy_log).groupBy("requisite").agg(_count())
 
 
 def host_name_changes(log: DataFrame, hosts: DataFrame) -> DataFrame:
@@ -161,7 +164,7 @@ def host_name_changes(log: DataFrame, hosts: DataFrame) -> DataFrame:
     Stored rows are counted per (address, stored name) before the join, so the join sees
     one row per pair rather than one per request.
     """
-    pairs = log.groupBy("ipnr", "fqn").agg(COUNT)
+    pairs = log.groupBy("ipnr", "fqn").agg(_count())
     current = hosts.select("ipnr", F.col("fqn").alias("current_fqn"))
     joined = pairs.join(current, "ipnr")
     return joined.filter(~F.col("fqn").eqNullSafe(F.col("current_fqn"))).select(

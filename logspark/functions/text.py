@@ -30,7 +30,9 @@ def starts_with_any_ascii_ci(col: Column, prefixes: Iterable[str]) -> Column:
     prefixes = sorted({ascii_lower_text(p) for p in prefixes})
     if not prefixes:
         return F.lit(False)
-    lowered = ascii_lower(col)
+    # only the first characters can decide, so only they are lowered
+    width = max(len(p) for p in prefixes)
+    lowered = ascii_lower(F.substring(col, 1, width))
     test = None
     for p in prefixes:
         one = lowered.startswith(F.lit(p))

@@ -40,6 +40,30 @@ def utc_datetime_text(t: Column) -> Column:
     return F.concat(utc_date_text(t), F.lit(" "), utc_time_text(t))
 
 
+def days_from_civil(year: Column, month: Column, day: Column) -> Column:
+    """Days since 1970-01-01 of a proleptic Gregorian date, by integer arithmetic.
+
+    The era-based day count is exact for every year and needs no date object, so it
+    stays a few integer operations inside generated code.
+    """
+    y = year - F.when(month <= 2, 1).otherwise(0)
+    era = F.floor(y / 400)
+    yoe = y - era * 400
+    shifted = F.when(month > 2, month - 3).otherwise(month + 9)
+    doy = F.floor((shifted * 153 + 2) / 5) + day - 1
+    doe = yoe * 365 + F.floor(yoe / 4) - F.floor(yoe / 100) + doy
+    return era * 146097 + doe - 719468
+
+
+def days_in_month(year: Column, month: Column) -> Column:
+    leap = (((year % 4) == 0) & ((year % 100) != 0)) | ((year % 400) == 0)
+    return (
+        F.when(month == 2, F.when(leap, 29).otherwise(28))
+        .when(month.isin(4, 6, 9, 11), 30)
+        .otherwise(31)
+    )
+
+
 def epoch_from_fields(
     year: Column, month: Column, day: Column, hour: Column, minute: Column, second: Column
 ) -> Column:
@@ -48,10 +72,16 @@ def epoch_from_fields(
     Arguments are integer columns. A date that does not exist (30 February, month 13) or a
     time outside 00:00:00-23:59:59 gives NULL instead of rolling over.
     """
-    ts = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
-    valid = ts.isNotNull() & (second < 60) & (hour < 24) & (minute < 60)
+    valid = (
+        month.between(1, 12)
+        & (day >= 1)
+        & (day <= days_in_month(year, month))
+        & hour.between(0, 23)
+        & minute.between(0, 59)
+        & second.between(0, 59)
+    )
     epoch = (
-        F.unix_date(F.to_date(ts)).cast("bigint") * SECONDS_PER_DAY
+        days_from_civil(year, month, day).cast("bigint") * SECONDS_PER_DAY
         + hour.cast("bigint") * 3600
         + minute.cast("bigint") * 60
         + second.cast("bigint")

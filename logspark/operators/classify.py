@@ -22,8 +22,10 @@ BACKFILL_ASSET_PATHS = ("/favicon.ico", "/robots.txt")
 BACKFILL_ASSET_SUFFIXES = ("css", "png", "jpg", "woff", "js", "gif", "php", "svg", "pdf", "ttf")
 BACKFILL_ASSET_RULE = r"(?i)\.(" + "|".join(BACKFILL_ASSET_SUFFIXES) + r")\z"
 
-# Paths that vulnerability scanners probe. Every '.' in these names matches any character.
-PROBE_CONTAINS = (r"/[Ff]?ckeditor", r"/typo3/", r"/wp-", r"/Cms_Wysiwyg/", r"/editor.*/editor/")
+# Paths that vulnerability scanners probe, all case-sensitive. Every '.' in these names
+# matches any character.
+PROBE_CONTAINS = ("/ckeditor", "/fckeditor", "/Fckeditor", "/typo3/", "/wp-", "/Cms_Wysiwyg/")
+PROBE_EDITOR_TWICE = r"(?d)/editor.*/editor/"
 PROBE_DIRECTORIES = ("wordpress", "scripts", "plugins", "assets", "assetmanager", "editor", "kcfinder")
 PROBE_PREFIXES = ("/joomla", "/index.php", "/admin", "/xmlrpc.php", "/tiki")
 PROBE_DUMP_NAMES = (
@@ -35,14 +37,16 @@ PROBE_SUFFIXES = ("/xmlrpc", "/magmi.ini", "/local.xml", "/downloader/", "/sftp-
 PROBE_EXACT = ("/user", "/wp/")
 PROBE_MAX_BYTES = 500
 
-PROBE_RULE = "(?d)" + "|".join(
-    list(PROBE_CONTAINS)
-    + ["^/(" + "|".join(PROBE_DIRECTORIES) + ")/"]
-    + ["^(" + "|".join(PROBE_PREFIXES) + ")"]
-    + ["^/(" + "|".join(PROBE_DUMP_NAMES) + ")."]
-    + ["^" + w + "$" for w in PROBE_WHOLE]
-    + ["(" + "|".join(PROBE_SUFFIXES) + ")$"]
-)
+# the rules tied to the start of the path, as one anchored pattern
+PROBE_START_RULE = "(?d)^(?:" + "|".join(
+    ["/(?:" + "|".join(PROBE_DIRECTORIES) + ")/"]
+    + ["(?:" + "|".join(PROBE_PREFIXES) + ")"]
+    + ["/(?:" + "|".join(PROBE_DUMP_NAMES) + ")."]
+    + [w + "$" for w in PROBE_WHOLE]
+) + ")"
+# the rules tied to the end of the path; tested on its last characters only
+PROBE_END_RULE = "(?d)(?:" + "|".join(PROBE_SUFFIXES) + ")$"
+_PROBE_END_WIDTH = max(len(s) for s in PROBE_SUFFIXES) + 1
 
 # a referrer that is only a scheme and a host name, as sent by referrer spam on deep pages
 BARE_HOST_REFERRER = r"^https?://[^/]+/\z"
@@ -65,7 +69,24 @@ def backfill_requisite_flag(path: Column) -> Column:
 
 
 def probe_flag(path: Column) -> Column:
-    test = path.rlike(PROBE_RULE) | path.isin(*PROBE_EXACT) | (F.octet_length(path) > PROBE_MAX_BYTES)
+    """1 for a path that looks like a vulnerability scan.
+
+    Literal "contains" rules use plain substring search, rules tied to the start use one
+    anchored pattern and rules tied to the end look only at the path's tail, so no regex
+    is retried at every position of a long path.
+    """
+    test = None
+    for text in PROBE_CONTAINS:
+        one = path.contains(text)
+        test = one if test is None else test | one
+    test = (
+        test
+        | (path.contains("/editor") & path.rlike(PROBE_EDITOR_TWICE))
+        | path.rlike(PROBE_START_RULE)
+        | F.substring(path, -_PROBE_END_WIDTH, _PROBE_END_WIDTH).rlike(PROBE_END_RULE)
+        | path.isin(*PROBE_EXACT)
+        | (F.octet_length(path) > PROBE_MAX_BYTES)
+    )
     return F.coalesce(_as_int(test), F.lit(0))
 
 

@@ -1,11 +1,11 @@
 """Line grammars of the three log text forms.
 
 Input lines are DataFrames with ``file``, ``line_no`` and ``value``. Each grammar is one
-Java regular expression anchored at the start only (trailing text is ignored). A line is
-tested once with ``rlike`` and split once with ``regexp_replace`` into a record whose
-fields are separated by a control character; the free-text fields (referrer, agent and
-the path, which may hold anything) come last so ``split`` with a limit keeps them whole.
-That is two regex passes per line instead of one per field.
+Java regular expression anchored at the start only (trailing text is ignored). Every
+line goes through the regex once: ``regexp_replace`` rewrites a matching line into a
+record of its fields (a line that does not match becomes an empty record), and ``split``
+cuts the record apart. The free-text fields (referrer, agent and the path, which may hold
+anything) come last, so a limited split keeps them whole.
 
 Raw combined form::
 
@@ -30,13 +30,13 @@ MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
 
 # (?d): only \n ends a line, so '.' matches every other character, as in line-oriented tools
 _REQUEST = r'"(\w+) (.*) (HTTP/\d\.\d)" (\d+) (\d+) "([^"]*)" "([^"]*)"'
-COMBINED_LINE = (
-    r"(?d)^(\d+\.\d+\.\d+\.\d+) - - \[(\d{1,2})/(\w\w\w)/(\d\d\d\d):(\d\d):(\d\d):(\d\d) "
+_COMBINED = (
+    r"(\d+\.\d+\.\d+\.\d+) - - \[(\d{1,2})/(\w\w\w)/(\d\d\d\d):(\d\d):(\d\d):(\d\d) "
     r"\+(\d\d\d\d)\] " + _REQUEST
 )
-NORMALIZED_LINE = (
-    r"(?d)^(\d\d\d\d)-(\d\d)-(\d\d) (\d\d):(\d\d):(\d\d) (\d+\.\d+\.\d+\.\d+) " + _REQUEST
-)
+_NORMALIZED = r"(\d\d\d\d)-(\d\d)-(\d\d) (\d\d):(\d\d):(\d\d) (\d+\.\d+\.\d+\.\d+) " + _REQUEST
+COMBINED_LINE = "(?d)^" + _COMBINED
+NORMALIZED_LINE = "(?d)^" + _NORMALIZED
 # the first non-empty bracketed field and the space after it
 LEGACY_FIELD = r"(?d)^(.*?)\[[^\]]+\] "
 
@@ -60,27 +60,30 @@ def _month_number(name: Column) -> Column:
 
 
 def _split_record(value: Column, grammar: str, record: str) -> Column:
-    """Array of the 14 fields of a matching line, NULL for other lines.
+    """Array of the 14 fields of a line, all empty when the line does not match.
 
     Order: address, day, month, year, hour, minute, second, method, protocol, status,
-    size, referrer, agent, path.
+    size, referrer, agent, path. The pattern always matches the whole line (the second
+    alternative takes any line the grammar rejects), so one regex pass decides and splits.
     """
-    rewritten = F.regexp_replace(value, grammar + r"(?s:.*)", record)
+    everything = "(?s:.*)"
+    rewritten = F.regexp_replace(value, "(?d)^(?:" + grammar + everything + "|" + everything + ")", record)
     parts = F.split(rewritten, '"', 4)
-    fields = F.concat(F.split(parts.getItem(0), " "), F.slice(parts, 2, 3))
-    return F.when(value.rlike(grammar), fields)
+    return F.concat(F.split(parts.getItem(0), " "), F.slice(parts, 2, 3))
+
+
+_DATE_PARTS = ("_d", "_mo", "_y", "_h", "_mi", "_s")
+
 
+def _typed_fields(rec: Column) -> Column:
+    """Struct of the typed request fields of one split record (``t`` NULL when rejected).
 
-def _typed_fields(rec: Column, month: Column) -> Column:
-    """Struct of the typed request fields of one split record (``t`` NULL when invalid)."""
-    day = rec.getItem(1).try_cast("int")
-    year = rec.getItem(3).try_cast("int")
-    hour = rec.getItem(4).try_cast("int")
-    minute = rec.getItem(5).try_cast("int")
-    second = rec.getItem(6).try_cast("int")
+    Date and time parts come from the integer columns ``_y, _mo, _d, _h, _mi, _s``.
+    """
+    y, mo, d, h, mi, s = (F.col(c) for c in ("_y", "_mo", "_d", "_h", "_mi", "_s"))
     return F.struct(
         rec.getItem(0).alias("ipnr"),
-        epoch_from_fields(year, month, day, hour, minute, second).alias("t"),
+        epoch_from_fields(y, mo, d, h, mi, s).alias("t"),
         rec.getItem(7).alias("method"),
         rec.getItem(13).alias("path"),
         rec.getItem(8).alias("protocol"),
@@ -88,11 +91,7 @@ def _typed_fields(rec: Column, month: Column) -> Column:
         rec.getItem(10).try_cast("bigint").alias("size"),
         rec.getItem(11).alias("referrer"),
         rec.getItem(12).alias("agent"),
-        # wall-clock date-time and size as written, to re-render the line in another form
-        F.format_string(
-            "%04d-%02d-%02d %s:%s:%s", year, month, day, rec.getItem(4), rec.getItem(5), rec.getItem(6)
-        ).alias("_wallclock"),
-        rec.getItem(10).alias("_size_text"),
+        mo.alias("_month"),
     )
 
 
@@ -104,34 +103,45 @@ def _parsed(lines: DataFrame, grammar: str, record: str, month_of, strict: bool
     would run the line regex once per field; behind the generator it runs once per line.
     """
     rec = _split_record(F.col("value"), grammar, record)
-    with_rec = lines.withColumn("_rec", rec)
-    fields = _typed_fields(F.col("_rec"), month_of(F.col("_rec").getItem(2)))
+    # the record and its integer date parts are separate projections: each part is then
+    # computed once per line and referenced by name in the date arithmetic
+    r = F.col("_rec")
+    with_rec = lines.withColumn("_rec", rec).select(
+        "file", "line_no", "value", "_rec",
+        r.getItem(1).try_cast("int").alias("_d"),
+        month_of(r.getItem(2)).alias("_mo"),
+        r.getItem(3).try_cast("int").alias("_y"),
+        r.getItem(4).try_cast("int").alias("_h"),
+        r.getItem(5).try_cast("int").alias("_mi"),
+        r.getItem(6).try_cast("int").alias("_s"),
+    )
+    fields = _typed_fields(F.col("_rec"))
     empty = F.struct(*[F.lit(None).cast(t).alias(n) for n, t in _FIELD_TYPES])
-    parsed = F.when(F.col("_rec").isNotNull(), fields).otherwise(empty)
+    parsed = F.when(F.col("_rec").getItem(0) != "", fields).otherwise(empty)
     if strict:
         # inside the generator, so no filter can drop the line before the check runs
         failure = F.raise_error(
             F.concat(F.lit("unparsable line "), F.col("file"), F.lit(":"), F.col("line_no").cast("string"))
         )
         parsed = F.when(parsed["t"].isNull(), failure).otherwise(parsed)
-    return with_rec.select("file", "line_no", "value", F.inline(F.array(parsed.alias("_p")))).select(
-        "file", "line_no", "value", F.struct(*[F.col(n) for n, _ in _FIELD_TYPES]).alias("_p")
+    return with_rec.select("file", "line_no", "value", "_rec", F.inline(F.array(parsed.alias("_p")))).select(
+        "file", "line_no", "value", "_rec", F.struct(*[F.col(n) for n, _ in _FIELD_TYPES]).alias("_p")
     )
 
 
 _FIELD_TYPES = [
     ("ipnr", "string"), ("t", "bigint"), ("method", "string"), ("path", "string"),
     ("protocol", "string"), ("status", "int"), ("size", "bigint"), ("referrer", "string"),
-    ("agent", "string"), ("_wallclock", "string"), ("_size_text", "string"),
+    ("agent", "string"), ("_month", "int"),
 ]
 
 
 def _combined(lines: DataFrame) -> DataFrame:
-    return _parsed(lines, COMBINED_LINE, _COMBINED_RECORD, _month_number)
+    return _parsed(lines, _COMBINED, _COMBINED_RECORD, _month_number)
 
 
 def _normalized(lines: DataFrame, strict: bool = False) -> DataFrame:
-    return _parsed(lines, NORMALIZED_LINE, _NORMALIZED_RECORD, lambda c: c.try_cast("int"), strict)
+    return _parsed(lines, _NORMALIZED, _NORMALIZED_RECORD, lambda c: c.try_cast("int"), strict)
 
 
 def _accepted(parsed: DataFrame) -> DataFrame:
@@ -164,16 +174,18 @@ def normalize_combined(lines: DataFrame) -> DataFrame:
     The one- or two-digit day is padded, the month name becomes its number and the zone
     offset is dropped; every other field is copied byte for byte.
     """
-    def p(name: str) -> Column:
-        return F.col("_p." + name)
-
+    rec = F.col("_rec")
+    month = F.lpad(F.col("_p._month").cast("string"), 2, "0")
+    day = F.lpad(rec.getItem(1), 2, "0")
+    year_month = F.concat(rec.getItem(3), F.lit("-"), month)
     value = F.concat(
-        p("_wallclock"), F.lit(" "), p("ipnr"), F.lit(' "'), p("method"), F.lit(" "), p("path"),
-        F.lit(" "), p("protocol"), F.lit('" '), p("status").cast("string"), F.lit(" "), p("_size_text"),
-        F.lit(' "'), p("referrer"), F.lit('" "'), p("agent"), F.lit('"'),
+        year_month, F.lit("-"), day, F.lit(" "), rec.getItem(4), F.lit(":"), rec.getItem(5), F.lit(":"),
+        rec.getItem(6), F.lit(" "), rec.getItem(0), F.lit(' "'), rec.getItem(7), F.lit(" "), rec.getItem(13),
+        F.lit(" "), rec.getItem(8), F.lit('" '), rec.getItem(9), F.lit(" "), rec.getItem(10), F.lit(' "'),
+        rec.getItem(11), F.lit('" "'), rec.getItem(12), F.lit('"'),
     )
-    accepted = _combined(lines).filter(p("t").isNotNull())
-    return accepted.select("file", "line_no", F.substring(p("_wallclock"), 1, 7).alias("month"), value.alias("value"))
+    accepted = _combined(lines).filter(F.col("_p.t").isNotNull())
+    return accepted.select("file", "line_no", year_month.alias("month"), value.alias("value"))
 
 
 def parse_normalized(lines: DataFrame) -> DataFrame:

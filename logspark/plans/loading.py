@@ -27,8 +27,9 @@ from logspark.functions.times import utc_date
 from logspark.operators import incremental as inc
 from logspark.operators.classify import classify
 from logspark.operators.lookups import with_hostname, with_location
-from logspark.operators.parsing import parse_combined, parse_normalized, parse_normalized_strict, rejected_combined
+from logspark.operators.parsing import parse_combined, parse_normalized_strict, rejected_combined
 from logspark.profile import SiteProfile
+from logspark.session import materialize
 from logspark.sources.tables import LOAD_HISTORY, REQUEST_COLUMNS, REQUEST_LOG
 
 STATS_COLUMNS = [
@@ -54,8 +55,13 @@ def load_stats(
     mark: int | None,
     lo: int | None = None,
 ) -> DataFrame:
-    """One row of counts describing what a load of ``lines`` would do."""
+    """One row of counts describing what a load of ``lines`` would do.
+
+    ``parsed`` holds every accepted line (pass a materialized batch to parse only once).
+    """
     enc = inc.encoded(parsed)
+    if mark is not None and lo is None:
+        lo = inc.old_side_bounds(enc, mark)
     kept = inc.new_rows(enc, log, mark, lo)
     # a range row always has a country code, so a NULL code means no range held the address
     located = with_location(kept.select("ipnr"), geo, "left").withColumn("_miss", F.col("_g_country").isNull())
@@ -100,15 +106,18 @@ def prepare_load(
     mark: int | None,
     max_id: int | None,
     load_id: int,
-    lo: int | None = None,
 ) -> DataFrame:
     """The rows a load stores, with the stored columns, ids and ``load_id``.
 
     Order of work: drop unknown methods, skip stored rows (before any enrichment, so
     lookups run only for rows that will be stored), attach host names, classify, locate
-    (rows with no range are dropped), then number the rows.
+    (rows with no range are dropped), then number the rows. The parsed batch and the
+    located rows are each computed once (:func:`logspark.session.materialize`): the first
+    feeds both sides of the mark, the second the three passes of the id numbering.
     """
-    kept = inc.new_rows(inc.encoded(parsed), log, mark, lo)
+    batch = materialize(inc.encoded(parsed))
+    lo = inc.old_side_bounds(batch, mark) if mark is not None else None
+    kept = inc.new_rows(batch, log, mark, lo)
     enriched = classify(with_hostname(kept, hosts), profile)
     located = (
         with_location(enriched, geo, "inner")
@@ -116,7 +125,7 @@ def prepare_load(
         .withColumnRenamed("_g_city", "gip_city")
         .drop("_g_country3")
     )
-    numbered = inc.assign_ids(located, (max_id or 0) + 1)
+    numbered = inc.assign_ids(materialize(located), (max_id or 0) + 1)
     return numbered.withColumn("load_id", F.lit(load_id).cast("bigint")).select(*REQUEST_COLUMNS)
 
 
@@ -265,17 +274,15 @@ def run_load(
     mark, max_id, load_id = load_state(log, store.read_history())
     attempt = attempt_prefix + uuid.uuid4().hex
     if form == "archive":
-        parsed = parse_normalized_strict(lines)
-        stats_parsed = parse_normalized(lines)
+        # a line that does not parse fails here, before anything is written
+        parsed = materialize(parse_normalized_strict(lines))
     elif form == "raw":
-        parsed = parse_combined(lines)
-        stats_parsed = parsed
+        parsed = materialize(parse_combined(lines))
         store.quarantine(rejected_combined(lines), load_id, attempt)
     else:
         raise ValueError(f"unknown log form {form!r}")
-    lo = inc.old_side_bounds(inc.encoded(stats_parsed), mark) if mark is not None else None
-    rows = prepare_load(parsed, log, hosts, geo, profile, mark=mark, max_id=max_id, load_id=load_id, lo=lo)
+    rows = prepare_load(parsed, log, hosts, geo, profile, mark=mark, max_id=max_id, load_id=load_id)
     store.append_rows(rows, load_id, attempt)
-    stats = load_stats(lines, stats_parsed, log, hosts, geo, mark, lo).first().asDict()
+    stats = load_stats(lines, parsed, log, hosts, geo, mark).first().asDict()
     store.record_load(load_id, attempt, start, clock(), mark)
     return LoadResult(load_id, attempt, mark, stats)

@@ -18,6 +18,7 @@ from logspark.operators import parsing as prs
 from logspark.operators.lookups import locate, unresolved_addresses as _unresolved, with_hostname, with_location
 from logspark.plans import listings, migrations, reports
 from logspark.plans.loading import load_state, load_stats as _load_stats, prepare_load
+from logspark.session import materialize, spread
 from logspark.sources.tables import Tables
 
 REPORT_NOW = 1713920400  # 2024-04-24 01:00:00 UTC
@@ -30,21 +31,26 @@ def _t(spark: SparkSession, folder: str) -> Tables:
     return Tables(spark, folder)
 
 
+def _lines(t: Tables, name: str) -> DataFrame:
+    """A table of log lines, spread over the cores for parsing."""
+    return spread(getattr(t, name))
+
+
 # ---- parsing -------------------------------------------------------------------------
 
 def parse_combined_lines(spark, folder) -> DataFrame:
     """Raw combined-format lines split into typed request fields; bad lines left out."""
-    return prs.parse_combined(_t(spark, folder).access_lines)
+    return prs.parse_combined(_lines(_t(spark, folder), "access_lines"))
 
 
 def rejected_combined_lines(spark, folder) -> DataFrame:
     """Raw lines the combined grammar rejects, with file, line number and text."""
-    return prs.rejected_combined(_t(spark, folder).access_lines)
+    return prs.rejected_combined(_lines(_t(spark, folder), "access_lines"))
 
 
 def parse_normalized_lines(spark, folder) -> DataFrame:
     """Normalised archive lines split into typed request fields."""
-    return prs.parse_normalized(_t(spark, folder).archive_lines)
+    return prs.parse_normalized(_lines(_t(spark, folder), "archive_lines"))
 
 
 def upgrade_legacy_lines(spark, folder) -> DataFrame:
@@ -54,22 +60,22 @@ def upgrade_legacy_lines(spark, folder) -> DataFrame:
 
 def parse_legacy_lines(spark, folder) -> DataFrame:
     """Oldest-format archive lines upgraded, then parsed."""
-    return prs.parse_legacy(_t(spark, folder).legacy_lines)
+    return prs.parse_legacy(_lines(_t(spark, folder), "legacy_lines"))
 
 
 def normalize_raw_logs(spark, folder) -> DataFrame:
     """Accepted raw lines rewritten in the normalised form, with their month."""
-    return prs.normalize_combined(_t(spark, folder).access_lines)
+    return prs.normalize_combined(_lines(_t(spark, folder), "access_lines"))
 
 
 def unknown_methods(spark, folder) -> DataFrame:
     """Parsed raw lines whose method the stored table cannot encode, per method."""
-    return reports.unknown_methods(prs.parse_combined(_t(spark, folder).access_lines))
+    return reports.unknown_methods(prs.parse_combined(_lines(_t(spark, folder), "access_lines")))
 
 
 def raw_get_counts(spark, folder) -> DataFrame:
     """GET paths counted straight from the archive text."""
-    return reports.raw_get_counts(_t(spark, folder).archive_lines)
+    return reports.raw_get_counts(_lines(_t(spark, folder), "archive_lines"))
 
 
 # ---- classification ------------------------------------------------------------------
@@ -141,18 +147,18 @@ def host_name_forms(spark, folder) -> DataFrame:
 
 def attach_hostnames(spark, folder) -> DataFrame:
     t = _t(spark, folder)
-    parsed = prs.parse_normalized(t.archive_lines).select("file", "line_no", "ipnr")
+    parsed = prs.parse_normalized(_lines(t, "archive_lines")).select("file", "line_no", "ipnr")
     return with_hostname(parsed, t.host_names).select("file", "line_no", "ipnr", "fqn")
 
 
 def unresolved_addresses(spark, folder) -> DataFrame:
     t = _t(spark, folder)
-    return _unresolved(prs.parse_combined(t.access_lines), t.host_names)
+    return _unresolved(prs.parse_combined(_lines(t, "access_lines")), t.host_names)
 
 
 def locate_requests(spark, folder) -> DataFrame:
     t = _t(spark, folder)
-    parsed = prs.parse_normalized(t.archive_lines).select("file", "line_no", "ipnr")
+    parsed = prs.parse_normalized(_lines(t, "archive_lines")).select("file", "line_no", "ipnr")
     return locate(parsed, t.geo_ranges, "inner").select(
         "file", "line_no", "ipnr", "country_code", "country_code3", "city"
     )
@@ -224,54 +230,53 @@ def last_load_cutoff(spark, folder) -> DataFrame:
 
 
 def _archive_batch(t: Tables):
+    """Stored table, its mark, the parsed archive (computed once) and its oldest late time."""
     log = t.request_log
     mark = inc.mark_value(log)
-    enc = inc.encoded(prs.parse_normalized(t.archive_lines))
-    lo = inc.old_side_bounds(enc, mark) if mark is not None else None
-    return log, mark, enc, lo
+    parsed = materialize(prs.parse_normalized(_lines(t, "archive_lines")))
+    lo = inc.old_side_bounds(inc.encoded(parsed), mark) if mark is not None else None
+    return log, mark, parsed, lo
 
 
 def new_rows(spark, folder) -> DataFrame:
     t = _t(spark, folder)
-    log, mark, enc, lo = _archive_batch(t)
-    return inc.new_rows(enc.select("file", "line_no", "t", "ipnr", "path", "method"), log, mark, lo)
+    log, mark, parsed, lo = _archive_batch(t)
+    enc = inc.encoded(parsed).select("file", "line_no", "t", "ipnr", "path", "method")
+    return inc.new_rows(enc, log, mark, lo)
 
 
 def recovered_late_rows(spark, folder) -> DataFrame:
     t = _t(spark, folder)
-    log, mark, enc, lo = _archive_batch(t)
+    log, mark, parsed, lo = _archive_batch(t)
+    enc = inc.encoded(parsed).select("file", "line_no", "t", "ipnr", "path", "method")
     if mark is None:
         return enc.limit(0).select("file", "line_no", "t", "path", "ipnr")
-    kept = inc.new_rows(enc.select("file", "line_no", "t", "ipnr", "path", "method"), log, mark, lo)
+    kept = inc.new_rows(enc, log, mark, lo)
     late = kept.filter(F.col("t") <= F.lit(mark))
     return with_location(late, t.geo_ranges, "inner").select("file", "line_no", "t", "path", "ipnr")
 
 
 def load_stats(spark, folder) -> DataFrame:
     t = _t(spark, folder)
-    log, mark, _enc, lo = _archive_batch(t)
-    lines = t.archive_lines
-    return _load_stats(lines, prs.parse_normalized(lines), log, t.host_names, t.geo_ranges, mark, lo)
+    log, mark, parsed, lo = _archive_batch(t)
+    return _load_stats(t.archive_lines, parsed, log, t.host_names, t.geo_ranges, mark, lo)
 
 
 def _load_batch(spark, folder, parsed) -> DataFrame:
     t = _t(spark, folder)
     log = t.request_log
     mark, max_id, load_id = load_state(log, t.load_history)
-    lo = inc.old_side_bounds(inc.encoded(parsed), mark) if mark is not None else None
-    return prepare_load(
-        parsed, log, t.host_names, t.geo_ranges, t.profile(), mark=mark, max_id=max_id, load_id=load_id, lo=lo
-    )
+    return prepare_load(parsed, log, t.host_names, t.geo_ranges, t.profile(), mark=mark, max_id=max_id, load_id=load_id)
 
 
 def load_archive_batch(spark, folder) -> DataFrame:
     """Rows an incremental load of the normalised archive stores (all or nothing)."""
-    return _load_batch(spark, folder, prs.parse_normalized_strict(_t(spark, folder).archive_lines))
+    return _load_batch(spark, folder, prs.parse_normalized_strict(_lines(_t(spark, folder), "archive_lines")))
 
 
 def load_raw_batch(spark, folder) -> DataFrame:
     """Rows an incremental load of raw combined lines stores; rejected lines are skipped."""
-    return _load_batch(spark, folder, prs.parse_combined(_t(spark, folder).access_lines))
+    return _load_batch(spark, folder, prs.parse_combined(_lines(_t(spark, folder), "access_lines")))
 
 
 # ---- reports -------------------------------------------------------------------------
@@ -343,7 +348,7 @@ def pages_read_from_raw(spark, folder, now: int = RAW_NOW, days: float = RAW_DAY
     host names, classify, locate, filter and count, with no stored table involved."""
     t = _t(spark, folder)
     profile = t.profile()
-    rows = inc.encoded(prs.parse_combined(t.access_lines))
+    rows = inc.encoded(prs.parse_combined(_lines(t, "access_lines")))
     rows = flt.in_last_days(rows, now, days)
     rows = cls.classify(with_hostname(rows, t.host_names), profile)
     rows = rows.filter(flt.human_condition(profile))

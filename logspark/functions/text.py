@@ -55,3 +55,8 @@ def like_pattern_regex(pattern: str) -> str:
             # a backslash makes any non-alphanumeric character literal in a Java regex
             out.append(ch if ch.isalnum() else "\\" + ch)
     return "".join(out)
+
+
+def clip(col: Column, width: int) -> Column:
+    """The first ``width`` characters, for printing long values after grouping."""
+    return F.substring(col, 1, width)

@@ -29,6 +29,16 @@ def write_new(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("errorifexists").format(fmt).save(path)
 
 
+def migrate(before: DataFrame, after: DataFrame, dest: str) -> dict:
+    """Writes a migrated table to ``dest`` and compares row counts before and after.
+
+    The count after is taken from what was written, so a row lost on the way shows up.
+    """
+    write_new(after, dest)
+    written = after.sparkSession.read.parquet(dest)
+    return reconcile_counts(before, written).first().asDict()
+
+
 def migrate_add_fqn(legacy_log: DataFrame, hosts: DataFrame) -> DataFrame:
     """Copies each address's host name into the oldest rows; rows with no host name are lost."""
     joined = legacy_log.join(hosts.select("ipnr", "fqn"), "ipnr", "inner")

@@ -34,6 +34,11 @@ SUCCESS_STATUSES = (200, 304)
 RAW_GET_SKIP_RULE = r"(?d)^/favicon.ico|^/apple-touch|^/rss.xml|^/robots.txt"
 
 
+def clip_columns(report: DataFrame, widths: dict[str, int]) -> DataFrame:
+    """Cuts long text values for printing, after grouping so counts are of full values."""
+    return report.withColumns({c: F.substring(c, 1, n) for c, n in widths.items()})
+
+
 def default_view(log: DataFrame, profile: SiteProfile, now: int, days: float) -> DataFrame:
     """Human requests of the last ``days`` days: the rows most reports start from."""
     return in_last_days(log, now, days).filter(human_condition(profile))

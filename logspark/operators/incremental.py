@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from logspark.functions.methods import encode_method
 from logspark.functions.times import utc_date
+from logspark.session import materialize
 
 KEY = ["t", "ipnr", "path", "method"]
 ORDER = ["file", "line_no"]
@@ -94,15 +95,20 @@ def assign_ids(rows: DataFrame, first_id: int, order: list[str] | None = None) -
     row's in-partition position comes from ``monotonically_increasing_id``; a table with
     one row per partition gives each partition's offset, and that table is what is
     broadcast. A hot time value is split across partitions because the order is unique.
+
+    The partitioned rows are materialized before they are counted and numbered: range
+    bounds come from a random sample, so two separate executions of the partitioning could
+    cut the rows differently and the offsets would not fit the positions.
     """
     order = order or ["t", "file", "line_no"]
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+    ranged = materialize(
         rows.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright("_mid", 33))
-        .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
+    )
+    ranged = ranged.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
+        "_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
     )
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -76,12 +76,14 @@ def test_hot_key_keeps_one_old_copy(spark):
 
 
 def test_assign_ids_equals_global_rank(spark):
-    rows = [(f"f{i % 3}", i, (i * 7919) % 50) for i in range(2000)]
-    df = spark.createDataFrame(rows, "file string, line_no bigint, t bigint")
-    got = {(r.file, r.line_no): r.id for r in inc.assign_ids(df, 1001).collect()}
+    # wide rows, so the counting and numbering plans read different columns
+    rows = [(f"f{i % 3}", i, (i * 7919) % 50, "x" * (i % 40), i * 3) for i in range(20000)]
+    df = spark.createDataFrame(rows, "file string, line_no bigint, t bigint, pad string, other bigint")
     rank = Window.orderBy("t", "file", "line_no")
     want = {(r.file, r.line_no): r.id for r in df.withColumn("id", F.row_number().over(rank) + 1000).collect()}
-    assert got == want
+    for _ in range(3):
+        got = {(r.file, r.line_no): r.id for r in inc.assign_ids(df, 1001).select("file", "line_no", "id").collect()}
+        assert got == want
 
 
 def test_load_fixture(spark, scratch):

@@ -29,7 +29,7 @@ from logspark.operators.classify import classify
 from logspark.operators.lookups import with_hostname, with_location
 from logspark.operators.parsing import parse_combined, parse_normalized_strict, rejected_combined
 from logspark.profile import SiteProfile
-from logspark.session import materialize
+from logspark.session import materialize, spread
 from logspark.sources.tables import LOAD_HISTORY, REQUEST_COLUMNS, REQUEST_LOG
 
 STATS_COLUMNS = [
@@ -270,6 +270,7 @@ def run_load(
     with their file, line number and text, and the rest is loaded.
     """
     start = clock()
+    lines = spread(lines)
     log = store.read_log()
     mark, max_id, load_id = load_state(log, store.read_history())
     attempt = attempt_prefix + uuid.uuid4().hex

@@ -22,22 +22,30 @@ def ascii_lower_text(text: str) -> str:
     return text.translate(str.maketrans(_UPPER, _LOWER))
 
 
+def quote_regex(text: str) -> str:
+    """A Java regex matching ``text`` literally."""
+    return "\\Q" + text.replace("\\E", "\\E\\\\E\\Q") + "\\E"
+
+
 def starts_with_any_ascii_ci(col: Column, prefixes: Iterable[str]) -> Column:
     """True when ``col`` starts with one of ``prefixes``, ignoring ASCII case.
 
-    NULL input gives NULL; an empty prefix list gives false.
+    One anchored pattern with Java's default case folding, which folds ASCII letters
+    only, so a row is tested once whatever the number of prefixes. NULL input gives NULL;
+    an empty prefix list gives false.
     """
-    prefixes = sorted({ascii_lower_text(p) for p in prefixes})
+    prefixes = sorted(set(prefixes))
     if not prefixes:
         return F.lit(False)
-    # only the first characters can decide, so only they are lowered
-    width = max(len(p) for p in prefixes)
-    lowered = ascii_lower(F.substring(col, 1, width))
-    test = None
-    for p in prefixes:
-        one = lowered.startswith(F.lit(p))
-        test = one if test is None else (test | one)
-    return test
+    return col.rlike("(?i)^(?:" + "|".join(quote_regex(p) for p in prefixes) + ")")
+
+
+def contains_any_ascii_ci(col: Column, texts: Iterable[str]) -> Column:
+    """True when ``col`` contains one of ``texts``, ignoring ASCII case."""
+    texts = sorted(set(texts))
+    if not texts:
+        return F.lit(False)
+    return col.rlike("(?i)(?:" + "|".join(quote_regex(t) for t in texts) + ")")
 
 
 def like_pattern_regex(pattern: str) -> str:

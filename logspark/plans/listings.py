@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logspark.functions.hosts import host_domain, short_host
-from logspark.functions.text import ascii_lower, ascii_lower_text, like_pattern_regex
+from logspark.functions.text import contains_any_ascii_ci, like_pattern_regex
 from logspark.functions.times import utc_date, utc_datetime_text, utc_time_text
 from logspark.operators.filters import after, human_condition, in_last_days
 from logspark.operators.lookups import locate
@@ -128,9 +128,8 @@ def recent_country_visits(
     """Among the newest ``limit`` clean requests, those located afresh in one country,
     minus requests whose short host is an ignored internet provider."""
     clean = (F.col("robot") == "") & (F.col("rogue") == 0) & (F.col("requisite") == 0)
-    lowered = ascii_lower(F.col("path"))
-    for text in profile.excluded_substrings:
-        clean = clean & ~lowered.contains(F.lit(ascii_lower_text(text)))
+    if profile.excluded_substrings:
+        clean = clean & ~contains_any_ascii_ci(F.col("path"), profile.excluded_substrings)
     newest = log.filter(clean).orderBy(F.col("t").desc(), F.col("id").desc()).limit(limit)
     located = locate(newest, geo, "inner").filter(F.col("country_code3") == F.lit(country3))
     host = short_host(F.col("fqn"), F.col("ipnr"))

@@ -159,3 +159,18 @@ def test_human_and_external_filters(spark):
     assert sorted(r.id for r in human_traffic(df, PROFILE).collect()) == [1]
     assert sorted(r.id for r in human_traffic(df, PROFILE, keep_own_agent=True).collect()) == [1, 6, 7]
     assert sorted(r.id for r in external_referrers(df, PROFILE).collect()) == [1, 8]
+
+
+def test_prefix_and_substring_tests_are_literal_and_ascii_only(spark):
+    from logspark.functions.text import contains_any_ascii_ci, starts_with_any_ascii_ci
+
+    rows = [("a.b\\E(x",), ("A.B\\E(X/more",), ("aXb\\E(x",), ("Ä.b\\E(x",), ("zz a.b\\E(x",), (None,)]
+    df = spark.createDataFrame(rows, "v string")
+    out = df.select(
+        "v",
+        starts_with_any_ascii_ci(F.col("v"), ["a.b\\E(x"]).alias("s"),
+        contains_any_ascii_ci(F.col("v"), ["A.B\\E(X"]).alias("c"),
+    ).collect()
+    assert [(r.s, r.c) for r in out] == [
+        (True, True), (True, True), (False, False), (False, False), (False, True), (None, None),
+    ]

@@ -96,8 +96,3 @@ def locate(df: DataFrame, geo: DataFrame, how: str = "inner", **kw) -> DataFrame
         .withColumnRenamed("_g_city", "city")
     )
 
-
-def geo_miss_addresses(df: DataFrame, geo: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose address lies in no range (or is not a dotted quad)."""
-    located = with_location(df.select("ipnr").distinct(), geo, "inner").select("ipnr")
-    return df.join(located, "ipnr", "left_anti")

@@ -42,9 +42,7 @@ def write_monthly_archive(lines: DataFrame, dest: str, compression: str | None =
 
 def read_monthly_archive(spark: SparkSession, dest: str) -> DataFrame:
     """The newest version of every month's archive: ``month, value`` rows."""
-    allv = spark.read.option("basePath", dest).text(dest).select(
-        F.col("month").cast("string").alias("month"), F.col("version").cast("string").alias("version"), "value"
-    )
+    allv = spark.read.schema("value string, month string, version string").text(dest)
     newest = allv.groupBy("month").agg(F.max("version").alias("version"))
     return allv.join(F.broadcast(newest), ["month", "version"]).select("month", "value")
 

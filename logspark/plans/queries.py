@@ -124,6 +124,12 @@ def human_traffic(spark, folder, keep_own_agent: bool = False) -> DataFrame:
     return flt.human_traffic(t.request_log, t.profile(), keep_own_agent).select("id")
 
 
+def human_traffic_with_own_agent(spark, folder) -> DataFrame:
+    """Human page views counting the site's own agent too, as when checking what the own
+    monitoring requests would add to the reports."""
+    return human_traffic(spark, folder, keep_own_agent=True)
+
+
 def exclude_rogue_traffic(spark, folder) -> DataFrame:
     return flt.exclude_rogue(_t(spark, folder).request_log).select("id")
 

@@ -86,7 +86,7 @@ def test_assign_ids_equals_global_rank(spark):
         assert got == want
 
 
-def test_load_fixture(spark, scratch):
+def test_load_skips_stored_rows_and_recovers_late_ones(spark, scratch):
     store = new_store(spark, scratch)
     hosts, geo = dims(spark)
     clock = iter(range(1000, 2000)).__next__

@@ -12,7 +12,8 @@ DOTTED_QUAD = r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+\z"
 def ipv4_number(addr: Column) -> Column:
     """``a*2^24 + b*2^16 + c*2^8 + d`` for ``a.b.c.d`` with each group 0-255, else NULL."""
     parts = F.split(addr, r"\.")
-    octets = [parts.getItem(i).try_cast("bigint") for i in range(4)]
+    # try_element_at: a text with fewer groups gives NULL instead of an index error
+    octets = [F.try_element_at(parts, F.lit(i + 1)).try_cast("bigint") for i in range(4)]
     in_range = None
     for o in octets:
         ok = o.isNotNull() & (o <= 255)

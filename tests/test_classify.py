@@ -174,3 +174,16 @@ def test_prefix_and_substring_tests_are_literal_and_ascii_only(spark):
     assert [(r.s, r.c) for r in out] == [
         (True, True), (True, True), (False, False), (False, False), (False, True), (None, None),
     ]
+
+
+def test_numeric_address(spark):
+    from logspark.functions.net import ipv4_number
+
+    cases = {
+        "192.0.2.1": 3221225985, "0.0.0.0": 0, "255.255.255.255": 4294967295, "010.0.0.1": 167772161,
+        "256.0.0.1": None, "1.2.3": None, "1.2.3.4.5": None, "abc": None, "2001:db8::1": None,
+        "": None, None: None, "1.2.3.4\n": None, "99999999999999999999.1.1.1": None,
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "a string")
+    got = {r.a: r.n for r in df.select("a", ipv4_number(F.col("a")).alias("n")).collect()}
+    assert got == cases

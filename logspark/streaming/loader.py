@@ -17,6 +17,28 @@ from logspark.profile import SiteProfile
 from logspark.sources.textfiles import number_lines
 
 
+def load_micro_batch(
+    store: RequestStore,
+    batch: DataFrame,
+    batch_id: int,
+    hosts: DataFrame,
+    geo: DataFrame,
+    profile: SiteProfile,
+    form: str = "archive",
+) -> bool:
+    """Loads one micro-batch of raw text rows (``value, file, _block``) as one load.
+
+    Returns False, doing nothing, when a load of this batch id is already committed: the
+    stream retries a batch whose load finished but whose progress was not yet recorded.
+    """
+    tag = f"batch-{batch_id}-"
+    if any(att.startswith(tag) for _, att in store.committed()):
+        return False
+    lines = number_lines(batch.withColumn("_pos", F.monotonically_increasing_id()))
+    run_load(store, lines, hosts, geo, profile, form=form, attempt_prefix=tag)
+    return True
+
+
 def start_archive_loader(
     spark: SparkSession,
     source: str,
@@ -41,11 +63,7 @@ def start_archive_loader(
     )
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}-"
-        if any(att.startswith(tag) for _, att in store.committed()):
-            return
-        lines = number_lines(batch.withColumn("_pos", F.monotonically_increasing_id()))
-        run_load(store, lines, hosts, geo, profile, form=form, attempt_prefix=tag)
+        load_micro_batch(store, batch, batch_id, hosts, geo, profile, form)
 
     writer = raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)

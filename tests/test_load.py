@@ -153,3 +153,39 @@ def test_load_stats_on_empty_store(spark):
     empty = stored_rows(spark).limit(0)
     stats = load_stats(lines, parse_normalized(lines), empty, hosts, geo, mark=None).first().asDict()
     assert stats["kept"] == 9 and stats["late_rows"] == 0 and stats["stored_skipped"] == 0
+
+
+def test_retried_micro_batch_is_not_loaded_twice(spark, scratch):
+    from logspark.streaming.loader import load_micro_batch
+
+    store = new_store(spark, scratch)
+    hosts, geo = dims(spark)
+    raw = lines_df(spark, BATCH).select("value", "file", F.lit(0).cast("bigint").alias("_block"))
+    assert load_micro_batch(store, raw, 7, hosts, geo, PROFILE) is True
+    assert load_micro_batch(store, raw, 7, hosts, geo, PROFILE) is False
+    assert store.read_history().count() == 2
+    assert store.read_log().count() == 7
+
+
+def test_archive_stream_loads_each_new_file_once(spark, scratch):
+    import os
+
+    from logspark.streaming.loader import start_archive_loader
+
+    store = new_store(spark, scratch)
+    hosts, geo = dims(spark)
+    os.makedirs(f"{scratch}/incoming")
+    with open(f"{scratch}/incoming/a.log", "w") as f:
+        f.write("\n".join(BATCH) + "\n")
+
+    def run():
+        q = start_archive_loader(spark, f"{scratch}/incoming", store, hosts, geo, PROFILE, checkpoint=f"{scratch}/ckpt", available_now=True)
+        q.awaitTermination()
+
+    run()
+    assert store.read_log().count() == 7
+    with open(f"{scratch}/incoming/b.log", "w") as f:
+        f.write(line(400, B, "/new") + "\n")
+    run()
+    assert store.read_log().count() == 8
+    assert store.read_history().count() == 3

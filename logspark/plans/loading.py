@@ -205,10 +205,15 @@ class RequestStore:
         return rows.select(*REQUEST_COLUMNS, *(["dt"] if with_day else []))
 
     def append_rows(self, rows: DataFrame, load_id: int, attempt: str) -> None:
+        """Appends a load's rows under its attempt folder, one folder per day.
+
+        Rows are written in time order within each task (numbered rows arrive range-
+        partitioned on time already), so each file covers a narrow time range and its
+        statistics let scans skip it; no day is gathered into a single task.
+        """
         out = rows.withColumn("attempt", F.lit(attempt)).withColumn("dt", utc_date(F.col("t")))
         (
-            out.repartition("dt")
-            .sortWithinPartitions("t")
+            out.sortWithinPartitions("dt", "t")
             .write.mode("append")
             .partitionBy("load_id", "attempt", "dt")
             .parquet(self.rows_path)
@@ -241,8 +246,8 @@ class RequestStore:
             raise RuntimeError("store is not empty")
         rows = request_log.select(*REQUEST_COLUMNS).withColumn("attempt", F.lit(attempt)).withColumn("dt", utc_date(F.col("t")))
         (
-            rows.repartition("load_id", "dt")
-            .sortWithinPartitions("t")
+            rows.repartitionByRange("load_id", "t")
+            .sortWithinPartitions("load_id", "dt", "t")
             .write.mode("append")
             .partitionBy("load_id", "attempt", "dt")
             .parquet(self.rows_path)

@@ -16,11 +16,11 @@ by the key and meet in one anti-join without a further shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logspark.functions.methods import encode_method
-from logspark.functions.times import utc_date
+from logspark.functions.times import SECONDS_PER_DAY
 from logspark.session import materialize
 
 KEY = ["t", "ipnr", "path", "method"]
@@ -41,14 +41,32 @@ def encoded(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("method", encode_method(F.col("method"))).filter(F.col("method").isNotNull())
 
 
-def _stored_keys(log: DataFrame, lo: Column | int | None, hi: int) -> DataFrame:
+def _day_ranges(days: list[int]) -> list[tuple[int, int]]:
+    """Sorted day numbers merged into inclusive runs of consecutive days."""
+    runs: list[tuple[int, int]] = []
+    for d in sorted(set(days)):
+        if runs and d == runs[-1][1] + 1:
+            runs[-1] = (runs[-1][0], d)
+        else:
+            runs.append((d, d))
+    return runs
+
+
+def _stored_keys(log: DataFrame, days: list[tuple[int, int]] | None, hi: int) -> DataFrame:
+    """Distinct stored keys at or below the mark, on the given runs of days only.
+
+    The runs become ranges on ``t`` (row-group statistics skip the rest) and, when the
+    table is partitioned by day, on ``dt`` (whole folders are skipped).
+    """
     cond = F.col("t") <= F.lit(hi)
-    if lo is not None:
-        cond = cond & (F.col("t") >= F.lit(lo))
-    if "dt" in log.columns:
-        cond = cond & (F.col("dt") <= utc_date(F.lit(hi)))
-        if lo is not None:
-            cond = cond & (F.col("dt") >= utc_date(F.lit(lo)))
+    if days is not None:
+        in_runs = F.lit(False)
+        for first, last in days:
+            run = (F.col("t") >= F.lit(first * SECONDS_PER_DAY)) & (F.col("t") < F.lit((last + 1) * SECONDS_PER_DAY))
+            if "dt" in log.columns:
+                run = run & F.col("dt").between(F.date_from_unix_date(F.lit(first)), F.date_from_unix_date(F.lit(last)))
+            in_runs = in_runs | run
+        cond = cond & in_runs
     return log.filter(cond).select(*KEY).distinct()
 
 
@@ -58,32 +76,43 @@ def _first_per_key(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*KEY).agg(first).select(*KEY, "_first.*").select(*rows.columns)
 
 
-def old_side_bounds(batch: DataFrame, mark: int) -> int | None:
-    """Oldest time among batch rows at or below the mark (limits the stored-side scan)."""
-    return batch.filter(F.col("t") <= F.lit(mark)).agg(F.min("t").alias("lo")).first()["lo"]
+def old_side_days(batch: DataFrame, mark: int) -> list[tuple[int, int]]:
+    """Runs of days that hold batch rows at or below the mark.
+
+    Only these days of the stored table can hold the keys a late or repeated row is
+    checked against, so the stored side is read for them alone. The list is read to the
+    driver; it has at most one entry per calendar day the batch touches.
+    """
+    old = batch.filter(F.col("t") <= F.lit(mark))
+    days = old.select(F.floor(F.col("t") / SECONDS_PER_DAY).cast("int").alias("d")).distinct().collect()
+    return _day_ranges([r["d"] for r in days])
 
 
-def new_rows(batch: DataFrame, log: DataFrame, mark: int | None, lo: int | None = None) -> DataFrame:
+def new_rows(
+    batch: DataFrame, log: DataFrame, mark: int | None, days: list[tuple[int, int]] | None = None
+) -> DataFrame:
     """Rows of an encoded batch that a load must store (see the module notes).
 
     ``mark`` is the stored table's newest time read before the load; ``None`` keeps
-    everything. ``lo``, when known, is the oldest batch time at or below the mark.
+    everything. ``days``, when known (:func:`old_side_days`), limits the stored side.
     """
     if mark is None:
         return batch
     fresh = batch.filter(F.col("t") > F.lit(mark))
     old = batch.filter(F.col("t") <= F.lit(mark))
-    late = _first_per_key(old).join(_stored_keys(log, lo, mark), KEY, "left_anti")
+    late = _first_per_key(old).join(_stored_keys(log, days, mark), KEY, "left_anti")
     return fresh.unionByName(late)
 
 
-def old_side_key_counts(batch: DataFrame, log: DataFrame, mark: int | None, lo: int | None = None) -> DataFrame:
+def old_side_key_counts(
+    batch: DataFrame, log: DataFrame, mark: int | None, days: list[tuple[int, int]] | None = None
+) -> DataFrame:
     """Per key of the old side: how many batch rows carry it and whether it is stored."""
     if mark is None:
         return batch.limit(0).select(*KEY, F.lit(0).cast("bigint").alias("n"), F.lit(False).alias("stored"))
     old = batch.filter(F.col("t") <= F.lit(mark))
     per_key = old.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"))
-    stored = _stored_keys(log, lo, mark).withColumn("stored", F.lit(True))
+    stored = _stored_keys(log, days, mark).withColumn("stored", F.lit(True))
     return per_key.join(stored, KEY, "left").withColumn("stored", F.coalesce("stored", F.lit(False)))
 
 

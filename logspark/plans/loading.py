@@ -53,16 +53,16 @@ def load_stats(
     hosts: DataFrame,
     geo: DataFrame,
     mark: int | None,
-    lo: int | None = None,
+    days: list[tuple[int, int]] | None = None,
 ) -> DataFrame:
     """One row of counts describing what a load of ``lines`` would do.
 
     ``parsed`` holds every accepted line (pass a materialized batch to parse only once).
     """
     enc = inc.encoded(parsed)
-    if mark is not None and lo is None:
-        lo = inc.old_side_bounds(enc, mark)
-    kept = inc.new_rows(enc, log, mark, lo)
+    if mark is not None and days is None:
+        days = inc.old_side_days(enc, mark)
+    kept = inc.new_rows(enc, log, mark, days)
     # a range row always has a country code, so a NULL code means no range held the address
     located = with_location(kept.select("ipnr"), geo, "left").withColumn("_miss", F.col("_g_country").isNull())
     kept_stats = located.agg(
@@ -77,7 +77,7 @@ def load_stats(
             F.count(F.lit(1)).alias("parsed"),
             F.count(F.when(~F.col("method").isin("GET", "POST", "HEAD", "PUT", "OPTIONS"), F.lit(1))).alias("unknown_method"),
         ),
-        _key_stats(inc.old_side_key_counts(enc, log, mark, lo)),
+        _key_stats(inc.old_side_key_counts(enc, log, mark, days)),
         kept_stats,
         addresses.agg(F.count(F.lit(1)).alias("addresses")),
         hits.agg(F.count(F.lit(1)).alias("host_hits")),
@@ -116,8 +116,8 @@ def prepare_load(
     feeds both sides of the mark, the second the three passes of the id numbering.
     """
     batch = materialize(inc.encoded(parsed))
-    lo = inc.old_side_bounds(batch, mark) if mark is not None else None
-    kept = inc.new_rows(batch, log, mark, lo)
+    days = inc.old_side_days(batch, mark) if mark is not None else None
+    kept = inc.new_rows(batch, log, mark, days)
     enriched = classify(with_hostname(kept, hosts), profile)
     located = (
         with_location(enriched, geo, "inner")

@@ -236,36 +236,36 @@ def last_load_cutoff(spark, folder) -> DataFrame:
 
 
 def _archive_batch(t: Tables):
-    """Stored table, its mark, the parsed archive (computed once) and its oldest late time."""
+    """Stored table, its mark, the parsed archive (computed once) and the days of its old side."""
     log = t.request_log
     mark = inc.mark_value(log)
     parsed = materialize(prs.parse_normalized(_lines(t, "archive_lines")))
-    lo = inc.old_side_bounds(inc.encoded(parsed), mark) if mark is not None else None
-    return log, mark, parsed, lo
+    days = inc.old_side_days(inc.encoded(parsed), mark) if mark is not None else None
+    return log, mark, parsed, days
 
 
 def new_rows(spark, folder) -> DataFrame:
     t = _t(spark, folder)
-    log, mark, parsed, lo = _archive_batch(t)
+    log, mark, parsed, days = _archive_batch(t)
     enc = inc.encoded(parsed).select("file", "line_no", "t", "ipnr", "path", "method")
-    return inc.new_rows(enc, log, mark, lo)
+    return inc.new_rows(enc, log, mark, days)
 
 
 def recovered_late_rows(spark, folder) -> DataFrame:
     t = _t(spark, folder)
-    log, mark, parsed, lo = _archive_batch(t)
+    log, mark, parsed, days = _archive_batch(t)
     enc = inc.encoded(parsed).select("file", "line_no", "t", "ipnr", "path", "method")
     if mark is None:
         return enc.limit(0).select("file", "line_no", "t", "path", "ipnr")
-    kept = inc.new_rows(enc, log, mark, lo)
+    kept = inc.new_rows(enc, log, mark, days)
     late = kept.filter(F.col("t") <= F.lit(mark))
     return with_location(late, t.geo_ranges, "inner").select("file", "line_no", "t", "path", "ipnr")
 
 
 def load_stats(spark, folder) -> DataFrame:
     t = _t(spark, folder)
-    log, mark, parsed, lo = _archive_batch(t)
-    return _load_stats(t.archive_lines, parsed, log, t.host_names, t.geo_ranges, mark, lo)
+    log, mark, parsed, days = _archive_batch(t)
+    return _load_stats(t.archive_lines, parsed, log, t.host_names, t.geo_ranges, mark, days)
 
 
 def _load_batch(spark, folder, parsed) -> DataFrame:

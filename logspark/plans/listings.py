@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logspark.functions.hosts import host_domain, short_host
-from logspark.functions.text import contains_any_ascii_ci, like_pattern_regex
+from logspark.functions.text import clip, contains_any_ascii_ci, like_pattern_regex
 from logspark.functions.times import utc_date, utc_datetime_text, utc_time_text
 from logspark.operators.filters import after, human_condition, in_last_days
 from logspark.operators.lookups import locate
@@ -84,14 +84,24 @@ def visits_by_host(log: DataFrame, load_history: DataFrame, profile: SiteProfile
     return _visits(rows, utc_datetime_text(F.col("t")))
 
 
-def path_history(log: DataFrame, path: str, now: int, days: float) -> DataFrame:
-    """Every request for one exact path in the window, robots and rogue requests included."""
+# widths at which the printed path history cuts city and agent
+PATH_HISTORY_WIDTHS = {"gip_city": 20, "agent": 110}
+
+
+def path_history(log: DataFrame, path: str, now: int, days: float, clipped: bool = False) -> DataFrame:
+    """Every request for one exact path in the window, robots and rogue requests included.
+
+    A robot shows as ``b``. ``clipped`` cuts city and agent for printing.
+    """
     rows = in_last_days(log, now, days).filter(F.col("path") == F.lit(path))
     robot = F.when(F.col("robot") != "", "b").otherwise(F.col("robot"))
-    return rows.select(
+    listed = rows.select(
         "id", "t", "method", "status", "rogue", robot.alias("robot"), "gip_country", "gip_city",
         "ipnr", host_domain(F.col("fqn")).alias("host"), "referrer", "agent",
     )
+    if clipped:
+        listed = listed.withColumns({c: clip(F.col(c), n) for c, n in PATH_HISTORY_WIDTHS.items()})
+    return listed
 
 
 def client_history(

@@ -99,9 +99,22 @@ def hits_per_robot(log: DataFrame, now: int, days: float) -> DataFrame:
     return view.groupBy("robot").agg(_count())
 
 
-def failed_requests(log: DataFrame, profile: SiteProfile, now: int, days: float) -> DataFrame:
+# width at which the printed failed-requests report cuts paths
+FAILED_PATH_WIDTH = 90
+
+
+def failed_requests(
+    log: DataFrame, profile: SiteProfile, now: int, days: float, clipped: bool = False
+) -> DataFrame:
+    """Human requests that did not get 200 or 304, per status, path and referrer.
+
+    ``clipped`` adds ``path_clip``, the path cut for printing after grouping.
+    """
     view = default_view(log, profile, now, days).filter(~F.col("status").isin(*SUCCESS_STATUSES))
-    return view.groupBy("status", "path", "referrer").agg(_count())
+    report = view.groupBy("status", "path", "referrer").agg(_count())
+    if clipped:
+        report = report.withColumn("path_clip", F.substring("path", 1, FAILED_PATH_WIDTH))
+    return report
 
 
 def newest_record(log: DataFrame) -> DataFrame:

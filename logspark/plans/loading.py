@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, DateType
 
+from logspark.functions.methods import METHOD_CODES
 from logspark.functions.times import utc_date
 from logspark.operators import incremental as inc
 from logspark.operators.classify import classify
@@ -62,25 +63,26 @@ def load_stats(
     enc = inc.encoded(parsed)
     if mark is not None and days is None:
         days = inc.old_side_days(enc, mark)
-    kept = inc.new_rows(enc, log, mark, days)
+    # the kept rows are reduced to one row per address before the lookups: every count
+    # below follows from those rows, and a hot address costs one partial row per task
+    per_address = inc.new_rows(enc, log, mark, days).groupBy("ipnr").agg(F.count(F.lit(1)).alias("n"))
+    known = hosts.select("ipnr").distinct().withColumn("_known", F.lit(True))
     # a range row always has a country code, so a NULL code means no range held the address
-    located = with_location(kept.select("ipnr"), geo, "left").withColumn("_miss", F.col("_g_country").isNull())
-    kept_stats = located.agg(
-        F.count(F.lit(1)).alias("kept"),
-        F.count(F.when(F.col("_miss"), F.lit(1))).alias("geo_misses"),
+    looked_up = with_location(per_address.join(known, "ipnr", "left"), geo, "left")
+    kept_stats = looked_up.agg(
+        F.sum("n").alias("kept"),
+        F.sum(F.when(F.col("_g_country").isNull(), F.col("n"))).alias("geo_misses"),
+        F.count(F.lit(1)).alias("addresses"),
+        F.count(F.when(F.col("_known"), F.lit(1))).alias("host_hits"),
     )
-    addresses = kept.select("ipnr").distinct()
-    hits = addresses.join(hosts.select("ipnr").distinct(), "ipnr", "left_semi")
     parts = [
         lines.agg(F.count(F.lit(1)).alias("lines")),
         parsed.agg(
             F.count(F.lit(1)).alias("parsed"),
-            F.count(F.when(~F.col("method").isin("GET", "POST", "HEAD", "PUT", "OPTIONS"), F.lit(1))).alias("unknown_method"),
+            F.count(F.when(~F.col("method").isin(*METHOD_CODES), F.lit(1))).alias("unknown_method"),
         ),
         _key_stats(inc.old_side_key_counts(enc, log, mark, days)),
         kept_stats,
-        addresses.agg(F.count(F.lit(1)).alias("addresses")),
-        hits.agg(F.count(F.lit(1)).alias("host_hits")),
     ]
     # each part is a one-row aggregate; stack them and fold into one row without a join
     stacked = None

@@ -81,45 +81,54 @@ def raw_get_counts(spark, folder) -> DataFrame:
 # ---- classification ------------------------------------------------------------------
 
 def flag_requisite(spark, folder) -> DataFrame:
+    """Each stored request flagged as a static asset by the loader's current rule (``id, requisite``)."""
     t = _t(spark, folder)
     return cls.flag_requisite(t.request_log, t.profile()).select("id", "requisite")
 
 
 def flag_probe_paths(spark, folder) -> DataFrame:
+    """Each stored request flagged when its path looks like a vulnerability scan (``id, probe``)."""
     return cls.flag_probe_paths(_t(spark, folder).request_log).select("id", "probe")
 
 
 def flag_spam_referrers(spark, folder) -> DataFrame:
+    """Each stored request flagged when its referrer alone marks referrer spam (``id, spam``)."""
     t = _t(spark, folder)
     return cls.flag_spam_referrers(t.request_log, t.profile()).select("id", "spam")
 
 
 def flag_spam_pairs(spark, folder) -> DataFrame:
+    """Each stored request flagged when path and referrer together mark spam (``id, spam_pair``)."""
     t = _t(spark, folder)
     return cls.flag_spam_pairs(t.request_log, t.profile()).select("id", "spam_pair")
 
 
 def flag_blocked_addresses(spark, folder) -> DataFrame:
+    """Each stored request flagged when its address is on the block list (``id, blocked``)."""
     t = _t(spark, folder)
     return cls.flag_blocked_addresses(t.request_log, t.profile()).select("id", "blocked")
 
 
 def flag_rogue(spark, folder) -> DataFrame:
+    """Each stored request flagged as rogue: probe, referrer spam or blocked address (``id, rogue``)."""
     t = _t(spark, folder)
     return cls.flag_rogue(t.request_log, t.profile()).select("id", "rogue")
 
 
 def detect_robot(spark, folder) -> DataFrame:
+    """The robot behind each stored request: host name, then referrer, then agent (``id, robot``)."""
     t = _t(spark, folder)
     return cls.detect_robot(t.request_log, t.profile()).select("id", "robot")
 
 
 def reclassify_log(spark, folder) -> DataFrame:
+    """Stored requests whose asset, rogue or robot flag differs from today's rules."""
     t = _t(spark, folder)
     return migrations.reclassify_changes(t.request_log, t.profile())
 
 
 def human_traffic(spark, folder, keep_own_agent: bool = False) -> DataFrame:
+    """Ids of stored requests that count as human page views (no time window)."""
     t = _t(spark, folder)
     return flt.human_traffic(t.request_log, t.profile(), keep_own_agent).select("id")
 
@@ -131,10 +140,12 @@ def human_traffic_with_own_agent(spark, folder) -> DataFrame:
 
 
 def exclude_rogue_traffic(spark, folder) -> DataFrame:
+    """Ids of stored requests that are neither rogue nor from a robot; assets stay."""
     return flt.exclude_rogue(_t(spark, folder).request_log).select("id")
 
 
 def external_referrers(spark, folder) -> DataFrame:
+    """Stored requests that came from an external referrer, with that referrer."""
     t = _t(spark, folder)
     return flt.external_referrers(t.request_log, t.profile()).select("id", "referrer")
 
@@ -142,6 +153,7 @@ def external_referrers(spark, folder) -> DataFrame:
 # ---- host names and locations --------------------------------------------------------
 
 def host_name_forms(spark, folder) -> DataFrame:
+    """The short host and registered-domain forms of every resolved host name."""
     from logspark.functions.hosts import host_domain, short_host
 
     h = _t(spark, folder).host_names
@@ -152,17 +164,20 @@ def host_name_forms(spark, folder) -> DataFrame:
 
 
 def attach_hostnames(spark, folder) -> DataFrame:
+    """Each incoming archive line with the reverse-DNS name of its address ('NXDOMAIN' if unknown)."""
     t = _t(spark, folder)
     parsed = prs.parse_normalized(_lines(t, "archive_lines")).select("file", "line_no", "ipnr")
     return with_hostname(parsed, t.host_names).select("file", "line_no", "ipnr", "fqn")
 
 
 def unresolved_addresses(spark, folder) -> DataFrame:
+    """Addresses of the raw batch that the host-name table does not know yet, with line counts."""
     t = _t(spark, folder)
     return _unresolved(prs.parse_combined(_lines(t, "access_lines")), t.host_names)
 
 
 def locate_requests(spark, folder) -> DataFrame:
+    """Each incoming archive line with the country and city of its address range; unlocated lines dropped."""
     t = _t(spark, folder)
     parsed = prs.parse_normalized(_lines(t, "archive_lines")).select("file", "line_no", "ipnr")
     return locate(parsed, t.geo_ranges, "inner").select(
@@ -179,16 +194,19 @@ def geo_misses(spark, folder) -> DataFrame:
 
 
 def geo_changes(spark, folder) -> DataFrame:
+    """Stored requests whose recorded location differs from a fresh range lookup."""
     t = _t(spark, folder)
     return migrations.geo_changes(t.request_log, t.geo_ranges)
 
 
 def host_name_changes(spark, folder) -> DataFrame:
+    """Addresses whose stored host name differs from the host-name table, with row counts."""
     t = _t(spark, folder)
     return reports.host_name_changes(t.request_log, t.host_names)
 
 
 def backfill_geo(spark, folder) -> DataFrame:
+    """Country and city of every stored request recomputed from the current ranges (misses kept)."""
     t = _t(spark, folder)
     return migrations.backfill_geo(t.request_log, t.geo_ranges).select("id", "gip_country", "gip_city")
 
@@ -196,42 +214,51 @@ def backfill_geo(spark, folder) -> DataFrame:
 # ---- migrations ----------------------------------------------------------------------
 
 def migrate_add_fqn(spark, folder) -> DataFrame:
+    """The oldest stored rows with their address's host name; rows without one are lost."""
     t = _t(spark, folder)
     return migrations.migrate_add_fqn(t.legacy_log, t.host_names)
 
 
 def reconcile_counts(spark, folder) -> DataFrame:
+    """Row counts of the oldest stored rows before and after adding host names."""
     t = _t(spark, folder)
     return migrations.reconcile_counts(t.legacy_log, migrations.migrate_add_fqn(t.legacy_log, t.host_names))
 
 
 def migrate_add_requisite(spark, folder) -> DataFrame:
+    """The oldest stored rows with the static-asset flag of the backfill rule."""
     return migrations.migrate_add_requisite(_t(spark, folder).legacy_log)
 
 
 def requisite_counts(spark, folder) -> DataFrame:
+    """The oldest stored rows per static-asset flag value after the backfill rule."""
     return reports.requisite_counts(_t(spark, folder).legacy_log)
 
 
 def migrate_conform_types(spark, folder) -> DataFrame:
+    """The oldest stored rows with text time and size turned into integers, every row kept."""
     return migrations.migrate_conform_types(_t(spark, folder).legacy_log)
 
 
 def type_profile(spark, folder) -> DataFrame:
+    """The oldest stored rows counted by the form of their text time value."""
     return reports.type_profile(_t(spark, folder).legacy_log)
 
 
 def migrate_add_geo_columns(spark, folder) -> DataFrame:
+    """Every stored row with placeholder location columns, before the location backfill."""
     return migrations.migrate_add_geo_columns(_t(spark, folder).request_log)
 
 
 # ---- incremental load ----------------------------------------------------------------
 
 def high_water_mark(spark, folder) -> DataFrame:
+    """The newest stored request time, which splits new rows from possibly late ones."""
     return inc.high_water_mark(_t(spark, folder).request_log)
 
 
 def last_load_cutoff(spark, folder) -> DataFrame:
+    """The newest pre-load mark of any load: the lower bound of the default report window."""
     return listings.last_load_cutoff(_t(spark, folder).load_history)
 
 
@@ -245,6 +272,7 @@ def _archive_batch(t: Tables):
 
 
 def new_rows(spark, folder) -> DataFrame:
+    """Incoming archive lines an incremental load must store (stored rows and late repeats skipped)."""
     t = _t(spark, folder)
     log, mark, parsed, days = _archive_batch(t)
     enc = inc.encoded(parsed).select("file", "line_no", "t", "ipnr", "path", "method")
@@ -252,6 +280,7 @@ def new_rows(spark, folder) -> DataFrame:
 
 
 def recovered_late_rows(spark, folder) -> DataFrame:
+    """Late incoming archive lines (at or below the mark, not stored, locatable) a load will add."""
     t = _t(spark, folder)
     log, mark, parsed, days = _archive_batch(t)
     enc = inc.encoded(parsed).select("file", "line_no", "t", "ipnr", "path", "method")
@@ -263,6 +292,7 @@ def recovered_late_rows(spark, folder) -> DataFrame:
 
 
 def load_stats(spark, folder) -> DataFrame:
+    """What an incremental load of the archive would do, counted: skips by cause, late rows, misses."""
     t = _t(spark, folder)
     log, mark, parsed, days = _archive_batch(t)
     return _load_stats(t.archive_lines, parsed, log, t.host_names, t.geo_ranges, mark, days)
@@ -293,50 +323,62 @@ def _report(fn, spark, folder, now, days):
 
 
 def hits_per_day(spark, folder, now: int = REPORT_NOW, days: float = REPORT_DAYS) -> DataFrame:
+    """Human page views per UTC day over the last ``days`` days before ``now``."""
     return _report(reports.hits_per_day, spark, folder, now, days)
 
 
 def hits_per_path(spark, folder, now: int = REPORT_NOW, days: float = REPORT_DAYS) -> DataFrame:
+    """Human requests per exact path over the window: which pages people read."""
     return _report(reports.hits_per_path, spark, folder, now, days)
 
 
 def hits_per_client(spark, folder, now: int = REPORT_NOW, days: float = REPORT_DAYS) -> DataFrame:
+    """Human requests per client address and location, with its lexically first and last path."""
     return _report(reports.hits_per_client, spark, folder, now, days)
 
 
 def hits_per_referrer(spark, folder, now: int = REPORT_NOW, days: float = REPORT_DAYS) -> DataFrame:
+    """Human requests per external referrer URL, with the first and last path reached from it."""
     return _report(reports.hits_per_referrer, spark, folder, now, days)
 
 
 def clipped_referrer_report(spark, folder, now: int = REPORT_NOW, days: float = REPORT_DAYS) -> DataFrame:
+    """The referrer report with long values cut after grouping, for printing."""
     return _report(reports.clipped_referrer_report, spark, folder, now, days)
 
 
 def hits_per_country(spark, folder, now: int = REPORT_NOW, days: float = REPORT_DAYS) -> DataFrame:
+    """Human requests per stored country code over the window."""
     return _report(reports.hits_per_country, spark, folder, now, days)
 
 
 def failed_requests(spark, folder, now: int = REPORT_NOW, days: float = REPORT_DAYS) -> DataFrame:
+    """Human requests that did not get 200 or 304, per status, path and referrer."""
     return _report(reports.failed_requests, spark, folder, now, days)
 
 
 def hits_per_robot(spark, folder, now: int = REPORT_NOW, days: float = REPORT_DAYS) -> DataFrame:
+    """Requests per robot name over the window, asset and rogue requests included."""
     return reports.hits_per_robot(_t(spark, folder).request_log, now, days)
 
 
 def newest_record(spark, folder) -> DataFrame:
+    """The newest stored request time, as seconds and as UTC date-time text."""
     return reports.newest_record(_t(spark, folder).request_log)
 
 
 def rogue_clients(spark, folder) -> DataFrame:
+    """Client addresses ranked by stored rogue requests, to maintain the block list."""
     return reports.rogue_clients(_t(spark, folder).request_log)
 
 
 def duplicate_requests_above_mark(spark, folder) -> DataFrame:
+    """Stored requests stored more than once with the same time, address, path and method."""
     return reports.duplicate_requests(_t(spark, folder).request_log)
 
 
 def load_history_report(spark, folder) -> DataFrame:
+    """Every recorded load with its times as UTC text and as raw seconds."""
     from logspark.functions.times import utc_datetime_text
 
     h = _t(spark, folder).load_history
@@ -365,43 +407,52 @@ def pages_read_from_raw(spark, folder, now: int = RAW_NOW, days: float = RAW_DAY
 # ---- listings ------------------------------------------------------------------------
 
 def visits_since_last_load(spark, folder) -> DataFrame:
+    """Every human request stored after the last load's mark."""
     t = _t(spark, folder)
     return listings.visits_since_last_load(t.request_log, t.load_history, t.profile())
 
 
 def visits_on_day(spark, folder, day: str = "2024-04-23") -> DataFrame:
+    """Human requests of one UTC day that also fall after the last load's mark."""
     t = _t(spark, folder)
     return listings.visits_on_day(t.request_log, t.load_history, t.profile(), day)
 
 
 def visits_last_hours(spark, folder, now: int = REPORT_NOW, hours: float = 12) -> DataFrame:
+    """Human requests of the last ``hours`` hours that also fall after the last load's mark."""
     t = _t(spark, folder)
     return listings.visits_last_hours(t.request_log, t.load_history, t.profile(), now, hours)
 
 
 def visits_last_days(spark, folder, now: int = REPORT_NOW, days: float = 3) -> DataFrame:
+    """Human requests of the last ``days`` days, whatever the load history says."""
     t = _t(spark, folder)
     return listings.visits_last_days(t.request_log, t.profile(), now, days)
 
 
 def visits_by_host(spark, folder, text: str = "kabelnetz") -> DataFrame:
+    """Recent human requests whose stored host name contains ``text`` (LIKE wildcards, ASCII case ignored)."""
     t = _t(spark, folder)
     return listings.visits_by_host(t.request_log, t.load_history, t.profile(), text)
 
 
 def path_history(spark, folder, path: str = "/wp-login.php", now: int = REPORT_NOW, days: float = REPORT_DAYS) -> DataFrame:
+    """Every request for one exact path in the window, robots and rogue requests included."""
     return listings.path_history(_t(spark, folder).request_log, path, now, days)
 
 
 def client_history(spark, folder, ip: str = "198.51.100.23", exclude_rogue: bool = False) -> DataFrame:
+    """Every request from one address since the last load, with the agent of its earliest request."""
     t = _t(spark, folder)
     return listings.client_history(t.request_log, t.load_history, ip, exclude_rogue)
 
 
 def request_by_id(spark, folder, request_id: int = 1) -> DataFrame:
+    """One stored request in full, with its time as UTC text; no filter or window."""
     return listings.request_by_id(_t(spark, folder).request_log, request_id)
 
 
 def recent_country_visits(spark, folder, country3: str = "CHE", limit: int = listings.RECENT_LIMIT) -> DataFrame:
+    """Among the newest clean requests, those located afresh in one country, minus ignored providers."""
     t = _t(spark, folder)
     return listings.recent_country_visits(t.request_log, t.geo_ranges, t.profile(), country3, limit)

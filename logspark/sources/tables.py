@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from logspark.profile import SiteProfile
+
 
 def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, typ, True) for name, typ in fields])
@@ -71,7 +73,6 @@ class Tables:
             raise AttributeError(name)
         return read_table(self.spark, self.folder, name)
 
-    def profile(self):
-        from logspark.profile import SiteProfile
-
+    def profile(self) -> SiteProfile:
+        """The site profile read from the folder's ``site_rules`` table."""
         return SiteProfile.from_table(self.site_rules)

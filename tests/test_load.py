@@ -189,3 +189,43 @@ def test_archive_stream_loads_each_new_file_once(spark, scratch):
     run()
     assert store.read_log().count() == 8
     assert store.read_history().count() == 3
+
+
+def _brute_force_new_rows(batch, stored_keys, mark):
+    """Row-by-row statement of the skip rule, as a single-threaded loader would apply it."""
+    kept, seen_old = [], set()
+    for file, line_no, t, ipnr, path, method in sorted(batch, key=lambda r: (r[0], r[1])):
+        key = (t, ipnr, path, method)
+        if mark is None or t > mark:
+            kept.append((file, line_no))
+        elif key not in stored_keys and key not in seen_old:
+            seen_old.add(key)
+            kept.append((file, line_no))
+    return sorted(kept)
+
+
+def test_new_rows_equals_brute_force(spark):
+    import random
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=4, deadline=None)
+    @given(st.integers(0, 10_000), st.sampled_from([None, 5, 12]))
+    def check(seed, mark):
+        rnd = random.Random(seed)
+        # a few keys repeat many times, as a hot client would
+        batch = [
+            (f"f{rnd.randint(0, 2)}", i, rnd.randint(0, 20), rnd.choice([A, B, A]), rnd.choice(["/a", "/b"]), rnd.choice("GGGH"))
+            for i in range(400)
+        ]
+        stored = [(i, t, m, p, 200, "-", 0, 0, "", "CH", "X", ip, "h.", "UA", 1, 1)
+                  for i, (t, ip, p, m) in enumerate({(r[2], r[3], r[4], r[5]) for r in batch if rnd.random() < 0.3})]
+        bdf = spark.createDataFrame(batch, "file string, line_no bigint, t bigint, ipnr string, path string, method string")
+        sdf = spark.createDataFrame(stored, REQUEST_LOG) if stored else stored_rows(spark).limit(0)
+        days = inc.old_side_days(bdf, mark) if mark is not None else None
+        got = sorted((r.file, r.line_no) for r in inc.new_rows(bdf, sdf, mark, days).collect())
+        want = _brute_force_new_rows(batch, {(r[1], r[11], r[3], r[2]) for r in stored}, mark)
+        assert got == want
+
+    check()

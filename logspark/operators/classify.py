@@ -44,9 +44,8 @@ PROBE_START_RULE = "(?d)^(?:" + "|".join(
     + ["/(?:" + "|".join(PROBE_DUMP_NAMES) + ")."]
     + [w + "$" for w in PROBE_WHOLE]
 ) + ")"
-# the rules tied to the end of the path; tested on its last characters only
+# the rules tied to the end of the path
 PROBE_END_RULE = "(?d)(?:" + "|".join(PROBE_SUFFIXES) + ")$"
-_PROBE_END_WIDTH = max(len(s) for s in PROBE_SUFFIXES) + 1
 
 # a referrer that is only a scheme and a host name, as sent by referrer spam on deep pages
 BARE_HOST_REFERRER = r"^https?://[^/]+/\z"
@@ -72,8 +71,7 @@ def probe_flag(path: Column) -> Column:
     """1 for a path that looks like a vulnerability scan.
 
     Literal "contains" rules use plain substring search, rules tied to the start use one
-    anchored pattern and rules tied to the end look only at the path's tail, so no regex
-    is retried at every position of a long path.
+    anchored pattern, and the rules tied to the end share one pattern.
     """
     test = None
     for text in PROBE_CONTAINS:
@@ -83,7 +81,7 @@ def probe_flag(path: Column) -> Column:
         test
         | (path.contains("/editor") & path.rlike(PROBE_EDITOR_TWICE))
         | path.rlike(PROBE_START_RULE)
-        | F.substring(path, -_PROBE_END_WIDTH, _PROBE_END_WIDTH).rlike(PROBE_END_RULE)
+        | path.rlike(PROBE_END_RULE)
         | path.isin(*PROBE_EXACT)
         | (F.octet_length(path) > PROBE_MAX_BYTES)
     )

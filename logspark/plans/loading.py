@@ -108,6 +108,7 @@ def prepare_load(
     mark: int | None,
     max_id: int | None,
     load_id: int,
+    parsed_is_materialized: bool = False,
 ) -> DataFrame:
     """The rows a load stores, with the stored columns, ids and ``load_id``.
 
@@ -115,9 +116,10 @@ def prepare_load(
     lookups run only for rows that will be stored), attach host names, classify, locate
     (rows with no range are dropped), then number the rows. The parsed batch and the
     located rows are each computed once (:func:`logspark.session.materialize`): the first
-    feeds both sides of the mark, the second the three passes of the id numbering.
+    feeds both sides of the mark, the second the three passes of the id numbering. A
+    caller that already materialized ``parsed`` says so and saves the first.
     """
-    batch = materialize(inc.encoded(parsed))
+    batch = inc.encoded(parsed) if parsed_is_materialized else materialize(inc.encoded(parsed))
     days = inc.old_side_days(batch, mark) if mark is not None else None
     kept = inc.new_rows(batch, log, mark, days)
     enriched = classify(with_hostname(kept, hosts), profile)
@@ -289,7 +291,9 @@ def run_load(
         store.quarantine(rejected_combined(lines), load_id, attempt)
     else:
         raise ValueError(f"unknown log form {form!r}")
-    rows = prepare_load(parsed, log, hosts, geo, profile, mark=mark, max_id=max_id, load_id=load_id)
+    rows = prepare_load(
+        parsed, log, hosts, geo, profile, mark=mark, max_id=max_id, load_id=load_id, parsed_is_materialized=True
+    )
     store.append_rows(rows, load_id, attempt)
     stats = load_stats(lines, parsed, log, hosts, geo, mark).first().asDict()
     store.record_load(load_id, attempt, start, clock(), mark)

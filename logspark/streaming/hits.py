@@ -5,10 +5,12 @@ host-name table), classifies the requests and adds them to a per-day count. The
 state keeps every day, with no watermark, because late lines have no age limit and must
 still count on their own day; one state row per calendar day stays small.
 
-Results go to an append-only change log: each micro-batch appends the days it changed
-with its batch id. A retried batch appends the same rows again, so readers take, per
+Results go to an append-only change log partitioned by batch id: each micro-batch appends
+the days it changed. A retried batch appends the same rows again, so readers take, per
 day, the count of the latest batch (:func:`current_hits_per_day`). Nothing is ever
 overwritten, so a restart from the checkpoint neither loses nor double counts a file.
+:func:`compact_hits_per_day` folds the log into a snapshot; readers then read the snapshot
+and only the log partitions of later batches.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from logspark.operators.incremental import encoded
 from logspark.operators.lookups import with_hostname
 from logspark.operators.parsing import parse_combined
 from logspark.profile import SiteProfile
+from logspark.sources.sinks import new_version
 
 
 def raw_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -62,7 +65,9 @@ def start_hits_per_day(
     counts = human_hits_per_day(raw_line_stream(spark, source, max_files_per_trigger), hosts, profile)
 
     def append_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(sink)
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(
+            "batch_id"
+        ).parquet(sink)
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
         append_changes
@@ -71,7 +76,46 @@ def start_hits_per_day(
     return writer.start()
 
 
-def current_hits_per_day(spark: SparkSession, sink: str) -> DataFrame:
-    """Latest count per day from the change log written by :func:`start_hits_per_day`."""
-    changes = spark.read.schema("dt string, cnt bigint, batch_id bigint").parquet(sink)
-    return changes.groupBy("dt").agg(F.max_by("cnt", "batch_id").alias("cnt"))
+_CHANGES = "dt string, cnt bigint, batch_id bigint"
+
+
+def _fold(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("dt").agg(F.max_by("cnt", "batch_id").alias("cnt"), F.max("batch_id").alias("batch_id"))
+
+
+def _latest_snapshot(spark: SparkSession, snapshots: str | None) -> DataFrame | None:
+    if not snapshots:
+        return None
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(snapshots)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    versions = spark.read.schema(_CHANGES + ", version string").parquet(snapshots)
+    newest = versions.agg(F.max("version").alias("v")).first()["v"]
+    return versions.filter(F.col("version") == F.lit(newest)).drop("version")
+
+
+def current_hits_per_day(spark: SparkSession, sink: str, snapshots: str | None = None) -> DataFrame:
+    """Latest count per day from the change log written by :func:`start_hits_per_day`,
+    starting from the newest snapshot in ``snapshots`` when there is one."""
+    changes = spark.read.schema(_CHANGES).parquet(sink)
+    snapshot = _latest_snapshot(spark, snapshots)
+    if snapshot is not None:
+        upto = snapshot.agg(F.max("batch_id").alias("b")).first()["b"]
+        if upto is not None:
+            # partition pruning: only log folders of later batches are read
+            changes = changes.filter(F.col("batch_id") > F.lit(upto))
+        changes = snapshot.unionByName(changes)
+    return _fold(changes).select("dt", "cnt")
+
+
+def compact_hits_per_day(spark: SparkSession, sink: str, snapshots: str) -> str:
+    """Folds the change log (and the previous snapshot) into a new snapshot version."""
+    version = new_version()
+    changes = spark.read.schema(_CHANGES).parquet(sink)
+    snapshot = _latest_snapshot(spark, snapshots)
+    if snapshot is not None:
+        changes = snapshot.unionByName(changes)
+    _fold(changes).withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(snapshots)
+    return version

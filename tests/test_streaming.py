@@ -8,7 +8,7 @@ import os
 
 from logspark.sources.tables import HOST_NAMES
 from logspark.profile import SiteProfile
-from logspark.streaming.hits import current_hits_per_day, start_hits_per_day
+from logspark.streaming.hits import compact_hits_per_day, current_hits_per_day, start_hits_per_day
 
 PROFILE = SiteProfile.from_rows([("robot_agent", "bot", "bot"), ("hidden_prefix", "/intern/", None)])
 
@@ -41,6 +41,13 @@ def test_stream_counts_and_restart(spark, scratch):
     with open(f"{incoming}/access.log", "w") as f:
         f.write(_line(1, "/late") + "\n" + _line(4, "/d") + "\n")
     run()
-    assert {r.dt: r.cnt for r in current_hits_per_day(spark, f"{scratch}/sink").collect()} == {
-        "2024-03-01": 4, "2024-03-02": 1, "2024-03-04": 1,
-    }
+    want = {"2024-03-01": 4, "2024-03-02": 1, "2024-03-04": 1}
+    assert {r.dt: r.cnt for r in current_hits_per_day(spark, f"{scratch}/sink").collect()} == want
+    # a snapshot, then one more file: snapshot plus later log batches give the same counts
+    compact_hits_per_day(spark, f"{scratch}/sink", f"{scratch}/snapshots")
+    with open(f"{incoming}/access.log.0", "w") as f:
+        f.write(_line(4, "/e") + "\n")
+    run()
+    want["2024-03-04"] = 2
+    assert {r.dt: r.cnt for r in current_hits_per_day(spark, f"{scratch}/sink", f"{scratch}/snapshots").collect()} == want
+    assert {r.dt: r.cnt for r in current_hits_per_day(spark, f"{scratch}/sink").collect()} == want

@@ -72,9 +72,6 @@ def _split_record(value: Column, grammar: str, record: str) -> Column:
     return F.concat(F.split(parts.getItem(0), " "), F.slice(parts, 2, 3))
 
 
-_DATE_PARTS = ("_d", "_mo", "_y", "_h", "_mi", "_s")
-
-
 def _typed_fields(rec: Column) -> Column:
     """Struct of the typed request fields of one split record (``t`` NULL when rejected).
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import re
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 # settings every job benefits from; all can be changed at run time
@@ -24,15 +26,17 @@ def tune(spark: SparkSession) -> SparkSession:
 def materialize(df: DataFrame) -> DataFrame:
     """Computes ``df`` once so that several later plans read the result, not the lineage.
 
-    With a checkpoint directory (``spark.checkpoint.dir``, a shared folder on a cluster) the
-    result is a reliable checkpoint, which also survives lost executors. Without one it is
-    persisted in memory and on local disk, and recomputed from its lineage if lost.
+    The result is a reliable checkpoint in the folder that ``spark.checkpoint.dir`` names,
+    so it survives lost executors and no later plan can pick it up by accident. A session
+    on one machine that names no folder gets a temporary one; on a cluster, where a local
+    folder would be invisible to the other machines, the missing setting is an error.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        if not re.match(r"local(\[|$)", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="logspark-checkpoints-"))
+    return df.checkpoint(eager=True)
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logspark.session import materialize
+
 #: Levels of the tree; segments further down belong to the last one.
 DEPTH = 3
 #: Different names under one parent, and their share of its pages, that make a level vary.
@@ -82,6 +84,7 @@ def template_verdicts(pages: DataFrame) -> DataFrame:
         .groupBy("host", *names)
         .agg(F.count("*").alias("pages"), F.count("blocked").alias("labelled"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("bad"))
     )
+    counts = materialize(counts)
     for i, name in enumerate(names):  # names that hardly repeat become wildcards, from the top down
         above = ["host", *[f"shape{j}" for j in range(i)]]
         variety = counts.groupBy(*above).agg(F.count_distinct(name).alias("names"), F.sum("pages").alias("all"))
@@ -89,11 +92,12 @@ def template_verdicts(pages: DataFrame) -> DataFrame:
         variety = variety.select(*above, varies.alias("varies"))
         counts = counts.join(variety, above).withColumn(f"shape{i}", F.when(F.col("varies"), "*").otherwise(F.col(name))).drop("varies")
 
-    totals = pages.agg(F.count("blocked").alias("labelled"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("bad")).first()
-    counts = counts.withColumn("purity", F.lit((totals["bad"] or 0) / max(totals["labelled"], 1)))
+    known = materialize(counts)  # every level is summed up from here
+    totals = known.agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")).first()
+    counts = known.withColumn("purity", F.lit((totals["bad"] or 0) / max(totals["labelled"] or 0, 1)))
     for depth in range(DEPTH + 1):
         node = ["host", *[f"shape{j}" for j in range(depth)]]
-        branch = counts.groupBy(*node).agg(F.sum("labelled").alias("n"), F.sum("bad").alias("k"))
+        branch = known.groupBy(*node).agg(F.sum("labelled").alias("n"), F.sum("bad").alias("k"))
         n, k, parent = F.col("n"), F.col("k"), F.col("purity")
         error = F.sqrt(F.greatest(parent * (1 - parent), F.lit(0.01)) / n)
         alike = (n == 0) | (F.abs(k / F.greatest(n, F.lit(1)) - parent) <= ALIKE * error)

@@ -27,12 +27,8 @@ def utc_date_text(t: Column) -> Column:
 def utc_time_text(t: Column) -> Column:
     """``HH:mm:ss`` of epoch seconds read as UTC; NULL stays NULL."""
     sod = F.pmod(t, F.lit(SECONDS_PER_DAY))
-    return F.format_string(
-        "%02d:%02d:%02d",
-        F.floor(sod / 3600),
-        F.floor(sod / 60) % 60,
-        sod % 60,
-    )
+    text = F.format_string("%02d:%02d:%02d", F.floor(sod / 3600), F.floor(sod / 60) % 60, sod % 60)
+    return F.when(t.isNotNull(), text)
 
 
 def utc_datetime_text(t: Column) -> Column:

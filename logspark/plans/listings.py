@@ -117,6 +117,17 @@ def client_history(
     return listed.withColumn("first_agent", F.lit(first_agent).cast("string"))
 
 
+def busiest_mixed_client(log: DataFrame, load_history: DataFrame) -> str | None:
+    """The address with the most clean requests since the last load among those that also have
+    rogue or robot requests; of equal ones the smallest."""
+    clean = F.coalesce((F.col("rogue") == 0) & (F.col("robot") == ""), F.lit(False))
+    clients = after(log, cutoff_value(load_history)).groupBy("ipnr").agg(
+        F.count_if(clean).alias("clean"), F.count_if(~clean).alias("other")
+    )
+    first = clients.filter("clean > 0 AND other > 0").orderBy(F.col("clean").desc(), "ipnr").first()
+    return first["ipnr"] if first else None
+
+
 def request_by_id(log: DataFrame, request_id: int) -> DataFrame:
     rows = log.filter(F.col("id") == F.lit(request_id))
     cols = [c for c in log.columns if c not in ("dt",)]

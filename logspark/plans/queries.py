@@ -19,8 +19,9 @@ from logspark.operators import incremental as inc
 from logspark.operators import parsing as prs
 from logspark.operators.lookups import locate, unresolved_addresses as _unresolved, with_hostname, with_location
 from logspark.plans import listings, migrations, reports
-from logspark.plans.loading import load_state, load_stats as _load_stats, prepare_load
-from logspark.session import materialize, spread
+from logspark.plans.loading import RequestStore, load_state, load_stats as _load_stats, prepare_load, run_load
+from logspark.session import materialize, new_folder, spread
+from logspark.sources.sinks import read_monthly_archive, write_monthly_archive
 from logspark.sources.tables import Tables
 
 REPORT_NOW = 1713920400  # 2024-04-24 01:00:00 UTC
@@ -250,6 +251,14 @@ def migrate_add_geo_columns(spark, folder) -> DataFrame:
     return migrations.migrate_add_geo_columns(_t(spark, folder).request_log)
 
 
+def monthly_archive(spark, folder, archive: str | None = None) -> DataFrame:
+    """All raw log files archived by month, and every month read back: ``month, value``."""
+    archive = archive or new_folder(spark, "monthly-archive")
+    lines = _lines(_t(spark, folder), "access_lines")
+    write_monthly_archive(prs.normalize_combined(lines), archive)
+    return read_monthly_archive(spark, archive)
+
+
 # ---- incremental load ----------------------------------------------------------------
 
 def high_water_mark(spark, folder) -> DataFrame:
@@ -445,6 +454,32 @@ def client_history(spark, folder, ip: str = "198.51.100.23", exclude_rogue: bool
     return listings.client_history(t.request_log, t.load_history, ip, exclude_rogue)
 
 
+def client_history_clean(spark, folder, ip: str | None = None) -> DataFrame:
+    """One client's requests since the last load without its rogue and robot requests.
+
+    Without ``ip``, the client with the most clean requests among those that have others too.
+    """
+    t = _t(spark, folder)
+    ip = ip or listings.busiest_mixed_client(t.request_log, t.load_history)
+    return listings.client_history(t.request_log, t.load_history, ip, exclude_rogue=True)
+
+
+def load_store_history(spark, folder, root: str | None = None) -> DataFrame:
+    """The load history of a store after loading the same archive twice.
+
+    The second load adds no rows and records the newest time of the first as its mark.
+    """
+    t = _t(spark, folder)
+    store = RequestStore(spark, root or new_folder(spark, "request-store"))
+    store.import_table(t.request_log, t.load_history)
+    for _ in range(2):
+        run_load(store, t.archive_lines, t.host_names, t.geo_ranges, t.profile())
+    stored = store.read_log().groupBy("load_id").agg(F.count("*").alias("rows_stored"))
+    return store.read_history().join(stored, "load_id", "left").select(
+        "load_id", "max_t_at_load_start", F.coalesce("rows_stored", F.lit(0).cast("bigint")).alias("rows_stored")
+    )
+
+
 def request_by_id(spark, folder, request_id: int = 1) -> DataFrame:
     """One stored request in full, with its time as UTC text; no filter or window."""
     return listings.request_by_id(_t(spark, folder).request_log, request_id)

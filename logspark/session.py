@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,19 +24,32 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Computes ``df`` once so that several later plans read the result, not the lineage.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names, which all machines can read.
 
-    The result is a reliable checkpoint in the folder that ``spark.checkpoint.dir`` names,
-    so it survives lost executors and no later plan can pick it up by accident. A session
-    on one machine that names no folder gets a temporary one; on a cluster, where a local
-    folder would be invisible to the other machines, the missing setting is an error.
+    A session on one machine that names none gets a temporary one; on a cluster, where a
+    local folder would be invisible to the other machines, the missing setting is an error.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if not context.getCheckpointDir():
         if not re.match(r"local(\[|$)", context.master):
             raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="logspark-checkpoints-"))
+    return context.getCheckpointDir().rstrip("/")
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path under the shared folder that nothing has been written to yet."""
+    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once so that several later plans read the result, not the lineage.
+
+    The result is a reliable checkpoint in the shared folder, so it survives lost executors
+    and no later plan can pick it up by accident.
+    """
+    shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

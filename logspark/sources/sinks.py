@@ -1,7 +1,8 @@
 """Writers for log text and small result lists.
 
-None of these writers overwrites or deletes anything. A monthly archive is "replaced" by
-writing a newer version next to the old one; readers take the newest version per month.
+None of these writers overwrites or deletes anything. In a monthly archive the lines of a log
+file are replaced by writing a newer version next to the old one; readers take the newest
+complete version of every file, whichever months its lines belong to.
 Text is written in line order: rows are range-partitioned on the order, so a big month or
 file is spread over many tasks, and part files of one folder read in name order give the
 lines in order.
@@ -16,6 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Where an archive lists the files of each complete version; not read as text.
+_VERSIONS = "_versions"
+
+
 def new_version() -> str:
     """A version name that sorts by creation time."""
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
@@ -29,22 +34,26 @@ def _ordered(df: DataFrame, keys: list[str]) -> DataFrame:
 def write_monthly_archive(lines: DataFrame, dest: str, compression: str | None = None) -> str:
     """Writes normalised lines (``file, line_no, month, value``) as one archive per month.
 
-    Returns the version written; months present in ``lines`` supersede older versions.
+    Returns the version written. It replaces earlier lines of the same files and becomes
+    visible when all of it is written.
     """
     version = new_version()
-    out = _ordered(lines, ["month", "file", "line_no"]).select("month", F.lit(version).alias("version"), "value")
-    writer = out.write.mode("append").partitionBy("month", "version")
+    out = _ordered(lines, ["month", "file", "line_no"]).select("month", F.lit(version).alias("version"), "file", "value")
+    writer = out.write.mode("append").partitionBy("month", "version", "file")
     if compression:
         writer = writer.option("compression", compression)
     writer.text(dest)
+    files = lines.select("file").distinct().withColumn("version", F.lit(version))
+    files.write.mode("append").parquet(f"{dest}/{_VERSIONS}")
     return version
 
 
 def read_monthly_archive(spark: SparkSession, dest: str) -> DataFrame:
-    """The newest version of every month's archive: ``month, value`` rows."""
-    allv = spark.read.schema("value string, month string, version string").text(dest)
-    newest = allv.groupBy("month").agg(F.max("version").alias("version"))
-    return allv.join(F.broadcast(newest), ["month", "version"]).select("month", "value")
+    """The newest version of every file's lines: ``month, value`` rows."""
+    lines = spark.read.schema("value string, month string, version string, file string").text(dest)
+    versions = spark.read.schema("file string, version string").parquet(f"{dest}/{_VERSIONS}")
+    newest = versions.groupBy("file").agg(F.max("version").alias("version"))
+    return lines.join(newest, ["file", "version"]).select("month", "value")
 
 
 def write_lines_per_file(lines: DataFrame, dest: str) -> None:

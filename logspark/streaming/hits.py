@@ -5,10 +5,11 @@ host-name table), classifies the requests and adds them to a per-day count. The
 state keeps every day, with no watermark, because late lines have no age limit and must
 still count on their own day; one state row per calendar day stays small.
 
-Results go to an append-only change log partitioned by batch id: each micro-batch appends
-the days it changed. A retried batch appends the same rows again, so readers take, per
-day, the count of the latest batch (:func:`current_hits_per_day`). Nothing is ever
-overwritten, so a restart from the checkpoint neither loses nor double counts a file.
+Results go to an append-only change log partitioned by stream and batch: each micro-batch
+appends the days it changed. Running counts only grow, so readers take the largest count per
+day and source folder, and add up the folders (:func:`current_hits_per_day`). A retried batch
+or a stream that reads the same folder again with a new checkpoint therefore counts nothing
+twice, and streams over different folders can share a log.
 :func:`compact_hits_per_day` folds the log into a snapshot; readers then read the snapshot
 and only the log partitions of later batches.
 """
@@ -65,9 +66,11 @@ def start_hits_per_day(
     counts = human_hits_per_day(raw_line_stream(spark, source, max_files_per_trigger), hosts, profile)
 
     def append_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(
-            "batch_id"
-        ).parquet(sink)
+        changes = batch.select(
+            "dt", "cnt", F.lit(source).alias("source"), F.lit(stream_id(batch)).alias("stream"),
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
+        )
+        changes.write.mode("append").partitionBy("stream", "batch_id").parquet(sink)
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
         append_changes
@@ -76,11 +79,16 @@ def start_hits_per_day(
     return writer.start()
 
 
-_CHANGES = "dt string, cnt bigint, batch_id bigint"
+_CHANGES = "dt string, cnt bigint, source string, stream string, batch_id bigint"
+
+
+def stream_id(batch: DataFrame) -> str:
+    """The id of the stream that a micro-batch belongs to, as kept in its checkpoint."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
 def _fold(changes: DataFrame) -> DataFrame:
-    return changes.groupBy("dt").agg(F.max_by("cnt", "batch_id").alias("cnt"), F.max("batch_id").alias("batch_id"))
+    return changes.groupBy("dt", "source", "stream").agg(F.max("cnt").alias("cnt"), F.max("batch_id").alias("batch_id"))
 
 
 def _latest_snapshot(spark: SparkSession, snapshots: str | None) -> DataFrame | None:
@@ -102,12 +110,11 @@ def current_hits_per_day(spark: SparkSession, sink: str, snapshots: str | None =
     changes = spark.read.schema(_CHANGES).parquet(sink)
     snapshot = _latest_snapshot(spark, snapshots)
     if snapshot is not None:
-        upto = snapshot.agg(F.max("batch_id").alias("b")).first()["b"]
-        if upto is not None:
-            # partition pruning: only log folders of later batches are read
-            changes = changes.filter(F.col("batch_id") > F.lit(upto))
+        # partition pruning: only log folders of later batches are read
+        for seen in snapshot.groupBy("stream").agg(F.max("batch_id").alias("upto")).collect():
+            changes = changes.filter((F.col("stream") != seen["stream"]) | (F.col("batch_id") > seen["upto"]))
         changes = snapshot.unionByName(changes)
-    return _fold(changes).select("dt", "cnt")
+    return changes.groupBy("dt", "source").agg(F.max("cnt").alias("cnt")).groupBy("dt").agg(F.sum("cnt").alias("cnt"))
 
 
 def compact_hits_per_day(spark: SparkSession, sink: str, snapshots: str) -> str:

@@ -3,7 +3,8 @@ one load into the request store (see :mod:`logspark.plans.loading`).
 
 Files are immutable, so each micro-batch holds whole files and their line numbers can be
 rebuilt inside the batch. A micro-batch that is retried after its load was committed is
-recognised by the batch id recorded in the load's attempt name and skipped.
+recognised by the stream's id and the batch number in the load's attempt name and skipped.
+The id belongs to the checkpoint, so a stream with a new checkpoint loads all that it reads.
 """
 
 from __future__ import annotations
@@ -15,12 +16,14 @@ from pyspark.sql.streaming import StreamingQuery
 from logspark.plans.loading import RequestStore, run_load
 from logspark.profile import SiteProfile
 from logspark.sources.textfiles import number_lines
+from logspark.streaming.hits import stream_id
 
 
 def load_micro_batch(
     store: RequestStore,
     batch: DataFrame,
     batch_id: int,
+    stream_id: str,
     hosts: DataFrame,
     geo: DataFrame,
     profile: SiteProfile,
@@ -28,10 +31,10 @@ def load_micro_batch(
 ) -> bool:
     """Loads one micro-batch of raw text rows (``value, file, _block``) as one load.
 
-    Returns False, doing nothing, when a load of this batch id is already committed: the
+    Returns False, doing nothing, when this batch of this stream is already committed: the
     stream retries a batch whose load finished but whose progress was not yet recorded.
     """
-    tag = f"batch-{batch_id}-"
+    tag = f"stream-{stream_id}-batch-{batch_id}-"
     if any(att.startswith(tag) for _, att in store.committed()):
         return False
     lines = number_lines(batch.withColumn("_pos", F.monotonically_increasing_id()))
@@ -63,7 +66,7 @@ def start_archive_loader(
     )
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        load_micro_batch(store, batch, batch_id, hosts, geo, profile, form)
+        load_micro_batch(store, batch, batch_id, stream_id(batch), hosts, geo, profile, form)
 
     writer = raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)

@@ -22,8 +22,8 @@ PROFILE = SiteProfile.from_rows(
         ("robot_referrer", "http://crawl.example/c", "crawlref"),
         ("robot_agent", "Googlebot", "googlebot"),
         ("robot_agent", "bot", "abot"),
-        ("own_agent", "Mozilla/5.0 (TQ)", None),
-        ("hidden_prefix", "/Firmen/", None),
+        ("own_agent", "Mozilla/5.0 (OwnCheck)", None),
+        ("hidden_prefix", "/Internal/", None),
         ("internal_referrer_prefix", "https://site.example", None),
         ("internal_referrer_prefix", "https://www.google.", None),
     ]
@@ -150,8 +150,8 @@ def test_human_and_external_filters(spark):
         (2, "bot", 0, 0, "/a", "UA", "-"),
         (3, "", 1, 0, "/a", "UA", "(null)"),
         (4, "", 0, 1, "/a.png", "UA", None),
-        (5, "", 0, 0, "/firmen/x", "UA", "HTTPS://SITE.EXAMPLE/x"),
-        (6, "", 0, 0, "/a", "Mozilla/5.0 (TQ)", "https://www.google.ch/"),
+        (5, "", 0, 0, "/internal/x", "UA", "HTTPS://SITE.EXAMPLE/x"),
+        (6, "", 0, 0, "/a", "Mozilla/5.0 (OwnCheck)", "https://www.google.ch/"),
         (7, "", 0, 0, "/a", None, "https://site.example.org/"),
         (8, None, 0, 0, "/a", "UA", "x"),
     ]

@@ -161,10 +161,13 @@ def test_retried_micro_batch_is_not_loaded_twice(spark, scratch):
     store = new_store(spark, scratch)
     hosts, geo = dims(spark)
     raw = lines_df(spark, BATCH).select("value", "file", F.lit(0).cast("bigint").alias("_block"))
-    assert load_micro_batch(store, raw, 7, hosts, geo, PROFILE) is True
-    assert load_micro_batch(store, raw, 7, hosts, geo, PROFILE) is False
+    assert load_micro_batch(store, raw, 7, "one", hosts, geo, PROFILE) is True
+    assert load_micro_batch(store, raw, 7, "one", hosts, geo, PROFILE) is False
     assert store.read_history().count() == 2
     assert store.read_log().count() == 7
+    more = lines_df(spark, [line(400, B, "/new")]).select("value", "file", F.lit(0).cast("bigint").alias("_block"))
+    assert load_micro_batch(store, more, 7, "two", hosts, geo, PROFILE) is True  # another stream's batch 7
+    assert store.read_log().count() == 8
 
 
 def test_archive_stream_loads_each_new_file_once(spark, scratch):
@@ -178,8 +181,8 @@ def test_archive_stream_loads_each_new_file_once(spark, scratch):
     with open(f"{scratch}/incoming/a.log", "w") as f:
         f.write("\n".join(BATCH) + "\n")
 
-    def run():
-        q = start_archive_loader(spark, f"{scratch}/incoming", store, hosts, geo, PROFILE, checkpoint=f"{scratch}/ckpt", available_now=True)
+    def run(checkpoint="ckpt"):
+        q = start_archive_loader(spark, f"{scratch}/incoming", store, hosts, geo, PROFILE, checkpoint=f"{scratch}/{checkpoint}", available_now=True)
         q.awaitTermination()
 
     run()
@@ -189,6 +192,10 @@ def test_archive_stream_loads_each_new_file_once(spark, scratch):
     run()
     assert store.read_log().count() == 8
     assert store.read_history().count() == 3
+    with open(f"{scratch}/incoming/c.log", "w") as f:
+        f.write(line(500, B, "/newer") + "\n")
+    run("new-checkpoint")  # reads all files again and finds one new row
+    assert store.read_log().count() == 9
 
 
 def _brute_force_new_rows(batch, stored_keys, mark):

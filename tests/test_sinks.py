@@ -6,17 +6,19 @@ from logspark.sources.sinks import read_monthly_archive, write_lines_per_file, w
 from logspark.sources.textfiles import read_log_files
 
 
-def test_monthly_archive_newer_version_replaces_month(spark, scratch):
+def test_monthly_archive_replaces_the_lines_of_a_file_only(spark, scratch):
     rows = [("a.log", i, "2024-03" if i < 50 else "2024-04", f"line {i}") for i in range(100)]
     df = spark.createDataFrame(rows, "file string, line_no bigint, month string, value string")
     write_monthly_archive(df, scratch + "/archive")
-    again = spark.createDataFrame([("b.log", 1, "2024-04", "replacement")], "file string, line_no bigint, month string, value string")
-    write_monthly_archive(again, scratch + "/archive")
+    late = [("b.log", 1, "2024-03", "late line"), ("b.log", 2, "2024-04", "next line")]
+    for _ in range(2):  # archiving a file again does not double its lines
+        again = spark.createDataFrame(late, "file string, line_no bigint, month string, value string")
+        write_monthly_archive(again, scratch + "/archive")
     got = read_monthly_archive(spark, scratch + "/archive")
     march = [r.value for r in got.filter("month = '2024-03'").collect()]
     april = [r.value for r in got.filter("month = '2024-04'").collect()]
-    assert sorted(march) == sorted(f"line {i}" for i in range(50))
-    assert april == ["replacement"]
+    assert sorted(march) == sorted([*(f"line {i}" for i in range(50)), "late line"])
+    assert sorted(april) == sorted([*(f"line {i}" for i in range(50, 100)), "next line"])
 
 
 def test_lines_per_file_keep_order(spark, scratch):

@@ -26,9 +26,9 @@ def test_stream_counts_and_restart(spark, scratch):
     with gzip.open(f"{incoming}/access.log.2.gz", "wt") as f:
         f.write("\n".join([_line(1, "/c"), _line(3, "/INTERN/x"), "garbage"]) + "\n")
 
-    def run():
+    def run(folder=incoming, checkpoint="ckpt"):
         q = start_hits_per_day(
-            spark, incoming, hosts, PROFILE, sink=f"{scratch}/sink", checkpoint=f"{scratch}/ckpt",
+            spark, folder, hosts, PROFILE, sink=f"{scratch}/sink", checkpoint=f"{scratch}/{checkpoint}",
             available_now=True, max_files_per_trigger=1,
         )
         q.awaitTermination()
@@ -51,3 +51,12 @@ def test_stream_counts_and_restart(spark, scratch):
     want["2024-03-04"] = 2
     assert {r.dt: r.cnt for r in current_hits_per_day(spark, f"{scratch}/sink", f"{scratch}/snapshots").collect()} == want
     assert {r.dt: r.cnt for r in current_hits_per_day(spark, f"{scratch}/sink").collect()} == want
+    # a new checkpoint counts the same files again, and another folder is added up
+    run(checkpoint="second")
+    os.makedirs(f"{scratch}/other")
+    with open(f"{scratch}/other/access.log", "w") as f:
+        f.write(_line(2, "/f") + "\n")
+    run(f"{scratch}/other", "third")
+    want["2024-03-02"] = 2
+    assert {r.dt: r.cnt for r in current_hits_per_day(spark, f"{scratch}/sink", f"{scratch}/snapshots").collect()} == want
+    assert {r.dt: r.cnt for r in current_hits_per_day(spark, f"{scratch}/sink").collect()} == want

@@ -42,3 +42,10 @@ def test_epoch_from_fields_matches_calendar(spark):
         except ValueError:
             want.append(None)
     assert got == want
+
+
+def test_missing_time_has_no_text(spark):
+    from logspark.functions.times import utc_datetime_text, utc_time_text
+
+    row = spark.range(1).select(F.lit(None).cast("bigint").alias("t")).select(utc_time_text(F.col("t")), utc_datetime_text(F.col("t")))
+    assert tuple(row.first()) == (None, None)

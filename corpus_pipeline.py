@@ -6,12 +6,11 @@ as a written table, so a lost machine costs one stage at most.
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logspark.llm import language, neardup, packing, quality
+from logspark.session import new_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +53,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Every stage is written as Parquet to a new folder under ``spark.checkpoint.dir``.
     """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    shared = spark.sparkContext.getCheckpointDir() or tempfile.mkdtemp(prefix="corpus-pipeline-")
-    folder = f"{shared}/corpus-{spark.sparkContext.applicationId}-{spark.range(1).select(F.expr('uuid()')).first()[0]}"
+    folder = new_folder(spark, "corpus")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")

@@ -128,7 +128,7 @@ def likeness(first: list[np.ndarray], second: list[np.ndarray]) -> np.ndarray:
 def fingerprints(texts: list[str], keys: list[np.ndarray]) -> list[str]:
     """Digest of the whole text and, in base64, the cells of its table."""
     tables = Tables.of(keys, CELLS)
-    cells = np.stack([tables.count.astype(np.uint64), tables.total, tables.check], 1).reshape(len(texts), -1)
+    cells = np.stack([tables.count.astype(np.uint64), tables.total, tables.check], 1).reshape(len(texts), 3 * CELLS)
     return [xxhash.xxh3_64_hexdigest(t) + ":" + base64.b64encode(c.tobytes()).decode() for t, c in zip(texts, cells)]
 
 

@@ -29,8 +29,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 #: A character outside the vocabulary costs this much more than the worst piece.
 UNKNOWN_PENALTY = 10.0
-#: Words whose pieces a worker remembers; beyond that it starts afresh.
-REMEMBERED = 300_000
+#: Words, and pairs of pieces, that a worker remembers; beyond that it starts afresh.
+REMEMBERED = 700_000
 LONGEST_REMEMBERED = 48
 
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+$")
@@ -119,16 +119,17 @@ class PieceModel(dict):
 
     def _by_merges(self, text: str) -> list[str]:
         """For each position the piece that ends there when the text before it is encoded."""
-        last = ["", *("" if c in self.ids else c for c in text)]
+        last, apart = ["", *["" if c in self.ids else c for c in text]], self.apart
         for end, piece in self.automaton.iter(text):
             if last[end + 1]:  # one piece at most fits
                 continue
             pair = last[end + 1 - len(piece)], piece
-            if pair not in self.apart:
-                if len(self.apart) >= REMEMBERED:
-                    self.apart.clear()
-                self.apart[pair] = self.stays_apart(*pair)
-            if self.apart[pair]:
+            fits = apart.get(pair)
+            if fits is None:
+                if len(apart) >= REMEMBERED:
+                    apart.clear()
+                fits = apart[pair] = self.stays_apart(*pair)
+            if fits:
                 last[end + 1] = piece
         return last
 

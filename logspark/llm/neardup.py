@@ -7,8 +7,9 @@ full sets, so signatures decide only what is compared.
 
 Groups may be huge, so pairs within a group are never listed. Equal sets become one class
 first. In every band the classes are compared with the least of them, which joins most groups
-at once. Only classes that still belong to different components are then compared with each
-other, so no link between components can be missed.
+at once. Between classes that still belong to different components a link needs either a
+shingle that both have and the least class lacks, or so many shingles in common with it that
+the link is possible without one. Only such pairs are compared, and no link can be missed.
 """
 
 from __future__ import annotations
@@ -134,6 +135,44 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
     return compared.filter(100 * F.col("shared") >= percent * (F.col("size_a") + F.col("size_b") - F.col("shared"))).select("a", "b")
 
 
+def _possible(stars: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of one center and different components that may be similar enough.
+
+    ``stars`` holds ``center, node, size, component``. Two nodes share at most the smaller of
+    their parts in common with the center, and what both have besides.
+    """
+
+    @F.pandas_udf("common bigint, extra array<bigint>")
+    def against(center: pd.Series, node: pd.Series) -> pd.DataFrame:
+        rows = []
+        for c, n in zip(center, node):
+            keys = np.frombuffer(n, np.uint64)
+            known = np.isin(keys, np.frombuffer(c, np.uint64), assume_unique=True)
+            rows.append((int(known.sum()), keys[~known].view(np.int64)))
+        return pd.DataFrame(rows, columns=["common", "extra"])
+
+    stars = materialize(stars)
+    nodes = stars.select(F.col("center").alias("doc_id")).union(stars.select("node")).distinct()
+    sets = materialize(_sets(texts.join(nodes, "doc_id", "left_semi"), width))
+    centers = sets.select(F.col("node").alias("center"), F.col("keys").alias("center_keys"))
+    stars = stars.join(centers, "center").join(sets, "node").withColumn("part", against("center_keys", "keys"))
+    stars = materialize(stars.select("center", "node", "size", "component", "part.common", "part.extra"))
+
+    one, other = F.col("one.size"), F.col("other.size")
+    across = (F.col("one.component") != F.col("other.component")) & (F.col("one.node") > F.col("other.node")) & _alike(one, other, percent)
+    pair = F.col("one.node").alias("a"), F.col("other.node").alias("b")
+    near = stars.drop("extra").filter(100 * F.col("common") >= percent * F.col("size"))
+    most = F.least("one.common", "other.common")
+    enough = (100 + percent) * most >= percent * (one + other)
+    known = near.alias("one").join(near.alias("other"), (F.col("one.center") == F.col("other.center")) & across & enough).select(*pair)
+    extra = stars.withColumn("extra", F.explode("extra"))
+    same = (F.col("one.center") == F.col("other.center")) & (F.col("one.extra") == F.col("other.extra"))
+    besides = extra.alias("one").join(extra.alias("other"), same & across).groupBy("one.center", *pair)
+    besides = besides.agg(F.count("*").alias("besides"), F.first(most).alias("most"), F.first(one + other).alias("sizes"))
+    besides = besides.filter((100 + percent) * (F.col("most") + F.col("besides")) >= percent * F.col("sizes"))
+    return known.union(besides.select("a", "b")).distinct()
+
+
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Links documents whose shingle sets have at least ``percent`` of their union in common.
 
@@ -159,15 +198,11 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     links = materialize(_confirmed(pairs.select(F.col("node").alias("a"), least["node"].alias("b")).distinct(), documents, width, percent))
     components = materialize(connected_components(links, "a", "b"))
 
-    # bands that still hold more than one component: compare across components
-    labelled = members.drop("least").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    # bands that still hold more than one component
+    labelled = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_ = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    labelled = materialize(labelled.join(open_.filter("low != high").select("band"), "band"))
-    one, other = labelled.alias("one"), labelled.alias("other")
-    across = (F.col("one.component") != F.col("other.component")) & (F.col("one.node") > F.col("other.node"))
-    rest = one.join(other, (F.col("one.band") == F.col("other.band")) & across & _alike(F.col("one.size"), F.col("other.size"), percent))
-    rest = rest.select(F.col("one.node").alias("a"), F.col("other.node").alias("b")).distinct()
-    rest = rest.join(members.select(F.col("node").alias("a"), least["node"].alias("b")).distinct(), ["a", "b"], "left_anti")
+    labelled = labelled.join(open_.filter("low != high").select("band"), "band")
+    rest = _possible(labelled.select(least["node"].alias("center"), "node", "size", "component").distinct(), documents, width, percent)
     more = _confirmed(rest, documents, width, percent)
     components = connected_components(links.union(more), "a", "b")
 

@@ -7,9 +7,9 @@ full sets, so signatures decide only what is compared.
 
 Groups may be huge, so pairs within a group are never listed. Equal sets become one class
 first. In every band the classes are compared with the least of them, which joins most groups
-at once. Between classes that still belong to different components a link needs either a
-shingle that both have and the least class lacks, or so many shingles in common with it that
-the link is possible without one. Only such pairs are compared, and no link can be missed.
+at once. Classes that still belong to different components can be linked only if they differ
+from the least class in the same shingles, and in enough of them. Only such pairs are
+compared, starting from the rarest differences, and no link between candidates is missed.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logspark.llm.components import connected_components
@@ -138,39 +138,43 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
 def _possible(stars: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs ``a, b`` of one center and different components that may be similar enough.
 
-    ``stars`` holds ``center, node, size, component``. Two nodes share at most the smaller of
-    their parts in common with the center, and what both have besides.
+    ``stars`` holds ``center, node, size, component``. A node is described by its changes: the
+    shingles that only it or only the center has. What two nodes do not share is what only one
+    of them changed. As one of the two has no link to the center, they can be linked only if
+    they have changes in common, and enough of them. With changes in order of how many nodes
+    have them, the first common one must leave room for the others; most pairs fail there.
     """
 
-    @F.pandas_udf("common bigint, extra array<bigint>")
-    def against(center: pd.Series, node: pd.Series) -> pd.DataFrame:
-        rows = []
-        for c, n in zip(center, node):
-            keys = np.frombuffer(n, np.uint64)
-            known = np.isin(keys, np.frombuffer(c, np.uint64), assume_unique=True)
-            rows.append((int(known.sum()), keys[~known].view(np.int64)))
-        return pd.DataFrame(rows, columns=["common", "extra"])
+    @F.pandas_udf("array<bigint>")
+    def against(center: pd.Series, node: pd.Series) -> pd.Series:
+        sets = ((np.frombuffer(c, np.uint64), np.frombuffer(n, np.uint64)) for c, n in zip(center, node))
+        return pd.Series([np.setxor1d(c, n, assume_unique=True).view(np.int64) for c, n in sets])
 
     stars = materialize(stars)
     nodes = stars.select(F.col("center").alias("doc_id")).union(stars.select("node")).distinct()
     sets = materialize(_sets(texts.join(nodes, "doc_id", "left_semi"), width))
     centers = sets.select(F.col("node").alias("center"), F.col("keys").alias("center_keys"))
-    stars = stars.join(centers, "center").join(sets, "node").withColumn("part", against("center_keys", "keys"))
-    stars = materialize(stars.select("center", "node", "size", "component", "part.common", "part.extra"))
-
-    one, other = F.col("one.size"), F.col("other.size")
-    across = (F.col("one.component") != F.col("other.component")) & (F.col("one.node") > F.col("other.node")) & _alike(one, other, percent)
-    pair = F.col("one.node").alias("a"), F.col("other.node").alias("b")
-    near = stars.drop("extra").filter(100 * F.col("common") >= percent * F.col("size"))
-    most = F.least("one.common", "other.common")
-    enough = (100 + percent) * most >= percent * (one + other)
-    known = near.alias("one").join(near.alias("other"), (F.col("one.center") == F.col("other.center")) & across & enough).select(*pair)
-    extra = stars.withColumn("extra", F.explode("extra"))
-    same = (F.col("one.center") == F.col("other.center")) & (F.col("one.extra") == F.col("other.extra"))
-    besides = extra.alias("one").join(extra.alias("other"), same & across).groupBy("one.center", *pair)
-    besides = besides.agg(F.count("*").alias("besides"), F.first(most).alias("most"), F.first(one + other).alias("sizes"))
-    besides = besides.filter((100 + percent) * (F.col("most") + F.col("besides")) >= percent * F.col("sizes"))
-    return known.union(besides.select("a", "b")).distinct()
+    stars = stars.join(centers, "center").join(sets, "node").withColumn("changes", against("center_keys", "keys"))
+    stars = stars.select("center", "node", "size", "component", F.size("changes").alias("n_changes"), "changes")
+    changes = materialize(stars.withColumn("change", F.explode("changes")).drop("changes"))
+
+    # changes within one component come first in the order and need no rows
+    users = changes.groupBy("center", "change").agg(F.count("*").alias("users"), F.min("component").alias("low"), F.max("component").alias("high"))
+    backwards = Window.partitionBy("center", "node").orderBy(F.desc("users"), F.desc("change"))
+    changes = changes.join(users.filter("low != high").drop("low", "high"), ["center", "change"])
+    changes = changes.withColumn("room", F.row_number().over(backwards))
+    # the most that two sets may differ in, for the largest partner
+    most = (100 - percent) * F.col("size") * (1 + 100 / percent) / (100 + percent)
+    changes = materialize(changes.filter(F.col("n_changes") - F.col("room") <= most + 1))
+
+    one, other = changes.alias("one"), changes.alias("other")
+    same = (F.col("one.center") == F.col("other.center")) & (F.col("one.change") == F.col("other.change"))
+    across = (F.col("one.component") != F.col("other.component")) & (F.col("one.node") > F.col("other.node"))
+    sizes = F.col("one.size") + F.col("other.size")
+    apart = F.col("one.n_changes") + F.col("other.n_changes") - 2 * F.least("one.room", "other.room")
+    enough = (100 + percent) * apart <= (100 - percent) * sizes
+    pairs = one.join(other, same & across & _alike(F.col("one.size"), F.col("other.size"), percent) & enough)
+    return pairs.select(F.col("one.node").alias("a"), F.col("other.node").alias("b")).distinct()
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

@@ -30,10 +30,10 @@ def near_duplicates_by_hand(rows, width, percent):
         words = (text or "").lower().split()
         sets[i] = {tuple(words[k : k + width]) for k in range(max(1, len(words) - width + 1))} if words else set()
         name[i] = i
+    links = [(a, b) for a, b in combinations(sets, 2) if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     for _ in rows:
-        for a, b in combinations(sets, 2):
-            if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
-                name[a] = name[b] = min(name[a], name[b])
+        for a, b in links:
+            name[a] = name[b] = min(name[a], name[b])
     return name
 
 
@@ -51,6 +51,24 @@ def test_near_duplicates_equal_brute_force(spark):
     assert got == near_duplicates_by_hand(rows, 3, 85)
 
 
+def test_links_far_from_the_least_copy_are_found(spark):
+    rnd = random.Random(4)
+    base, rows = [f"w{i}" for i in range(120)], []
+    for group in range(40):  # made-up texts: most groups are too far from the first text to link with it
+        words = list(base)
+        for _ in range(group % 9):
+            words[rnd.randrange(120)] = f"x{rnd.randrange(9)}"
+        for _ in range(5):
+            copy = words[: 120 - rnd.randrange(6)]
+            for _ in range(rnd.randrange(4)):
+                copy[rnd.randrange(len(copy))] = f"y{rnd.randrange(4)}"
+            rows.append((len(rows), " ".join(copy)))
+    df = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r.doc_id: r.component_id for r in neardup.near_duplicates(df, 3, 85).collect()}
+    want = near_duplicates_by_hand(rows, 3, 85)
+    assert got == want and 5 < len(set(want.values())) < 150
+
+
 def test_packing_is_whole_and_free_of_conflicts(spark):
     rnd = random.Random(3)
     rows = [(i, "ab" * rnd.randrange(1, 6000), None, f"s{min(i % 7, 3)}", 0) for i in range(200)] + [(900, None, None, None, None), (901, "", None, None, 0)]

@@ -11,7 +11,7 @@ The old side is reduced to one row per key with ``min(struct(...))`` - a grouped
 aggregate, which Spark combines inside every task before shuffling, so a key repeated
 millions of times costs one row per task. The stored side is read only for the old
 side's time range and reduced to distinct keys the same way; both are then partitioned
-by the key and meet in one anti-join without a further shuffle.
+by the key and meet in one join without a further shuffle.
 """
 
 from __future__ import annotations
@@ -70,12 +70,6 @@ def _stored_keys(log: DataFrame, days: list[tuple[int, int]] | None, hi: int) ->
     return log.filter(cond).select(*KEY).distinct()
 
 
-def _first_per_key(rows: DataFrame) -> DataFrame:
-    others = [c for c in rows.columns if c not in KEY and c not in ORDER]
-    first = F.min(F.struct(*ORDER, *others)).alias("_first")
-    return rows.groupBy(*KEY).agg(first).select(*KEY, "_first.*").select(*rows.columns)
-
-
 def old_side_days(batch: DataFrame, mark: int) -> list[tuple[int, int]]:
     """Runs of days that hold batch rows at or below the mark.
 
@@ -88,32 +82,41 @@ def old_side_days(batch: DataFrame, mark: int) -> list[tuple[int, int]]:
     return _day_ranges([r["d"] for r in days])
 
 
-def new_rows(
-    batch: DataFrame, log: DataFrame, mark: int | None, days: list[tuple[int, int]] | None = None
+def old_side_keys(
+    batch: DataFrame, log: DataFrame, mark: int, days: list[tuple[int, int]] | None = None
 ) -> DataFrame:
-    """Rows of an encoded batch that a load must store (see the module notes).
+    """One row per key that an encoded batch has at or below the mark.
 
-    ``mark`` is the stored table's newest time read before the load; ``None`` keeps
-    everything. ``days``, when known (:func:`old_side_days`), limits the stored side.
+    ``first`` is the key's first batch row by ``(file, line_no)``, ``n`` the number of batch
+    rows with the key, ``stored`` whether a stored row has it. ``days``, when known
+    (:func:`old_side_days`), limits the stored side.
     """
+    others = [c for c in batch.columns if c not in KEY and c not in ORDER]
+    keys = batch.filter(F.col("t") <= F.lit(mark)).groupBy(*KEY).agg(
+        F.min(F.struct(*ORDER, *others)).alias("first"), F.count(F.lit(1)).alias("n")
+    )
+    stored = _stored_keys(log, days, mark).withColumn("stored", F.lit(True))
+    return keys.join(stored, KEY, "left").withColumn("stored", F.coalesce("stored", F.lit(False)))
+
+
+def rows_to_store(batch: DataFrame, keys: DataFrame | None, mark: int | None) -> DataFrame:
+    """Rows above the mark and the first row of every key of :func:`old_side_keys` that is not
+    stored; all rows when there is no mark."""
     if mark is None:
         return batch
-    fresh = batch.filter(F.col("t") > F.lit(mark))
-    old = batch.filter(F.col("t") <= F.lit(mark))
-    late = _first_per_key(old).join(_stored_keys(log, days, mark), KEY, "left_anti")
-    return fresh.unionByName(late)
+    late = keys.filter(~F.col("stored")).select(*KEY, "first.*").select(*batch.columns)
+    return batch.filter(F.col("t") > F.lit(mark)).unionByName(late)
 
 
-def old_side_key_counts(
+def new_rows(
     batch: DataFrame, log: DataFrame, mark: int | None, days: list[tuple[int, int]] | None = None
 ) -> DataFrame:
-    """Per key of the old side: how many batch rows carry it and whether it is stored."""
-    if mark is None:
-        return batch.limit(0).select(*KEY, F.lit(0).cast("bigint").alias("n"), F.lit(False).alias("stored"))
-    old = batch.filter(F.col("t") <= F.lit(mark))
-    per_key = old.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"))
-    stored = _stored_keys(log, days, mark).withColumn("stored", F.lit(True))
-    return per_key.join(stored, KEY, "left").withColumn("stored", F.coalesce("stored", F.lit(False)))
+    """Rows of an encoded batch that a load must store (see the module notes).
+
+    ``mark`` is the stored table's newest time read before the load; ``None`` keeps everything.
+    """
+    keys = None if mark is None else old_side_keys(batch, log, mark, days)
+    return rows_to_store(batch, keys, mark)
 
 
 def assign_ids(rows: DataFrame, first_id: int, order: list[str] | None = None) -> DataFrame:

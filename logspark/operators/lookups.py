@@ -9,7 +9,7 @@ Locations are a range lookup: the address number must fall inside ``ip_lo..ip_hi
 plain ``between`` join is a nested loop over every range; instead each range is spread
 over the /16 blocks it touches and the lookup becomes an equi-join on the block plus the
 ``between`` test. Ranges never overlap, so the spread table has at most 65,536 rows plus
-one per range, whatever the traffic: that bound is what makes broadcasting it safe.
+one per range, whatever the traffic. Spark picks the join from the table's size.
 """
 
 from __future__ import annotations
@@ -21,8 +21,6 @@ from logspark.functions.net import ipv4_number
 
 UNRESOLVED_NAME = "NXDOMAIN"
 BLOCK_BITS = 16
-# above this many ranges the spread table is joined with a shuffle instead of broadcast
-MAX_BROADCAST_RANGES = 2_000_000
 
 
 def with_hostname(df: DataFrame, hosts: DataFrame, fallback: str = UNRESOLVED_NAME) -> DataFrame:
@@ -57,24 +55,10 @@ def _range_blocks(geo: DataFrame) -> DataFrame:
     )
 
 
-def _maybe_broadcast(blocks: DataFrame, geo: DataFrame, max_ranges: int) -> DataFrame:
-    n = geo.limit(max_ranges + 1).count()
-    return F.broadcast(blocks) if n <= max_ranges else blocks
-
-
-def with_location(
-    df: DataFrame,
-    geo: DataFrame,
-    how: str = "inner",
-    address: str = "ipnr",
-    max_broadcast_ranges: int = MAX_BROADCAST_RANGES,
-) -> DataFrame:
-    """Adds ``_g_country``, ``_g_country3`` and ``_g_city`` of the range holding the address.
-
-    ``how='inner'`` drops requests with no range (or an address that is not a valid dotted
-    quad); ``how='left'`` keeps them with NULLs.
-    """
-    blocks = _maybe_broadcast(_range_blocks(geo), geo, max_broadcast_ranges)
+def with_range(df: DataFrame, geo: DataFrame, how: str = "inner", address: str = "ipnr") -> DataFrame:
+    """Like :func:`with_location`, with ``_g_lo``: the start of the range, NULL when none holds
+    the address."""
+    blocks = _range_blocks(geo)
     keyed = df.withColumn("_ipnum", ipv4_number(F.col(address))).withColumn(
         "_block", F.shiftright("_ipnum", BLOCK_BITS)
     )
@@ -83,8 +67,16 @@ def with_location(
         & (keyed["_ipnum"] >= blocks["_g_lo"])
         & (keyed["_ipnum"] <= blocks["_g_hi"])
     )
-    out = keyed.join(blocks, cond, how)
-    return out.drop("_ipnum", "_block", "_g_block", "_g_lo", "_g_hi")
+    return keyed.join(blocks, cond, how).drop("_ipnum", "_block", "_g_block", "_g_hi")
+
+
+def with_location(df: DataFrame, geo: DataFrame, how: str = "inner", address: str = "ipnr") -> DataFrame:
+    """Adds ``_g_country``, ``_g_country3`` and ``_g_city`` of the range holding the address.
+
+    ``how='inner'`` drops requests with no range (or an address that is not a valid dotted
+    quad); ``how='left'`` keeps them with NULLs.
+    """
+    return with_range(df, geo, how, address).drop("_g_lo")
 
 
 def locate(df: DataFrame, geo: DataFrame, how: str = "inner", **kw) -> DataFrame:

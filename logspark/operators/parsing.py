@@ -165,8 +165,31 @@ def rejected_combined(lines: DataFrame) -> DataFrame:
     return _rejected(_combined(lines))
 
 
+def judged_combined(lines: DataFrame) -> DataFrame:
+    """Every raw line, parsed once: an accepted one has its typed fields and a NULL ``value``,
+    a rejected one has only its text. :func:`accepted` and :func:`rejected` part them."""
+    text = F.when(F.col("_p.t").isNull(), F.col("value")).alias("value")
+    return _combined(lines).select("file", "line_no", *[F.col("_p." + c).alias(c) for c in PARSED_COLUMNS[2:]], text)
+
+
+def accepted(lines: DataFrame) -> DataFrame:
+    """The accepted lines of :func:`judged_combined`, as :func:`parse_combined` returns them."""
+    return lines.filter(F.col("t").isNotNull()).select(*PARSED_COLUMNS)
+
+
+def rejected(lines: DataFrame) -> DataFrame:
+    """The rejected lines of :func:`judged_combined`, unchanged."""
+    return lines.filter(F.col("t").isNull()).select("file", "line_no", "value")
+
+
 def normalize_combined(lines: DataFrame) -> DataFrame:
-    """Accepted raw lines rewritten in the normalised archive form, with their month.
+    """Accepted raw lines rewritten in the normalised archive form, with their month."""
+    return normalize_or_keep(lines).filter(F.col("month").isNotNull())
+
+
+def normalize_or_keep(lines: DataFrame) -> DataFrame:
+    """Every raw line: an accepted one in the normalised archive form with its ``month``, a
+    rejected one unchanged with a NULL month.
 
     The one- or two-digit day is padded, the month name becomes its number and the zone
     offset is dropped; every other field is copied byte for byte.
@@ -181,8 +204,12 @@ def normalize_combined(lines: DataFrame) -> DataFrame:
         F.lit(" "), rec.getItem(8), F.lit('" '), rec.getItem(9), F.lit(" "), rec.getItem(10), F.lit(' "'),
         rec.getItem(11), F.lit('" "'), rec.getItem(12), F.lit('"'),
     )
-    accepted = _combined(lines).filter(F.col("_p.t").isNotNull())
-    return accepted.select("file", "line_no", year_month.alias("month"), value.alias("value"))
+    is_accepted = F.col("_p.t").isNotNull()
+    return _combined(lines).select(
+        "file", "line_no",
+        F.when(is_accepted, year_month).alias("month"),
+        F.when(is_accepted, value).otherwise(F.col("value")).alias("value"),
+    )
 
 
 def parse_normalized(lines: DataFrame) -> DataFrame:

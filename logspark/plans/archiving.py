@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from logspark.operators.lookups import unresolved_addresses
-from logspark.operators.parsing import normalize_combined, parse_combined, rejected_combined, upgrade_legacy
+from logspark.operators.parsing import normalize_or_keep, parse_combined, upgrade_legacy
 from logspark.session import materialize
 from logspark.sources.sinks import write_address_list, write_lines_per_file, write_monthly_archive, write_quarantine
 from logspark.sources.textfiles import read_log_files
@@ -23,9 +23,9 @@ def archive_raw_logs(
     """Reads every rotated raw log file (plain or gzip) under ``paths``, writes accepted
     lines in the normalised form as one archive per month (a new version supersedes the
     months it holds) and quarantines rejected lines. Returns the archive version."""
-    lines = materialize(read_log_files(spark, paths))
-    write_quarantine(rejected_combined(lines), quarantine_dest)
-    return write_monthly_archive(normalize_combined(lines), archive_dest, compression)
+    lines = materialize(normalize_or_keep(read_log_files(spark, paths)))
+    write_quarantine(lines.filter("month IS NULL"), quarantine_dest)
+    return write_monthly_archive(lines.filter("month IS NOT NULL"), archive_dest, compression)
 
 
 def upgrade_legacy_archive(spark: SparkSession, paths: str | Sequence[str], dest: str) -> None:

@@ -18,8 +18,9 @@ from __future__ import annotations
 import time
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, DateType
 
@@ -27,10 +28,10 @@ from logspark.functions.methods import METHOD_CODES
 from logspark.functions.times import utc_date
 from logspark.operators import incremental as inc
 from logspark.operators.classify import classify
-from logspark.operators.lookups import with_hostname, with_location
-from logspark.operators.parsing import parse_combined, parse_normalized_strict, rejected_combined
+from logspark.operators.lookups import with_hostname, with_range
+from logspark.operators.parsing import accepted, judged_combined, parse_normalized_strict, rejected
 from logspark.profile import SiteProfile
-from logspark.session import materialize, spread
+from logspark.session import materialize
 from logspark.sources.tables import LOAD_HISTORY, REQUEST_COLUMNS, REQUEST_LOG
 
 STATS_COLUMNS = [
@@ -39,12 +40,42 @@ STATS_COLUMNS = [
 ]
 
 
-def _key_stats(old_keys: DataFrame) -> DataFrame:
-    return old_keys.agg(
-        F.sum(F.when(F.col("stored"), F.col("n"))).alias("stored_skipped"),
-        F.sum(F.when(~F.col("stored"), F.col("n") - 1)).alias("repeat_skipped"),
-        F.count(F.when(~F.col("stored"), F.lit(1))).alias("late_rows"),
+def _counts(lines: DataFrame, parsed: DataFrame, keys: DataFrame | None, kept: DataFrame, hosts: DataFrame) -> DataFrame:
+    """One row of counts from the tables a load works with (``keys``: see ``old_side_keys``).
+
+    ``kept`` holds the rows to store, with ``_g_lo`` of :func:`with_range`.
+    """
+    # one row per address before the lookup, so a hot address costs one partial row per task
+    per_address = kept.groupBy("ipnr").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("_g_lo").isNull()).alias("misses")
     )
+    known = hosts.select("ipnr").distinct().withColumn("_known", F.lit(True))
+    parts = [
+        lines.agg(F.count(F.lit(1)).alias("lines")),
+        parsed.agg(
+            F.count(F.lit(1)).alias("parsed"),
+            F.count(F.when(~F.col("method").isin(*METHOD_CODES), F.lit(1))).alias("unknown_method"),
+        ),
+        per_address.join(known, "ipnr", "left").agg(
+            F.sum("n").alias("kept"),
+            F.sum("misses").alias("geo_misses"),
+            F.count(F.lit(1)).alias("addresses"),
+            F.count("_known").alias("host_hits"),
+        ),
+    ]
+    if keys is not None:
+        parts.append(keys.agg(
+            F.sum(F.when(F.col("stored"), F.col("n"))).alias("stored_skipped"),
+            F.sum(F.when(~F.col("stored"), F.col("n") - 1)).alias("repeat_skipped"),
+            F.count_if(~F.col("stored")).alias("late_rows"),
+        ))
+    # each part is a one-row aggregate; stack them and fold into one row without a join
+    counted = [c for c in STATS_COLUMNS if c != "rows_loaded"]
+    stacked = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+    if keys is None:
+        stacked = stacked.withColumns({c: F.lit(0) for c in ("stored_skipped", "repeat_skipped", "late_rows")})
+    folded = stacked.agg(*[F.coalesce(F.max(c), F.lit(0)).cast("bigint").alias(c) for c in counted])
+    return folded.withColumn("rows_loaded", F.col("kept") - F.col("geo_misses")).select(*STATS_COLUMNS)
 
 
 def load_stats(
@@ -60,42 +91,32 @@ def load_stats(
 
     ``parsed`` holds every accepted line (pass a materialized batch to parse only once).
     """
-    enc = inc.encoded(parsed)
-    if mark is not None and days is None:
-        days = inc.old_side_days(enc, mark)
-    # the kept rows are reduced to one row per address before the lookups: every count
-    # below follows from those rows, and a hot address costs one partial row per task
-    per_address = inc.new_rows(enc, log, mark, days).groupBy("ipnr").agg(F.count(F.lit(1)).alias("n"))
-    known = hosts.select("ipnr").distinct().withColumn("_known", F.lit(True))
-    # a range row always has a country code, so a NULL code means no range held the address
-    looked_up = with_location(per_address.join(known, "ipnr", "left"), geo, "left")
-    kept_stats = looked_up.agg(
-        F.sum("n").alias("kept"),
-        F.sum(F.when(F.col("_g_country").isNull(), F.col("n"))).alias("geo_misses"),
-        F.count(F.lit(1)).alias("addresses"),
-        F.count(F.when(F.col("_known"), F.lit(1))).alias("host_hits"),
-    )
-    parts = [
-        lines.agg(F.count(F.lit(1)).alias("lines")),
-        parsed.agg(
-            F.count(F.lit(1)).alias("parsed"),
-            F.count(F.when(~F.col("method").isin(*METHOD_CODES), F.lit(1))).alias("unknown_method"),
-        ),
-        _key_stats(inc.old_side_key_counts(enc, log, mark, days)),
-        kept_stats,
-    ]
-    # each part is a one-row aggregate; stack them and fold into one row without a join
-    stacked = None
-    for part in parts:
-        full = part.select(
-            *[
-                (F.col(c) if c in part.columns else F.lit(None)).cast("bigint").alias(c)
-                for c in STATS_COLUMNS if c != "rows_loaded"
-            ]
-        )
-        stacked = full if stacked is None else stacked.unionByName(full)
-    folded = stacked.agg(*[F.coalesce(F.max(c), F.lit(0)).cast("bigint").alias(c) for c in STATS_COLUMNS if c != "rows_loaded"])
-    return folded.withColumn("rows_loaded", F.col("kept") - F.col("geo_misses")).select(*STATS_COLUMNS)
+    batch = inc.encoded(parsed)
+    keys = _old_side(batch, log, mark, days)
+    kept = inc.rows_to_store(batch, keys, mark).select("ipnr")
+    return _counts(lines, parsed, keys, with_range(kept, geo, "left"), hosts)
+
+
+def _old_side(
+    batch: DataFrame, log: DataFrame, mark: int | None, days: list[tuple[int, int]] | None = None
+) -> DataFrame | None:
+    """The keys of the batch's old side, computed once: the only read of the stored rows."""
+    if mark is None:
+        return None
+    return materialize(inc.old_side_keys(batch, log, mark, days if days is not None else inc.old_side_days(batch, mark)))
+
+
+def _enriched(kept: DataFrame, hosts: DataFrame, geo: DataFrame, profile: SiteProfile) -> DataFrame:
+    """Rows to store with host name, flags and location; ``_g_lo`` is NULL where no range fits."""
+    located = with_range(classify(with_hostname(kept, hosts), profile), geo, "left")
+    return materialize(located.withColumnsRenamed({"_g_country": "gip_country", "_g_city": "gip_city"}))
+
+
+def _numbered(enriched: DataFrame, max_id: int | None, load_id: int) -> DataFrame:
+    """The located rows with their ids; a row that no range holds is not stored."""
+    located = enriched.filter(F.col("_g_lo").isNotNull()).drop("_g_lo", "_g_country3")
+    numbered = inc.assign_ids(located, (max_id or 0) + 1)
+    return numbered.withColumn("load_id", F.lit(load_id).cast("bigint")).select(*REQUEST_COLUMNS)
 
 
 def prepare_load(
@@ -108,29 +129,17 @@ def prepare_load(
     mark: int | None,
     max_id: int | None,
     load_id: int,
-    parsed_is_materialized: bool = False,
 ) -> DataFrame:
     """The rows a load stores, with the stored columns, ids and ``load_id``.
 
     Order of work: drop unknown methods, skip stored rows (before any enrichment, so
     lookups run only for rows that will be stored), attach host names, classify, locate
-    (rows with no range are dropped), then number the rows. The parsed batch and the
-    located rows are each computed once (:func:`logspark.session.materialize`): the first
-    feeds both sides of the mark, the second the three passes of the id numbering. A
-    caller that already materialized ``parsed`` says so and saves the first.
+    (rows with no range are dropped), then number the rows. Every step that several later
+    ones read is computed once (:func:`logspark.session.materialize`).
     """
-    batch = inc.encoded(parsed) if parsed_is_materialized else materialize(inc.encoded(parsed))
-    days = inc.old_side_days(batch, mark) if mark is not None else None
-    kept = inc.new_rows(batch, log, mark, days)
-    enriched = classify(with_hostname(kept, hosts), profile)
-    located = (
-        with_location(enriched, geo, "inner")
-        .withColumnRenamed("_g_country", "gip_country")
-        .withColumnRenamed("_g_city", "gip_city")
-        .drop("_g_country3")
-    )
-    numbered = inc.assign_ids(materialize(located), (max_id or 0) + 1)
-    return numbered.withColumn("load_id", F.lit(load_id).cast("bigint")).select(*REQUEST_COLUMNS)
+    batch = materialize(inc.encoded(parsed))
+    kept = inc.rows_to_store(batch, _old_side(batch, log, mark), mark)
+    return _numbered(_enriched(kept, hosts, geo, profile), max_id, load_id)
 
 
 def load_state(log: DataFrame, load_history: DataFrame) -> tuple[int | None, int | None, int]:
@@ -156,6 +165,7 @@ _HISTORY_SCHEMA = StructType(
     [f for f in LOAD_HISTORY.fields if f.name != "load_id"]
     + [StructField("load_id", LongType()), StructField("attempt", StringType())]
 )
+_REJECTED_SCHEMA = "file string, line_no bigint, value string, load_id bigint, attempt string"
 
 
 class RequestStore:
@@ -192,21 +202,28 @@ class RequestStore:
         """Committed loads: ``load_id, t_load_start, t_load_end, max_t_at_load_start``."""
         return self.history_with_attempts().select(*[f.name for f in LOAD_HISTORY.fields])
 
-    def committed(self) -> list[tuple[int, str]]:
-        # one row per load: small, and read to the driver so the row scan prunes folders
-        rows = self.history_with_attempts().select("load_id", "attempt").collect()
-        return [(r["load_id"], r["attempt"]) for r in rows]
+    def is_recorded(self, loads: Column) -> bool:
+        """Whether a committed load fits a condition on ``load_id`` and ``attempt``."""
+        return not self.history_with_attempts().filter(loads).isEmpty()
+
+    def _of_committed_loads(self, rows: DataFrame) -> DataFrame:
+        # one row of some 60 bytes per load: a load every minute for a year makes 30 MB
+        loads = self.history_with_attempts().select("load_id", "attempt").distinct()
+        return rows.join(F.broadcast(loads), ["load_id", "attempt"], "left_semi")
 
     def read_log(self, with_day: bool = True) -> DataFrame:
         """Rows of committed loads, with the ``dt`` partition column when ``with_day``."""
-        committed = self.committed()
-        if not committed or not self._exists(self.rows_path):
-            empty = self.spark.createDataFrame([], _ROW_SCHEMA)
-            return empty.select(*REQUEST_COLUMNS, *(["dt"] if with_day else []))
-        rows = self.spark.read.schema(_ROW_SCHEMA).parquet(self.rows_path)
-        tags = sorted({f"{lid}/{att}" for lid, att in committed})
-        rows = rows.filter(F.concat_ws("/", F.col("load_id").cast("string"), F.col("attempt")).isin(*tags))
-        return rows.select(*REQUEST_COLUMNS, *(["dt"] if with_day else []))
+        columns = [*REQUEST_COLUMNS, *(["dt"] if with_day else [])]
+        if not self._exists(self.rows_path):
+            return self.spark.createDataFrame([], _ROW_SCHEMA).select(*columns)
+        return self._of_committed_loads(self.spark.read.schema(_ROW_SCHEMA).parquet(self.rows_path)).select(*columns)
+
+    def read_rejected(self) -> DataFrame:
+        """Quarantined raw lines of committed loads: ``file, line_no, value, load_id``."""
+        if not self._exists(self.rejected_path):
+            return self.spark.createDataFrame([], _REJECTED_SCHEMA).drop("attempt")
+        lines = self.spark.read.schema(_REJECTED_SCHEMA).parquet(self.rejected_path)
+        return self._of_committed_loads(lines).select("file", "line_no", "value", "load_id")
 
     def append_rows(self, rows: DataFrame, load_id: int, attempt: str) -> None:
         """Appends a load's rows under its attempt folder, one folder per day.
@@ -224,7 +241,7 @@ class RequestStore:
         )
 
     def record_load(self, load_id: int, attempt: str, start: int, end: int, mark: int | None) -> None:
-        if any(lid == load_id for lid, _ in self.committed()):
+        if self.is_recorded(F.col("load_id") == load_id):
             raise RuntimeError(f"load {load_id} is already recorded")
         row = [(int(start), int(end), mark, int(load_id), attempt)]
         (
@@ -246,7 +263,7 @@ class RequestStore:
 
     def import_table(self, request_log: DataFrame, load_history: DataFrame, attempt: str = "imported") -> None:
         """Seeds an empty store with an existing request table and its load history."""
-        if self.committed():
+        if self.is_recorded(F.lit(True)):
             raise RuntimeError("store is not empty")
         rows = request_log.select(*REQUEST_COLUMNS).withColumn("attempt", F.lit(attempt)).withColumn("dt", utc_date(F.col("t")))
         (
@@ -279,22 +296,22 @@ def run_load(
     with their file, line number and text, and the rest is loaded.
     """
     start = clock()
-    lines = spread(lines)
     log = store.read_log()
     mark, max_id, load_id = load_state(log, store.read_history())
     attempt = attempt_prefix + uuid.uuid4().hex
     if form == "archive":
         # a line that does not parse fails here, before anything is written
-        parsed = materialize(parse_normalized_strict(lines))
+        judged = parsed = materialize(parse_normalized_strict(lines))
     elif form == "raw":
-        parsed = materialize(parse_combined(lines))
-        store.quarantine(rejected_combined(lines), load_id, attempt)
+        judged = materialize(judged_combined(lines))
+        parsed = accepted(judged)
+        store.quarantine(rejected(judged), load_id, attempt)
     else:
         raise ValueError(f"unknown log form {form!r}")
-    rows = prepare_load(
-        parsed, log, hosts, geo, profile, mark=mark, max_id=max_id, load_id=load_id, parsed_is_materialized=True
-    )
-    store.append_rows(rows, load_id, attempt)
-    stats = load_stats(lines, parsed, log, hosts, geo, mark).first().asDict()
+    batch = inc.encoded(parsed)
+    keys = _old_side(batch, log, mark)
+    enriched = _enriched(inc.rows_to_store(batch, keys, mark), hosts, geo, profile)
+    store.append_rows(_numbered(enriched, max_id, load_id), load_id, attempt)
+    stats = _counts(judged, parsed, keys, enriched, hosts).first().asDict()
     store.record_load(load_id, attempt, start, clock(), mark)
     return LoadResult(load_id, attempt, mark, stats)

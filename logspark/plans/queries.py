@@ -473,7 +473,7 @@ def load_store_history(spark, folder, root: str | None = None) -> DataFrame:
     store = RequestStore(spark, root or new_folder(spark, "request-store"))
     store.import_table(t.request_log, t.load_history)
     for _ in range(2):
-        run_load(store, t.archive_lines, t.host_names, t.geo_ranges, t.profile())
+        run_load(store, _lines(t, "archive_lines"), t.host_names, t.geo_ranges, t.profile())
     stored = store.read_log().groupBy("load_id").agg(F.count("*").alias("rows_stored"))
     return store.read_history().join(stored, "load_id", "left").select(
         "load_id", "max_t_at_load_start", F.coalesce("rows_stored", F.lit(0).cast("bigint")).alias("rows_stored")

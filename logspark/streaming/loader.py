@@ -35,7 +35,7 @@ def load_micro_batch(
     stream retries a batch whose load finished but whose progress was not yet recorded.
     """
     tag = f"stream-{stream_id}-batch-{batch_id}-"
-    if any(att.startswith(tag) for _, att in store.committed()):
+    if store.is_recorded(F.col("attempt").startswith(tag)):
         return False
     lines = number_lines(batch.withColumn("_pos", F.monotonically_increasing_id()))
     run_load(store, lines, hosts, geo, profile, form=form, attempt_prefix=tag)

@@ -145,6 +145,10 @@ def test_raw_load_quarantines_rejected_lines(spark, scratch):
     assert result.stats["rows_loaded"] == 1
     rejected = spark.read.parquet(store.rejected_path).collect()
     assert [(r.line_no, r.value) for r in rejected] == [(2, raw[1])]
+    # an attempt that stopped before it was recorded leaves lines that readers don't see
+    store.quarantine(lines_df(spark, raw), 3, "stopped")
+    assert [(r.line_no, r.value, r.load_id) for r in store.read_rejected().collect()] == [(2, raw[1], 2)]
+    assert result.stats["lines"] == 2 and result.stats["parsed"] == 1
 
 
 def test_load_stats_on_empty_store(spark):

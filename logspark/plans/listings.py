@@ -7,13 +7,15 @@ requests stored after the previous mark.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logspark.functions.hosts import host_domain, short_host
 from logspark.functions.text import clip, contains_any_ascii_ci, like_pattern_regex
-from logspark.functions.times import utc_date, utc_datetime_text, utc_time_text
-from logspark.operators.filters import after, human_condition, in_last_days
+from logspark.functions.times import SECONDS_PER_DAY, utc_datetime_text, utc_time_text
+from logspark.operators.filters import after, human_condition
 from logspark.operators.lookups import locate
 from logspark.profile import SiteProfile
 
@@ -51,34 +53,27 @@ def visits_since(log: DataFrame, profile: SiteProfile, start: int | None) -> Dat
     return _visits(rows, utc_datetime_text(F.col("t")))
 
 
-def visits_since_last_load(log: DataFrame, load_history: DataFrame, profile: SiteProfile) -> DataFrame:
-    return visits_since(log, profile, cutoff_value(load_history))
-
-
-def visits_on_day(log: DataFrame, load_history: DataFrame, profile: SiteProfile, day: str) -> DataFrame:
-    """Human requests of one UTC calendar day that also fall after the last load's mark."""
-    rows = after(log, cutoff_value(load_history)).filter(human_condition(profile))
-    rows = rows.filter(utc_date(F.col("t")) == F.to_date(F.lit(day)))
+def visits_on_day(log: DataFrame, profile: SiteProfile, start: int | None, day: str) -> DataFrame:
+    """Human requests of one UTC calendar day that also fall after ``start``."""
+    midnight = int(datetime.fromisoformat(day).replace(tzinfo=timezone.utc).timestamp())
+    rows = after(log, max(midnight - 1, start) if start is not None else midnight - 1)
+    rows = rows.filter((F.col("t") < midnight + SECONDS_PER_DAY) & human_condition(profile))
     return _visits(rows, utc_time_text(F.col("t")))
 
 
 def visits_last_hours(
-    log: DataFrame, load_history: DataFrame, profile: SiteProfile, now: int, hours: float
+    log: DataFrame, profile: SiteProfile, start: int | None, now: int, hours: float
 ) -> DataFrame:
-    rows = after(log, cutoff_value(load_history)).filter(human_condition(profile))
+    """Human requests of the last ``hours`` hours that also fall after ``start``."""
+    rows = after(log, start).filter(human_condition(profile))
     rows = rows.filter(F.col("t") >= F.lit(int(now - 3600 * hours)))
     return _visits(rows, utc_datetime_text(F.col("t")))
 
 
-def visits_last_days(log: DataFrame, profile: SiteProfile, now: int, days: float) -> DataFrame:
-    rows = in_last_days(log, now, days).filter(human_condition(profile))
-    return _visits(rows, utc_datetime_text(F.col("t")))
-
-
-def visits_by_host(log: DataFrame, load_history: DataFrame, profile: SiteProfile, text: str) -> DataFrame:
-    """Recent human requests whose stored host name contains ``text`` (LIKE wildcards,
-    ASCII case ignored)."""
-    rows = after(log, cutoff_value(load_history)).filter(human_condition(profile))
+def visits_by_host(log: DataFrame, profile: SiteProfile, start: int | None, text: str) -> DataFrame:
+    """Human requests after ``start`` whose stored host name contains ``text`` (LIKE
+    wildcards, ASCII case ignored)."""
+    rows = after(log, start).filter(human_condition(profile))
     pattern = "(?i)(?s)" + like_pattern_regex(text)
     rows = rows.filter(F.col("fqn").rlike(pattern))
     return _visits(rows, utc_datetime_text(F.col("t")))
@@ -88,12 +83,12 @@ def visits_by_host(log: DataFrame, load_history: DataFrame, profile: SiteProfile
 PATH_HISTORY_WIDTHS = {"gip_city": 20, "agent": 110}
 
 
-def path_history(log: DataFrame, path: str, now: int, days: float, clipped: bool = False) -> DataFrame:
+def path_history(log: DataFrame, path: str, start: int | None, clipped: bool = False) -> DataFrame:
     """Every request for one exact path in the window, robots and rogue requests included.
 
     A robot shows as ``b``. ``clipped`` cuts city and agent for printing.
     """
-    rows = in_last_days(log, now, days).filter(F.col("path") == F.lit(path))
+    rows = after(log, start).filter(F.col("path") == F.lit(path))
     robot = F.when(F.col("robot") != "", "b").otherwise(F.col("robot"))
     listed = rows.select(
         "id", "t", "method", "status", "rogue", robot.alias("robot"), "gip_country", "gip_city",
@@ -104,11 +99,9 @@ def path_history(log: DataFrame, path: str, now: int, days: float, clipped: bool
     return listed
 
 
-def client_history(
-    log: DataFrame, load_history: DataFrame, ip: str, exclude_rogue: bool = False
-) -> DataFrame:
-    """Every request from one address since the last load, with the agent of its earliest."""
-    rows = after(log, cutoff_value(load_history)).filter(F.col("ipnr") == F.lit(ip))
+def client_history(log: DataFrame, start: int | None, ip: str, exclude_rogue: bool = False) -> DataFrame:
+    """Every request from one address after ``start``, with the agent of its earliest."""
+    rows = after(log, start).filter(F.col("ipnr") == F.lit(ip))
     if exclude_rogue:
         rows = rows.filter((F.col("rogue") == 0) & (F.col("robot") == ""))
     # the earliest agent is one value: aggregate it first, then attach it as a literal
@@ -117,11 +110,11 @@ def client_history(
     return listed.withColumn("first_agent", F.lit(first_agent).cast("string"))
 
 
-def busiest_mixed_client(log: DataFrame, load_history: DataFrame) -> str | None:
-    """The address with the most clean requests since the last load among those that also have
+def busiest_mixed_client(log: DataFrame, start: int | None) -> str | None:
+    """The address with the most clean requests after ``start`` among those that also have
     rogue or robot requests; of equal ones the smallest."""
     clean = F.coalesce((F.col("rogue") == 0) & (F.col("robot") == ""), F.lit(False))
-    clients = after(log, cutoff_value(load_history)).groupBy("ipnr").agg(
+    clients = after(log, start).groupBy("ipnr").agg(
         F.count_if(clean).alias("clean"), F.count_if(~clean).alias("other")
     )
     first = clients.filter("clean > 0 AND other > 0").orderBy(F.col("clean").desc(), "ipnr").first()

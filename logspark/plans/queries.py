@@ -326,9 +326,13 @@ def load_raw_batch(spark, folder) -> DataFrame:
 
 # ---- reports -------------------------------------------------------------------------
 
+def _last_load(t: Tables) -> int | None:
+    return listings.cutoff_value(t.load_history)
+
+
 def _report(fn, spark, folder, now, days):
     t = _t(spark, folder)
-    return fn(t.request_log, t.profile(), now, days)
+    return fn(t.request_log, t.profile(), flt.window_start(now, days))
 
 
 def hits_per_day(spark, folder, now: int = REPORT_NOW, days: float = REPORT_DAYS) -> DataFrame:
@@ -341,6 +345,12 @@ def hits_per_path(spark, folder, now: int = REPORT_NOW, days: float = REPORT_DAY
     return _report(reports.hits_per_path, spark, folder, now, days)
 
 
+def hits_per_path_since_last_load(spark, folder) -> DataFrame:
+    """Human requests per exact path after the last load's mark: what is new since then."""
+    t = _t(spark, folder)
+    return reports.hits_per_path(t.request_log, t.profile(), _last_load(t))
+
+
 def hits_per_client(spark, folder, now: int = REPORT_NOW, days: float = REPORT_DAYS) -> DataFrame:
     """Human requests per client address and location, with its lexically first and last path."""
     return _report(reports.hits_per_client, spark, folder, now, days)
@@ -368,7 +378,7 @@ def failed_requests(spark, folder, now: int = REPORT_NOW, days: float = REPORT_D
 
 def hits_per_robot(spark, folder, now: int = REPORT_NOW, days: float = REPORT_DAYS) -> DataFrame:
     """Requests per robot name over the window, asset and rogue requests included."""
-    return reports.hits_per_robot(_t(spark, folder).request_log, now, days)
+    return reports.hits_per_robot(_t(spark, folder).request_log, flt.window_start(now, days))
 
 
 def newest_record(spark, folder) -> DataFrame:
@@ -416,42 +426,42 @@ def pages_read_from_raw(spark, folder, now: int = RAW_NOW, days: float = RAW_DAY
 def visits_since_last_load(spark, folder) -> DataFrame:
     """Every human request stored after the last load's mark."""
     t = _t(spark, folder)
-    return listings.visits_since_last_load(t.request_log, t.load_history, t.profile())
+    return listings.visits_since(t.request_log, t.profile(), _last_load(t))
 
 
 def visits_on_day(spark, folder, day: str = "2024-04-23") -> DataFrame:
     """Human requests of one UTC day that also fall after the last load's mark."""
     t = _t(spark, folder)
-    return listings.visits_on_day(t.request_log, t.load_history, t.profile(), day)
+    return listings.visits_on_day(t.request_log, t.profile(), _last_load(t), day)
 
 
 def visits_last_hours(spark, folder, now: int = REPORT_NOW, hours: float = 12) -> DataFrame:
     """Human requests of the last ``hours`` hours that also fall after the last load's mark."""
     t = _t(spark, folder)
-    return listings.visits_last_hours(t.request_log, t.load_history, t.profile(), now, hours)
+    return listings.visits_last_hours(t.request_log, t.profile(), _last_load(t), now, hours)
 
 
 def visits_last_days(spark, folder, now: int = REPORT_NOW, days: float = 3) -> DataFrame:
     """Human requests of the last ``days`` days, whatever the load history says."""
     t = _t(spark, folder)
-    return listings.visits_last_days(t.request_log, t.profile(), now, days)
+    return listings.visits_since(t.request_log, t.profile(), flt.window_start(now, days))
 
 
 def visits_by_host(spark, folder, text: str = "kabelnetz") -> DataFrame:
     """Recent human requests whose stored host name contains ``text`` (LIKE wildcards, ASCII case ignored)."""
     t = _t(spark, folder)
-    return listings.visits_by_host(t.request_log, t.load_history, t.profile(), text)
+    return listings.visits_by_host(t.request_log, t.profile(), _last_load(t), text)
 
 
 def path_history(spark, folder, path: str = "/wp-login.php", now: int = REPORT_NOW, days: float = REPORT_DAYS) -> DataFrame:
     """Every request for one exact path in the window, robots and rogue requests included."""
-    return listings.path_history(_t(spark, folder).request_log, path, now, days)
+    return listings.path_history(_t(spark, folder).request_log, path, flt.window_start(now, days))
 
 
 def client_history(spark, folder, ip: str = "198.51.100.23", exclude_rogue: bool = False) -> DataFrame:
     """Every request from one address since the last load, with the agent of its earliest request."""
     t = _t(spark, folder)
-    return listings.client_history(t.request_log, t.load_history, ip, exclude_rogue)
+    return listings.client_history(t.request_log, _last_load(t), ip, exclude_rogue)
 
 
 def client_history_clean(spark, folder, ip: str | None = None) -> DataFrame:
@@ -460,8 +470,9 @@ def client_history_clean(spark, folder, ip: str | None = None) -> DataFrame:
     Without ``ip``, the client with the most clean requests among those that have others too.
     """
     t = _t(spark, folder)
-    ip = ip or listings.busiest_mixed_client(t.request_log, t.load_history)
-    return listings.client_history(t.request_log, t.load_history, ip, exclude_rogue=True)
+    start = _last_load(t)
+    ip = ip or listings.busiest_mixed_client(t.request_log, start)
+    return listings.client_history(t.request_log, start, ip, exclude_rogue=True)
 
 
 def load_store_history(spark, folder, root: str | None = None) -> DataFrame:

@@ -2,7 +2,9 @@
 
 Each report is a filter followed by one grouped aggregate: Spark aggregates partially in
 every task before the shuffle, so a hot client or path costs one partial row per task.
-Counts are ``bigint``. Ordering is left to the caller (see :func:`ordered`), because a
+Counts are ``bigint``. Windowed reports take the time ``start`` that their rows come after:
+``filters.window_start`` gives it for the last days, ``listings.cutoff_value`` for the time
+since the last load, and ``None`` means all rows. Ordering is left to the caller (see :func:`ordered`), because a
 sort of a large report is a separate, optional stage.
 """
 
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from logspark.functions.hosts import host_domain
 from logspark.functions.methods import METHOD_CODES
 from logspark.functions.times import utc_date_text, utc_datetime_text
-from logspark.operators.filters import external_condition, human_condition, in_last_days
+from logspark.operators.filters import after, external_condition, human_condition
 from logspark.operators.classify import backfill_requisite
 from logspark.profile import SiteProfile
 
@@ -39,9 +41,9 @@ def clip_columns(report: DataFrame, widths: dict[str, int]) -> DataFrame:
     return report.withColumns({c: F.substring(c, 1, n) for c, n in widths.items()})
 
 
-def default_view(log: DataFrame, profile: SiteProfile, now: int, days: float) -> DataFrame:
-    """Human requests of the last ``days`` days: the rows most reports start from."""
-    return in_last_days(log, now, days).filter(human_condition(profile))
+def default_view(log: DataFrame, profile: SiteProfile, start: int | None) -> DataFrame:
+    """Human requests after ``start``: the rows most reports count."""
+    return after(log, start).filter(human_condition(profile))
 
 
 def ordered(report: DataFrame, by_count: bool = True, keys: list[str] | None = None) -> DataFrame:
@@ -50,17 +52,17 @@ def ordered(report: DataFrame, by_count: bool = True, keys: list[str] | None = N
     return report.orderBy(*(["cnt"] if by_count else []), *keys)
 
 
-def hits_per_day(log: DataFrame, profile: SiteProfile, now: int, days: float) -> DataFrame:
-    view = default_view(log, profile, now, days)
+def hits_per_day(log: DataFrame, profile: SiteProfile, start: int | None) -> DataFrame:
+    view = default_view(log, profile, start)
     return view.groupBy(utc_date_text(F.col("t")).alias("dt")).agg(_count())
 
 
-def hits_per_path(log: DataFrame, profile: SiteProfile, now: int, days: float) -> DataFrame:
-    return default_view(log, profile, now, days).groupBy("path").agg(_count())
+def hits_per_path(log: DataFrame, profile: SiteProfile, start: int | None) -> DataFrame:
+    return default_view(log, profile, start).groupBy("path").agg(_count())
 
 
-def hits_per_client(log: DataFrame, profile: SiteProfile, now: int, days: float) -> DataFrame:
-    view = default_view(log, profile, now, days)
+def hits_per_client(log: DataFrame, profile: SiteProfile, start: int | None) -> DataFrame:
+    view = default_view(log, profile, start)
     grouped = view.groupBy("ipnr", "gip_country", "gip_city", "fqn").agg(
         _count(), F.min("path").alias("min_path"), F.max("path").alias("max_path")
     )
@@ -70,16 +72,16 @@ def hits_per_client(log: DataFrame, profile: SiteProfile, now: int, days: float)
     )
 
 
-def hits_per_referrer(log: DataFrame, profile: SiteProfile, now: int, days: float) -> DataFrame:
-    view = default_view(log, profile, now, days).filter(external_condition(profile))
+def hits_per_referrer(log: DataFrame, profile: SiteProfile, start: int | None) -> DataFrame:
+    view = default_view(log, profile, start).filter(external_condition(profile))
     return view.groupBy("referrer").agg(
         _count(), F.min("path").alias("path_min"), F.max("path").alias("path_max")
     )
 
 
-def clipped_referrer_report(log: DataFrame, profile: SiteProfile, now: int, days: float) -> DataFrame:
+def clipped_referrer_report(log: DataFrame, profile: SiteProfile, start: int | None) -> DataFrame:
     """The referrer report with long values cut after grouping, for printing."""
-    report = hits_per_referrer(log, profile, now, days)
+    report = hits_per_referrer(log, profile, start)
     return report.select(
         "referrer",
         F.substring("referrer", 1, REFERRER_WIDTH).alias("referrer_clip"),
@@ -89,13 +91,13 @@ def clipped_referrer_report(log: DataFrame, profile: SiteProfile, now: int, days
     )
 
 
-def hits_per_country(log: DataFrame, profile: SiteProfile, now: int, days: float) -> DataFrame:
-    return default_view(log, profile, now, days).groupBy("gip_country").agg(_count())
+def hits_per_country(log: DataFrame, profile: SiteProfile, start: int | None) -> DataFrame:
+    return default_view(log, profile, start).groupBy("gip_country").agg(_count())
 
 
-def hits_per_robot(log: DataFrame, now: int, days: float) -> DataFrame:
+def hits_per_robot(log: DataFrame, start: int | None) -> DataFrame:
     """Requests per robot name in the window; rogue, asset and own-agent rows count."""
-    view = in_last_days(log, now, days).filter(F.col("robot") != "")
+    view = after(log, start).filter(F.col("robot") != "")
     return view.groupBy("robot").agg(_count())
 
 
@@ -104,13 +106,13 @@ FAILED_PATH_WIDTH = 90
 
 
 def failed_requests(
-    log: DataFrame, profile: SiteProfile, now: int, days: float, clipped: bool = False
+    log: DataFrame, profile: SiteProfile, start: int | None, clipped: bool = False
 ) -> DataFrame:
     """Human requests that did not get 200 or 304, per status, path and referrer.
 
     ``clipped`` adds ``path_clip``, the path cut for printing after grouping.
     """
-    view = default_view(log, profile, now, days).filter(~F.col("status").isin(*SUCCESS_STATUSES))
+    view = default_view(log, profile, start).filter(~F.col("status").isin(*SUCCESS_STATUSES))
     report = view.groupBy("status", "path", "referrer").agg(_count())
     if clipped:
         report = report.withColumn("path_clip", F.substring("path", 1, FAILED_PATH_WIDTH))

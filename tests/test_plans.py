@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from logspark.operators.filters import window_start
 from logspark.plans import queries
 from logspark.plans.loading import RequestStore
 from logspark.sources.tables import Tables
@@ -57,8 +58,8 @@ def test_store_reports_prune_days(spark, folder, scratch):
     store.import_table(t.request_log, t.load_history)
     from logspark.plans.reports import hits_per_path
 
-    text = plan_text(hits_per_path(store.read_log(), t.profile(), 1713920400, 3))
+    text = plan_text(hits_per_path(store.read_log(), t.profile(), window_start(1713920400, 3)))
     assert "PartitionFilters" in text and "dt#" in text.split("PartitionFilters")[1].splitlines()[0]
-    rows_store = sorted(map(tuple, hits_per_path(store.read_log(), t.profile(), 1713920400, 3).collect()))
-    rows_flat = sorted(map(tuple, hits_per_path(t.request_log, t.profile(), 1713920400, 3).collect()))
+    rows_store = sorted(map(tuple, hits_per_path(store.read_log(), t.profile(), window_start(1713920400, 3)).collect()))
+    rows_flat = sorted(map(tuple, hits_per_path(t.request_log, t.profile(), window_start(1713920400, 3)).collect()))
     assert rows_store == rows_flat

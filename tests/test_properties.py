@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logspark.plans import reports
 from logspark.sources.tables import Tables
 
-NOW, DAYS = 1713920400, 90
+START = 1713920400 - 90 * 86400
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +28,7 @@ def total(df):
 def test_report_totals_agree(tables):
     log, profile = tables.request_log, tables.profile()
     totals = {
-        fn.__name__: total(fn(log, profile, NOW, DAYS))
+        fn.__name__: total(fn(log, profile, START))
         for fn in (reports.hits_per_day, reports.hits_per_path, reports.hits_per_client, reports.hits_per_country)
     }
     assert len(set(totals.values())) == 1 and list(totals.values())[0] > 0, totals
@@ -44,7 +44,7 @@ def test_results_do_not_depend_on_partitioning(spark, tables):
             spread = log.repartition(split)
             results.append(
                 (
-                    rows(reports.hits_per_client(spread, profile, NOW, DAYS)),
+                    rows(reports.hits_per_client(spread, profile, START)),
                     rows(reports.rogue_clients(spread)),
                     rows(reports.duplicate_requests(spread)),
                 )

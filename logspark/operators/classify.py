@@ -107,20 +107,11 @@ def spam_pair_flag(path: Column, referrer: Column, profile: SiteProfile) -> Colu
     return F.coalesce(_as_int(test), F.lit(0))
 
 
-def blocked_flag(ipnr: Column, profile: SiteProfile) -> Column:
-    if not profile.blocked_addresses:
-        return F.lit(0)
-    return F.coalesce(_as_int(ipnr.isin(*profile.blocked_addresses)), F.lit(0))
-
-
-def rogue_flag(path: Column, referrer: Column, ipnr: Column, profile: SiteProfile) -> Column:
-    parts = [
-        probe_flag(path),
-        spam_referrer_flag(referrer, profile),
-        spam_pair_flag(path, referrer, profile),
-        blocked_flag(ipnr, profile),
-    ]
-    return F.greatest(*parts)
+def rogue_flag(path: Column, referrer: Column, blocked: Column, profile: SiteProfile) -> Column:
+    """Attack probe, referrer spam or a client on the block list (``blocked`` is 1)."""
+    return F.greatest(
+        probe_flag(path), spam_referrer_flag(referrer, profile), spam_pair_flag(path, referrer, profile), blocked
+    )
 
 
 def robot_name(fqn: Column, referrer: Column, agent: Column, profile: SiteProfile) -> Column:
@@ -157,11 +148,20 @@ def flag_spam_pairs(df: DataFrame, profile: SiteProfile, name: str = "spam_pair"
 
 
 def flag_blocked_addresses(df: DataFrame, profile: SiteProfile, name: str = "blocked") -> DataFrame:
-    return df.withColumn(name, blocked_flag(F.col("ipnr"), profile))
+    """Adds 1 when the client address is on the block list, else 0.
+
+    A block list can be long, so it is joined; Spark picks the join from its size.
+    """
+    if profile.blocked_addresses is None:
+        return df.withColumn(name, F.lit(0))
+    listed = profile.blocked_addresses.select(F.col("ipnr").alias("_listed")).distinct()
+    joined = df.join(listed, df["ipnr"] == listed["_listed"], "left")
+    return joined.withColumn(name, _as_int(F.col("_listed").isNotNull())).drop("_listed")
 
 
 def flag_rogue(df: DataFrame, profile: SiteProfile, name: str = "rogue") -> DataFrame:
-    return df.withColumn(name, rogue_flag(F.col("path"), F.col("referrer"), F.col("ipnr"), profile))
+    rogue = rogue_flag(F.col("path"), F.col("referrer"), F.col("_blocked"), profile)
+    return flag_blocked_addresses(df, profile, "_blocked").withColumn(name, rogue).drop("_blocked")
 
 
 def detect_robot(df: DataFrame, profile: SiteProfile, name: str = "robot") -> DataFrame:
@@ -170,13 +170,13 @@ def detect_robot(df: DataFrame, profile: SiteProfile, name: str = "robot") -> Da
 
 def classify(df: DataFrame, profile: SiteProfile) -> DataFrame:
     """Adds ``robot``, ``rogue`` and ``requisite`` by the current rules in one projection."""
-    return df.withColumns(
+    return flag_blocked_addresses(df, profile, "_blocked").withColumns(
         {
             "robot": robot_name(F.col("fqn"), F.col("referrer"), F.col("agent"), profile),
-            "rogue": rogue_flag(F.col("path"), F.col("referrer"), F.col("ipnr"), profile),
+            "rogue": rogue_flag(F.col("path"), F.col("referrer"), F.col("_blocked"), profile),
             "requisite": requisite_flag(F.col("path"), profile),
         }
-    )
+    ).drop("_blocked")
 
 
 def backfill_requisite(df: DataFrame, name: str = "requisite") -> DataFrame:

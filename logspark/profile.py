@@ -1,14 +1,14 @@
 """The site profile: every site-specific list the classifiers and reports use.
 
-A profile is configuration, not data: a few dozen rules kept in a small ``site_rules``
-table of ``kind, value, label`` rows. It is read once on the driver (with a hard size
-check) and turned into literal Column predicates, so the rules are evaluated inside
-generated code on the executors with no join.
+A profile is kept in a ``site_rules`` table of ``kind, value, label`` rows. The rules that
+people write by hand are read once on the driver and turned into literal Column predicates,
+evaluated inside generated code with no join. The block list grows by itself, so it stays a
+table that the classifiers join.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,9 +31,6 @@ RULE_KINDS = (
     "excluded_substring",        # path text that removes a row from country lists, ASCII case ignored
 )
 
-# The profile is read to the driver; a table beyond this many rules is not a profile.
-MAX_RULES = 100_000
-
 
 @dataclass(frozen=True)
 class SiteProfile:
@@ -41,7 +38,7 @@ class SiteProfile:
     spam_referrer_prefixes: tuple[str, ...] = ()
     spam_root_referrers: tuple[str, ...] = ()
     spam_bare_host_paths: tuple[str, ...] = ()
-    blocked_addresses: tuple[str, ...] = ()
+    blocked_addresses: DataFrame | None = None  # one column, ``ipnr``
     robot_hosts: tuple[tuple[str, str], ...] = ()
     robot_referrers: tuple[tuple[str, str], ...] = ()
     robot_agents: tuple[tuple[str, str], ...] = ()
@@ -54,7 +51,7 @@ class SiteProfile:
 
     @classmethod
     def from_rows(cls, rows) -> "SiteProfile":
-        """Profile from ``(kind, value, label)`` tuples; unknown kinds are ignored."""
+        """Profile from ``(kind, value, label)`` tuples, without a block list; other kinds are ignored."""
         plain: dict[str, set[str]] = {}
         labelled: dict[str, dict[str, str]] = {}
         for kind, value, label in rows:
@@ -81,7 +78,6 @@ class SiteProfile:
             spam_referrer_prefixes=values("spam_referrer_prefix"),
             spam_root_referrers=values("spam_root_referrer"),
             spam_bare_host_paths=values("spam_bare_host_path"),
-            blocked_addresses=values("blocked_address"),
             robot_hosts=pairs("robot_host"),
             robot_referrers=pairs("robot_referrer"),
             robot_agents=pairs("robot_agent"),
@@ -94,14 +90,10 @@ class SiteProfile:
         )
 
     @classmethod
-    def from_table(cls, rules: DataFrame, max_rules: int = MAX_RULES) -> "SiteProfile":
-        """Profile from a ``site_rules`` DataFrame, refusing one larger than ``max_rules``."""
-        rows = (
-            rules.select("kind", "value", F.col("label") if "label" in rules.columns else F.lit(None).alias("label"))
-            .distinct()
-            .limit(max_rules + 1)
-            .collect()
-        )
-        if len(rows) > max_rules:
-            raise ValueError(f"site profile holds more than {max_rules} rules; it is not a profile")
-        return cls.from_rows((r["kind"], r["value"], r["label"]) for r in rows)
+    def from_table(cls, rules: DataFrame) -> "SiteProfile":
+        """Profile from a ``site_rules`` DataFrame."""
+        is_blocked = F.col("kind") == "blocked_address"
+        label = F.col("label") if "label" in rules.columns else F.lit(None).alias("label")
+        rows = rules.filter(~is_blocked).select("kind", "value", label).distinct().collect()
+        blocked = rules.filter(is_blocked).select(F.col("value").alias("ipnr"))
+        return replace(cls.from_rows(map(tuple, rows)), blocked_addresses=blocked)

@@ -3,6 +3,8 @@
 Rule values and requests are invented for the tests.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import functions as F
 
 from logspark.functions.hosts import host_domain, short_host
@@ -17,7 +19,6 @@ PROFILE = SiteProfile.from_rows(
         ("spam_referrer_prefix", "http://farm.example/", None),
         ("spam_root_referrer", "http://buttons.example", None),
         ("spam_bare_host_path", "/docs/p35", None),
-        ("blocked_address", "192.0.2.66", None),
         ("robot_host", "spider.crawl.example.", "crawl"),
         ("robot_referrer", "http://crawl.example/c", "crawlref"),
         ("robot_agent", "Googlebot", "googlebot"),
@@ -92,22 +93,27 @@ def test_referrer_and_address_rules(spark):
         (9, "/x", None, "192.0.2.6"),
     ]
     df = spark.createDataFrame(rows, "id int, path string, referrer string, ipnr string")
-    out = {
-        r.id: (r.spam, r.pair, r.blocked, r.rogue)
-        for r in df.select(
-            "id",
-            cls.spam_referrer_flag(F.col("referrer"), PROFILE).alias("spam"),
-            cls.spam_pair_flag(F.col("path"), F.col("referrer"), PROFILE).alias("pair"),
-            cls.blocked_flag(F.col("ipnr"), PROFILE).alias("blocked"),
-            cls.rogue_flag(F.col("path"), F.col("referrer"), F.col("ipnr"), PROFILE).alias("rogue"),
-        ).collect()
-    }
+    # a long block list, with one address listed twice
+    listed = spark.range(150_000).selectExpr("concat('10.0.', id div 256, '.', id % 256) AS ipnr")
+    twice = spark.createDataFrame([("192.0.2.66",), ("192.0.2.66",)], "ipnr string")
+    profile = replace(PROFILE, blocked_addresses=listed.union(twice))
+    flagged = cls.flag_spam_pairs(cls.flag_spam_referrers(df, profile), profile, "pair")
+    flagged = cls.flag_rogue(cls.flag_blocked_addresses(flagged, profile), profile)
+    out = {r.id: (r.spam, r.pair, r.blocked, r.rogue) for r in flagged.collect()}
+    assert flagged.count() == len(rows)
     assert out == {
         1: (1, 0, 0, 1), 2: (0, 0, 0, 0), 3: (1, 0, 0, 1), 4: (0, 1, 0, 1), 5: (0, 0, 0, 0),
         6: (0, 1, 0, 1), 7: (0, 0, 0, 0), 8: (0, 0, 1, 1), 9: (0, 0, 0, 0),
     }
 
 
+def test_profile_keeps_the_block_list_as_a_table(spark):
+    rules = [("blocked_address", f"a{i}", None) for i in range(3)] + [("asset_url", "/a", None), (None, "x", None)]
+    profile = SiteProfile.from_table(spark.createDataFrame(rules, "kind string, value string, label string"))
+    assert profile.asset_urls == ("/a",)
+    assert sorted(r.ipnr for r in profile.blocked_addresses.collect()) == ["a0", "a1", "a2"]
+
+
 def test_robot_precedence(spark):
     rows = [
         (1, "spider.crawl.example.", "http://crawl.example/c", "Googlebot/2.1"),

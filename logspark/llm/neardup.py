@@ -23,9 +23,10 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logspark.llm.components import connected_components
-from logspark.session import materialize, spread
+from logspark.session import materialize, new_folder, spread
 
 #: Coordinates of a signature: a pair of similarity 0.85 misses all bands once in 4 million.
 BANDS = 32
@@ -87,23 +88,35 @@ def _sketches(documents: DataFrame, width: int) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, sets, keys = [], [], []
-            for text in batch.column(1):
+            kept = batch.drop_columns("text")
+            for text in batch.column("text"):
                 found = shingles(text.as_py(), width)
                 sizes.append(len(found))
                 sets.append(xxhash.xxh3_128_digest(found.tobytes()))
                 keys.append(bands(found) if len(found) else [])
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), pa.array(keys, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "shingle_set", "bands"])
+            columns = [pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), pa.array(keys, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([*kept.columns, *columns], [*kept.schema.names, "n_shingles", "shingle_set", "bands"])
 
-    return documents.mapInArrow(sketch, "doc_id bigint, n_shingles bigint, shingle_set binary, bands array<bigint>")
+    added = StructType.fromDDL("n_shingles bigint, shingle_set binary, bands array<bigint>")
+    return documents.mapInArrow(sketch, StructType([*documents.drop("text").schema, *added]))
 
 
-def _sets(documents: DataFrame, width: int) -> DataFrame:
+def _sets(documents: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
+    """The packed shingle sets of the documents whose ids are in ``nodes``.
+
+    The ids are written as a table because Spark knows the size of a table: when it is small,
+    texts are filtered where they are read, and the others are never shuffled.
+    """
+    folder = new_folder(documents.sparkSession, "nodes")
+    nodes.write.parquet(folder)
+    nodes = documents.sparkSession.read.schema(nodes.schema).parquet(folder)
+
     @F.pandas_udf("binary")
     def pack(texts: pd.Series) -> pd.Series:
         return pd.Series([shingles(t, width).tobytes() for t in texts])
 
-    return documents.select(F.col("doc_id").alias("node"), pack("text").alias("keys"))
+    chosen = documents.join(nodes, "doc_id", "left_semi")
+    return materialize(chosen.select(F.col("doc_id").alias("node"), pack("text").alias("keys")))
 
 
 def shared(first: bytes, second: bytes) -> int:
@@ -127,7 +140,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
 
     pairs = materialize(pairs)
     nodes = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = materialize(_sets(texts.join(nodes, "doc_id", "left_semi"), width))
+    sets = _sets(texts, nodes, width)
     size = F.octet_length("keys") / 8
     first = sets.select(F.col("node").alias("a"), F.col("keys").alias("keys_a"), size.alias("size_a"))
     second = sets.select(F.col("node").alias("b"), F.col("keys").alias("keys_b"), size.alias("size_b"))
@@ -152,7 +165,7 @@ def _possible(stars: DataFrame, texts: DataFrame, width: int, percent: int) -> D
 
     stars = materialize(stars)
     nodes = stars.select(F.col("center").alias("doc_id")).union(stars.select("node")).distinct()
-    sets = materialize(_sets(texts.join(nodes, "doc_id", "left_semi"), width))
+    sets = _sets(texts, nodes, width)
     centers = sets.select(F.col("node").alias("center"), F.col("keys").alias("center_keys"))
     stars = stars.join(centers, "center").join(sets, "node").withColumn("changes", against("center_keys", "keys"))
     stars = stars.select("center", "node", "size", "component", F.size("changes").alias("n_changes"), "changes")
@@ -177,14 +190,15 @@ def _possible(stars: DataFrame, texts: DataFrame, width: int, percent: int) -> D
     return pairs.select(F.col("one.node").alias("a"), F.col("other.node").alias("b")).distinct()
 
 
-def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, others: tuple[str, ...] = ()) -> DataFrame:
     """Links documents whose shingle sets have at least ``percent`` of their union in common.
 
     One row per row of ``documents``: ``doc_id``, ``n_shingles`` and ``component_id``, the
     smallest id that can be reached over links. Null, empty and blank texts have no shingles
-    and stand alone. Rows with equal ids should hold equal texts.
+    and stand alone. Rows with equal ids should hold equal texts. The columns named in
+    ``others`` are passed on.
     """
-    documents = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    documents = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", *others)
     sketches = materialize(_sketches(documents, width))
     classes = materialize(
         sketches.filter("n_shingles > 0")
@@ -213,7 +227,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     names = classes.select("shingle_set", "node").join(components, "node", "left")
     names = names.select("shingle_set", F.coalesce("component", "node").alias("component_id"))
     return sketches.join(names, "shingle_set", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
+        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"), *others
     )
 
 

@@ -16,7 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logspark.session import materialize
+from logspark.llm.neardup import near_duplicates
+from logspark.session import materialize, spread
 
 #: Room of a sequence in bytes.
 CONTEXT = 8_192
@@ -29,18 +30,21 @@ SCHEMA = "doc_id bigint, part bigint, start bigint, length bigint, sequence bigi
 def best_fit(lengths: np.ndarray, sources: np.ndarray, clusters: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
     """The sequence of each piece and its place in it, for pieces in the order they go in.
 
-    ``sources`` and ``clusters`` hold small numbers, -1 for none. Lengths must not exceed
-    ``room`` nor grow.
+    ``sources`` and ``clusters`` hold small numbers, -1 for none; ``clusters`` may have a row
+    for each kind of cluster. Lengths must not exceed ``room`` nor grow.
     """
     shift = int(sources.max(initial=-1)) + 1
-    repeated = np.bincount(clusters[clusters >= 0], minlength=1) > 1  # others cannot conflict
-    bit = {int(c): shift + i for i, c in enumerate(np.flatnonzero(repeated))}
+    masks = [1 << source if source >= 0 else 0 for source in sources.tolist()]
+    for kind in np.atleast_2d(clusters):
+        repeated = np.flatnonzero(np.bincount(kind[kind >= 0], minlength=1) > 1)  # others cannot conflict
+        bit = {c: 1 << shift + i for i, c in enumerate(repeated.tolist())}
+        masks = [mask | bit.get(c, 0) for mask, c in zip(masks, kind.tolist())]
+        shift += len(repeated)
     open_: list[tuple[int, int]] = []  # (room left, sequence), least room first
     held, filled = [], []
     number, place = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int32)
     least = int(lengths.min(initial=room))
-    for i, (length, source, cluster) in enumerate(zip(lengths.tolist(), sources.tolist(), clusters.tolist())):
-        mask = (1 << source if source >= 0 else 0) | (1 << bit[cluster] if cluster in bit else 0)
+    for i, (length, mask) in enumerate(zip(lengths.tolist(), masks)):
         at = bisect_left(open_, (length, -1))
         while at < len(open_) and held[open_[at][1]] & mask:
             at += 1
@@ -58,36 +62,39 @@ def best_fit(lengths: np.ndarray, sources: np.ndarray, clusters: np.ndarray, roo
     return number, place
 
 
-def pack(documents: DataFrame, length: Column, source: Column, cluster: Column, room: int = CONTEXT) -> DataFrame:
+def pack(documents: DataFrame, length: Column, source: Column, *clusters: Column, room: int = CONTEXT) -> DataFrame:
     """Packs all ``documents`` into sequences of at most ``room``.
 
     A document that is longer than a sequence is cut into pieces that fill one each, and a
     rest. One row per piece: ``doc_id``, ``part`` (from 0), ``start`` and ``length`` in the
     document, ``sequence`` and ``place`` in it (from 0). Empty documents and those of null
     length take no room and are left out; a null source or cluster conflicts with nothing.
+    With several ``clusters``, documents that have any of them in common stay apart.
 
     Pieces are dealt by hash into groups of about :data:`GROUP` that are packed on their
     own, so no source and no cluster ever meets in one task.
     """
     size = F.col("size")
+    labels = {"source": source} | {f"cluster{i}": c for i, c in enumerate(clusters)}
+    names = list(labels)
     sized = materialize(
         documents.select(
-            F.col("doc_id").cast("bigint").alias("doc_id"), length.cast("bigint").alias("size"), F.xxhash64(source).alias("source"),
-            F.xxhash64(cluster).alias("cluster"), source.isNull().alias("no_source"), cluster.isNull().alias("no_cluster"),
+            F.col("doc_id").cast("bigint").alias("doc_id"), length.cast("bigint").alias("size"),
+            *[F.xxhash64(c).alias(n) for n, c in labels.items()], *[c.isNull().alias(f"no_{n}") for n, c in labels.items()],
         ).filter(size > 0)
     )
     total = sized.agg(F.sum(F.ceil(size / room))).first()[0] or 0
     groups = int(total) // GROUP + 1
     pieces = sized.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((size - 1) / room)))).select(
-        F.pmod(F.xxhash64("doc_id", "part", "size", "cluster"), F.lit(groups)).alias("pack"),
+        F.pmod(F.xxhash64("doc_id", "part", "size", *names[1:]), F.lit(groups)).alias("pack"),
         "doc_id", "part", (F.col("part") * room).alias("start"), F.least(size - F.col("part") * room, F.lit(room)).alias("length"),
-        "source", "cluster", "no_source", "no_cluster",
+        *names, *[f"no_{n}" for n in names],
     )
 
     def packed(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["length", "doc_id", "part", "source"], ascending=[False, True, True, True], ignore_index=True)
-        source, cluster = (np.where(rows[f"no_{x}"], -1, pd.factorize(rows[x])[0]) for x in ("source", "cluster"))
-        number, place = best_fit(rows["length"].to_numpy(), source, cluster, room)
+        numbers = np.array([np.where(rows[f"no_{n}"], -1, pd.factorize(rows[n])[0]) for n in names])
+        number, place = best_fit(rows["length"].to_numpy(), numbers[0], numbers[1:], room)
         sequence = number * groups + rows["pack"].to_numpy()  # unique over all groups
         return rows[["doc_id", "part", "start", "length"]].assign(sequence=sequence, place=place)
 
@@ -100,11 +107,19 @@ def same_words(text: Column) -> Column:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed by their length in bytes, as a byte-level model reads them."""
-    return pack_texts(spark.read.parquet(f"{folder}/documents.parquet"))
+    """All documents packed by their length in bytes, as a byte-level model reads them.
+
+    Near-duplicates stay apart, and so do texts that differ only in signs, which may have no
+    shingle in common.
+    """
+    text = F.col("text")
+    documents = spread(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "source"))
+    documents = documents.select("*", F.octet_length(text).alias("size"), F.when(text.isNotNull(), same_words(text)).alias("words"))
+    groups = near_duplicates(documents, others=("source", "size", "words"))
+    return pack(groups, F.col("size"), F.col("source"), F.col("component_id"), F.col("words"))
 
 
 def pack_texts(documents: DataFrame) -> DataFrame:
-    """Packs ``documents`` by bytes; copies of a text and texts of a source stay apart."""
+    """Packs ``documents`` without near-duplicates by bytes; texts of equal words or of one source stay apart."""
     text = F.col("text")
     return pack(documents, F.octet_length(text), F.col("source"), F.when(text.isNotNull(), same_words(text)))

@@ -82,6 +82,19 @@ def test_packing_is_whole_and_free_of_conflicts(spark):
     assert all(len(m) == len(set(m)) for m in members.values())
 
 
+def test_near_copies_never_share_a_sequence(spark, scratch):
+    texts = []
+    for i in range(20):  # near copies with one changed word, and copies that differ in signs only
+        words = [f"w{k}" for k in range(60)]
+        texts.append(" ".join([*words[:30], f"x{i}", *words[30:]]))
+    texts += ["-".join(f"v{k}" for k in range(50)), ", ".join(f"v{k}" for k in range(50))]
+    rows = [(i, text, None, f"s{i}", len(text)) for i, text in enumerate(texts)]
+    spark.createDataFrame(rows, DOCUMENTS).write.parquet(f"{scratch}/documents.parquet")
+    got = {r.doc_id: r.sequence for r in packing.packed_documents(spark, scratch).collect()}
+    assert len(got) == len(rows)
+    assert len({got[i] for i in range(20)}) == 20 and got[20] != got[21]
+
+
 def test_fingerprints_recover_the_difference(spark):
     one, two = ("".join(f"{w} sentence {i}. " for i in range(300)) for w in ("First", "Other"))
     keys = [fingerprints.digests(t) for t in (one, one + "More.", two, "")]

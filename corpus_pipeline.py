@@ -21,10 +21,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without letters and those whose language stays uncertain."""
+    """Drops documents without letters and those in none of the languages of ``docs``."""
     samples = language.learn_languages(docs)
     found = language.identified(F.col("text"), samples)
-    return docs.filter(found["score"] >= language.LEAST_SCORE)
+    return docs.filter(language.is_known(F.col("text"), found["score"]))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

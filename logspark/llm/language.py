@@ -32,8 +32,12 @@ PASSAGES = 8
 PASSAGE_BYTES = 1_500
 #: A decision is close when the sizes differ by less than this share of the text.
 CLOSE = 0.02
-#: Scores below this are too uncertain to keep a document.
+#: Scores below this are too uncertain to keep a document, however short it is.
 LEAST_SCORE = 0.001
+#: Texts of at least so many characters need this score. Of held-out documents 99.5 % have it;
+#: of whole documents in a language that was left out of the samples, about one in fifteen.
+CERTAIN_SCORE = 0.035
+CERTAIN_LENGTH = 200
 
 ONLY_LETTERS = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
 LETTER = re.compile(r"[^\W\d_]")
@@ -143,6 +147,15 @@ def identified(text: Column, samples: dict[str, bytes]) -> Column:
     return identify(text)
 
 
+def is_known(text: Column, score: Column) -> Column:
+    """Whether a text is in one of the learned languages, by its ``score``.
+
+    Short texts say little about what they are not, so they need less than long ones.
+    """
+    share = F.least(F.length(text) / CERTAIN_LENGTH, F.lit(1.0))
+    return score >= F.greatest(share * CERTAIN_SCORE, F.lit(LEAST_SCORE))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from three of four folds of them.
 

@@ -76,6 +76,19 @@ def test_language_by_compression(spark):
     assert found[3].score == 0 and language.learn_languages(df.limit(0)) == {}
 
 
+def test_gibberish_is_no_known_language(spark):
+    words = {"one": "bala bulo bilu bola lubo", "two": "kate kite tuke koti teki"}
+    rng = np.random.default_rng(0)
+    rows = [(i, " ".join(rng.choice(w.split(), 60)), name) for i, (name, w) in enumerate(list(words.items()) * 30)]
+    samples = language.learn_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    noise = ["".join(rng.choice(list("cdfghjmnpqrsvwxyz   "), 1500)) for _ in range(20)]  # made up: random letters
+    asked = spark.createDataFrame([(t,) for t in [*noise, rows[0][1], "teki koti", "12 ?", None]], "text string")
+    found = language.identified(F.col("text"), samples)
+    kept = asked.filter(language.is_known(F.col("text"), found["score"])).collect()
+    assert {r.text for r in kept} == {rows[0][1], "teki koti"}
+    assert asked.filter(found["score"] >= language.LEAST_SCORE).count() > 2  # the score alone is not enough
+
+
 def test_network_learns_bytes_and_reads_whole_texts():
     rng = np.random.default_rng(0)
     plain = [" ".join(rng.choice(["lo", "mi", "sa"], 80)) for _ in range(60)]

@@ -195,18 +195,19 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, oth
 
     One row per row of ``documents``: ``doc_id``, ``n_shingles`` and ``component_id``, the
     smallest id that can be reached over links. Null, empty and blank texts have no shingles
-    and stand alone. Rows with equal ids should hold equal texts. The columns named in
-    ``others`` are passed on.
+    and stand alone. Rows with equal ids should hold equal texts. A row without
+    an id belongs to the group of its exact copies that have one; without such a copy its
+    ``component_id`` is null. The columns named in ``others`` are passed on.
     """
     documents = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", *others)
     sketches = materialize(_sketches(documents, width))
     classes = materialize(
         sketches.filter("n_shingles > 0")
         .groupBy("shingle_set")
-        .agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("least"))
+        .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "n_shingles", "bands")).alias("least"))
         .select("shingle_set", F.col("least.doc_id").alias("node"), "least.n_shingles", "least.bands")
     )
-    members = classes.select("node", F.col("n_shingles").alias("size"), F.explode("bands").alias("band"))
+    members = classes.filter("node IS NOT NULL").select("node", F.col("n_shingles").alias("size"), F.explode("bands").alias("band"))
 
     crowded = members.groupBy("band").agg(F.min(F.struct("node", "size")).alias("least"), F.count("*").alias("rows"))
     crowded = materialize(crowded.filter("rows > 1").select("band", "least"))

@@ -69,6 +69,14 @@ def test_links_far_from_the_least_copy_are_found(spark):
     assert got == want and 5 < len(set(want.values())) < 150
 
 
+def test_rows_without_id_hide_no_links(spark):
+    words = [f"w{i}" for i in range(80)]
+    text, near = " ".join(words), " ".join([*words, "more"])
+    rows = [(None, text), (7, text), (5, text), (9, near), (8, near + " words"), (None, "no other copy")]
+    got = neardup.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), 3, 85).collect()
+    assert {(r.doc_id, r.n_shingles > 2, r.component_id) for r in got} == {(i, True, 5) for i in (None, 5, 7, 8, 9)} | {(None, False, None)}
+
+
 def test_packing_is_whole_and_free_of_conflicts(spark):
     rnd = random.Random(3)
     rows = [(i, "ab" * rnd.randrange(1, 6000), None, f"s{min(i % 7, 3)}", 0) for i in range(200)] + [(900, None, None, None, None), (901, "", None, None, 0)]

@@ -7,8 +7,8 @@ the other side's does points to itself, and doubling these pointers takes every
 one of its group in a few vectorised steps, whatever the length of the text.
 
 The last two tokens of a group end together; that links their ids. As one of them is a suffix of
-the other, the two vocabularies bound how many pairs of ids can ever be linked
-(:attr:`TokenizerPair.pairs`), however large the corpus is.
+the other, the longer one and the length of the shorter one tell which pair it is. So the bytes of
+the two vocabularies bound how many pairs can ever be linked, however large the corpus is.
 """
 
 from __future__ import annotations
@@ -22,9 +22,9 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
+from logspark.llm.arrays import list_array, number_counts, sums_before
 from logspark.llm.tokens import byte_vocabulary, read_file, token_ids, vocabulary_encoding, vocabulary_path
 from logspark.session import new_folder, spread
 
@@ -63,11 +63,6 @@ class Alignment:
         return np.diff(sums_before(self.last_b)[sums_before(self.sizes_b)])
 
 
-def sums_before(counts: np.ndarray) -> np.ndarray:
-    """The running sum of ``counts``, from 0 to the total."""
-    return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
-
-
 def overlap_groups(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Group numbers of two rows of tokens that cover the same bytes and end at the given offsets."""
     n = len(ends_a)
@@ -88,48 +83,59 @@ class TokenizerPair:
     def __init__(self, byte_file: bytes, piece_file: bytes):
         self.encoding = vocabulary_encoding(byte_file)
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=piece_file)
+        model = model_pb2.ModelProto.FromString(piece_file)
+        rules = model.normalizer_spec
+        if rules.precompiled_charsmap or rules.remove_extra_whitespaces or not rules.add_dummy_prefix:
+            raise ValueError("only models that put a space before the text and leave it as it is are supported")
         vocabulary = byte_vocabulary(byte_file)
         self.bytes_a = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
             self.bytes_a[i] = token
-        self.bytes_b = [piece_bytes(p) for p in model_pb2.ModelProto.FromString(piece_file).pieces]
+        self.bytes_b = [piece_bytes(p) for p in model.pieces]
+        self.byte_pieces = {i for i, p in enumerate(model.pieces) if p.type == p.BYTE}
         self.lengths_a = np.array([*map(len, self.bytes_a)])
         self.lengths_b = np.array([*map(len, self.bytes_b)])
         self.labels = id_labels(max(len(self.bytes_a), len(self.bytes_b)))
 
-    @property
-    def pairs(self) -> np.ndarray:
-        """All pairs of ids that can end together, as sorted codes (see :meth:`codes`).
+        # a place for every length that a suffix of a token can have
+        self.place_a = sums_before(self.lengths_a + 1)
+        self.place_b = sums_before(self.lengths_b + 1) + self.place_a[-1]
+        self.places = int(self.place_b[-1])
 
-        One token is a suffix of the other, so there are at most as many pairs as the tokens of
-        both vocabularies have bytes (times the ids that share the same bytes).
-        """
-        holders_a, holders_b = holders(self.bytes_a), holders(self.bytes_b)
-        found = {(a, b) for t, ids in holders_a.items() for k in range(len(t)) for b in holders_b.get(t[k:], ()) for a in ids}
-        found |= {(a, b) for t, ids in holders_b.items() for k in range(len(t)) for a in holders_a.get(t[k:], ()) for b in ids}
-        a, b = np.array(sorted(found), np.int64).reshape(-1, 2).T
-        return self.codes(a, b)
+    def link_places(self, found: Alignment) -> np.ndarray:
+        """The place, below :attr:`places`, of the linked pair of each group.
 
-    def codes(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return a.astype(np.int64) * len(self.bytes_b) + b
+        Byte pieces stand for characters without a piece of their own, so of two ids with the same
+        bytes only one is ever used, and a place belongs to one pair.
+        """
+        a, b = found.a[found.last_a], found.b[found.last_b]
+        long_a, long_b = self.lengths_a[a], self.lengths_b[b]
+        return np.where(long_a >= long_b, self.place_a[a] + long_b, self.place_b[b] + long_a)
+
+    def pieces_at(self, places: np.ndarray) -> np.ndarray:
+        """The id of ``b`` of the pairs that the places belong to."""
+        ids = {self.bytes_b[i]: i for i in self.byte_pieces}
+        ids |= {t: i for i, t in enumerate(self.bytes_b) if i not in self.byte_pieces}
+        in_a = places < self.place_b[0]
+        a = np.searchsorted(self.place_a, places[in_a], "right") - 1
+        lengths = places[in_a] - self.place_a[a]
+        found = np.searchsorted(self.place_b, places, "right") - 1
+        found[in_a] = [ids[self.bytes_a[i][-n:]] for i, n in zip(a.tolist(), lengths.tolist())]
+        return found
 
     def align(self, texts: list[str | None]) -> Alignment:
-        """Encodes and aligns texts. A null or empty text has no tokens, and neither has one that
-        a side's tokens don't give back byte for byte (such as one that holds U+2581)."""
+        """Encodes and aligns texts. A null or empty text has no tokens, and neither has one whose
+        pieces don't give it back: one that holds U+2581, which they take for a space. As that is
+        the only change they make, the number of bytes shows it."""
         none = np.zeros(0, np.int32)
         pieces = iter(self.processor.encode([t for t in texts if t], num_threads=1))
         a, b = [], []
         for text in texts:
-            ids_b = next(pieces) if text else []
             ids_a = token_ids(self.encoding, " " + text).astype(np.int32) if text else none
-            whole = (" " + text).encode() if text else b""
-            if text and not (
-                b"".join(map(self.bytes_b.__getitem__, ids_b)) == whole
-                and b"".join(map(self.bytes_a.__getitem__, ids_a.tolist())) == whole
-            ):
-                ids_a, ids_b = none, []
-            a.append(ids_a)
-            b.append(np.array(ids_b, np.int32))
+            ids_b = np.array(next(pieces), np.int32) if text else none
+            same = self.lengths_a[ids_a].sum() == self.lengths_b[ids_b].sum()
+            a.append(ids_a if same else none)
+            b.append(ids_b if same else none)
         all_a, all_b = np.concatenate([none, *a]), np.concatenate([none, *b])
         # both sides of a text have equally many bytes, so the offsets may run on through all texts
         groups = overlap_groups(np.cumsum(self.lengths_a[all_a]), np.cumsum(self.lengths_b[all_b]))
@@ -158,15 +164,6 @@ def piece_bytes(piece: model_pb2.ModelProto.SentencePiece) -> bytes:
     return b"" if piece.type in (kinds.CONTROL, kinds.UNKNOWN) else piece.piece.replace("▁", " ").encode()
 
 
-def holders(tokens: list[bytes]) -> dict[bytes, list[int]]:
-    """The ids of each distinct byte string."""
-    found: dict[bytes, list[int]] = {}
-    for i, token in enumerate(tokens):
-        if token:
-            found.setdefault(token, []).append(i)
-    return found
-
-
 def id_labels(n: int) -> np.ndarray:
     """The decimal digits of the numbers below ``n``, one row each: zero bytes in front, and a
     last column for the sign that follows."""
@@ -221,10 +218,6 @@ def aligned_tokens(rows: DataFrame, key: str, text: str, byte_file: bytes, piece
     return rows.select(key, text).mapInArrow(align, schema)
 
 
-def list_array(starts: np.ndarray, values: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(values.astype(np.int32)))
-
-
 _ALIGNED = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, links array<int>"
 _SCORED = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups_sha256 string"
 
@@ -243,7 +236,6 @@ def document_alignment(spark: SparkSession, folder: str, tokenizers: str | None
     """
     files = [read_file(spark, vocabulary_path(name, tokenizers)) for name in (BYTE_FILE, PIECE_FILE)]
     pair = tokenizer_pair(*files)
-    pairs = spark.sparkContext.broadcast(pair.pairs)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = tokenizer_pair(*files)
@@ -252,22 +244,24 @@ def document_alignment(spark: SparkSession, folder: str, tokenizers: str | None
             for part in blocks(texts):
                 found = own.align(texts[part])
                 counts = found.group_counts()
-                links = np.searchsorted(pairs.value, own.codes(found.a[found.last_a], found.b[found.last_b]))
                 digests = [hashlib.sha256(t).hexdigest() if t else "" for t in own.written(found)]
                 columns = [batch.column("doc_id")[part.start : part.stop], found.sizes_a, found.sizes_b, counts, digests]
                 columns = [pa.array(c) if not isinstance(c, pa.Array) else c for c in columns]
-                yield pa.RecordBatch.from_arrays([*columns, list_array(sums_before(counts), links)], names)
+                yield pa.RecordBatch.from_arrays([*columns, list_array(sums_before(counts), own.link_places(found))], names)
 
     names = [column.split()[0] for column in _ALIGNED.split(", ")]
     documents = spread(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
     written = new_folder(spark, "aligned-tokens")
     documents.mapInArrow(align, _ALIGNED).write.option("compression", "zstd").parquet(written)
     aligned = spark.read.schema(_ALIGNED).parquet(written)
-    totals = spark.sparkContext.broadcast(link_counts(aligned.select("links"), len(pairs.value)))
-    b = pairs.value % len(pair.bytes_b)
+    counts = number_counts(aligned.select("links"), pair.places)
+    linked = np.flatnonzero(counts)
+    b = pair.pieces_at(linked)
     highest = np.zeros(len(pair.bytes_b), np.int64)
-    np.maximum.at(highest, b, totals.value)
-    best = spark.sparkContext.broadcast(totals.value == highest[b])
+    np.maximum.at(highest, b, counts[linked])
+    is_best = np.zeros(len(counts), bool)
+    is_best[linked] = counts[linked] == highest[b]
+    totals, best = spark.sparkContext.broadcast(counts), spark.sparkContext.broadcast(is_best)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -280,20 +274,3 @@ def document_alignment(spark: SparkSession, folder: str, tokenizers: str | None
 
     scored = [column.split()[0] for column in _SCORED.split(", ")]
     return aligned.mapInArrow(score, _SCORED)
-
-
-def link_counts(links: DataFrame, n: int) -> np.ndarray:
-    """How often each of ``n`` numbers occurs in a column of lists. Every task sums its own rows
-    first, so at most ``n`` rows of a task are shuffled."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(n, np.int64)
-        for batch in batches:
-            totals += np.bincount(batch.column(0).flatten().to_numpy(), minlength=n)
-        found = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(totals[found])], ["link", "n"])
-
-    summed = links.mapInArrow(count, "link bigint, n bigint").groupBy("link").agg(F.sum("n").alias("n"))
-    rows, totals = summed.toArrow(), np.zeros(n, np.int64)
-    totals[rows["link"].to_numpy()] = rows["n"].to_numpy()
-    return totals

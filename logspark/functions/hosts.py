@@ -13,19 +13,19 @@ THREE_LABEL_TLDS = ("tr", "br", "uk", "cn")
 
 HOST_DOMAIN_WIDTH = 30
 
-# a fully qualified name with at least three non-empty labels: capture the last two
-_THREE_LABELS = r"[^.]\.+([^.]+)\.([^.]+)\.\z"
+# a fully qualified name that goes on before its last two labels: capture these two
+_LAST_LABELS = r"\.([^.]+)\.([^.]+)\.\z"
 
 
 def short_host(fqn: Column, ipnr: Column) -> Column:
-    """Short host: the address for resolver errors, the last two labels of a dotted
-    name with three or more labels, else the name unchanged."""
+    """Short host: the address for resolver errors, the last two labels of a name that ends in
+    ``.a.b.`` (whatever stands before, even nothing), else the name unchanged."""
     last_two = F.concat(
-        F.regexp_extract(fqn, _THREE_LABELS, 1), F.lit("."), F.regexp_extract(fqn, _THREE_LABELS, 2)
+        F.regexp_extract(fqn, _LAST_LABELS, 1), F.lit("."), F.regexp_extract(fqn, _LAST_LABELS, 2)
     )
     return (
         F.when(fqn.isin(*RESOLVER_ERRORS), ipnr)
-        .when(fqn.rlike(_THREE_LABELS), last_two)
+        .when(fqn.rlike(_LAST_LABELS), last_two)
         .otherwise(fqn)
     )
 

@@ -22,18 +22,18 @@ BACKFILL_ASSET_PATHS = ("/favicon.ico", "/robots.txt")
 BACKFILL_ASSET_SUFFIXES = ("css", "png", "jpg", "woff", "js", "gif", "php", "svg", "pdf", "ttf")
 BACKFILL_ASSET_RULE = r"(?i)\.(" + "|".join(BACKFILL_ASSET_SUFFIXES) + r")\z"
 
-# Paths that vulnerability scanners probe, all case-sensitive. Every '.' in these names
-# matches any character.
+# Paths that vulnerability scanners probe, as patterns, all case-sensitive. A plain '.' stands for
+# any character, which only the rules for xmlrpc.php and magmi.ini allow.
 PROBE_CONTAINS = ("/ckeditor", "/fckeditor", "/Fckeditor", "/typo3/", "/wp-", "/Cms_Wysiwyg/")
 PROBE_EDITOR_TWICE = r"(?d)/editor.*/editor/"
 PROBE_DIRECTORIES = ("wordpress", "scripts", "plugins", "assets", "assetmanager", "editor", "kcfinder")
-PROBE_PREFIXES = ("/joomla", "/index.php", "/admin", "/xmlrpc.php", "/tiki")
+PROBE_PREFIXES = ("/joomla", r"/index\.php", "/admin", "/xmlrpc.php", "/tiki")
 PROBE_DUMP_NAMES = (
-    "license", "www.sql", "web.sql", "users", "upload", "temp", "sql", "site", "home",
+    "license", r"www\.sql", r"web\.sql", "users", "upload", "temp", "sql", "site", "home",
     "mysql", "dbase", "dump", "data", "dbdump", "dbadmin", "backup", "db",
 )
-PROBE_WHOLE = (r"/cleaner[^.]*.sh",)
-PROBE_SUFFIXES = ("/xmlrpc", "/magmi.ini", "/local.xml", "/downloader/", "/sftp-config.json")
+PROBE_WHOLE = (r"/cleaner[^.]*\.sh",)
+PROBE_SUFFIXES = ("/xmlrpc", "/magmi.ini", r"/local\.xml", "/downloader/", r"/sftp-config\.json")
 PROBE_EXACT = ("/user", "/wp/")
 PROBE_MAX_BYTES = 500
 
@@ -41,7 +41,7 @@ PROBE_MAX_BYTES = 500
 PROBE_START_RULE = "(?d)^(?:" + "|".join(
     ["/(?:" + "|".join(PROBE_DIRECTORIES) + ")/"]
     + ["(?:" + "|".join(PROBE_PREFIXES) + ")"]
-    + ["/(?:" + "|".join(PROBE_DUMP_NAMES) + ")."]
+    + ["/(?:" + "|".join(PROBE_DUMP_NAMES) + r")\."]
     + [w + "$" for w in PROBE_WHOLE]
 ) + ")"
 # the rules tied to the end of the path

@@ -92,14 +92,18 @@ def _typed_fields(rec: Column) -> Column:
     )
 
 
-def _parsed(lines: DataFrame, grammar: str, record: str, month_of, strict: bool = False) -> DataFrame:
+def _parsed(
+    lines: DataFrame, grammar: str, record: str, month_of, strict: bool = False, text: Column | None = None
+) -> DataFrame:
     """Every line with a ``_p`` struct of typed fields (``_p.t`` NULL when rejected).
 
+    ``text`` is what the grammar reads, by default the line itself.
+
     The fields come out of a one-element ``inline`` generator. Catalyst otherwise
     substitutes a projected expression into each filter and column that uses it, which
     would run the line regex once per field; behind the generator it runs once per line.
     """
-    rec = _split_record(F.col("value"), grammar, record)
+    rec = _split_record(F.col("value") if text is None else text, grammar, record)
     # the record and its integer date parts are separate projections: each part is then
     # computed once per line and referenced by name in the date arithmetic
     r = F.col("_rec")
@@ -137,8 +141,8 @@ def _combined(lines: DataFrame) -> DataFrame:
     return _parsed(lines, _COMBINED, _COMBINED_RECORD, _month_number)
 
 
-def _normalized(lines: DataFrame, strict: bool = False) -> DataFrame:
-    return _parsed(lines, _NORMALIZED, _NORMALIZED_RECORD, lambda c: c.try_cast("int"), strict)
+def _normalized(lines: DataFrame, strict: bool = False, text: Column | None = None) -> DataFrame:
+    return _parsed(lines, _NORMALIZED, _NORMALIZED_RECORD, lambda c: c.try_cast("int"), strict, text)
 
 
 def _accepted(parsed: DataFrame) -> DataFrame:
@@ -165,20 +169,34 @@ def rejected_combined(lines: DataFrame) -> DataFrame:
     return _rejected(_combined(lines))
 
 
+def _judged(parsed: DataFrame) -> DataFrame:
+    text = F.when(F.col("_p.t").isNull(), F.col("value")).alias("value")
+    return parsed.select("file", "line_no", *[F.col("_p." + c).alias(c) for c in PARSED_COLUMNS[2:]], text)
+
+
 def judged_combined(lines: DataFrame) -> DataFrame:
     """Every raw line, parsed once: an accepted one has its typed fields and a NULL ``value``,
     a rejected one has only its text. :func:`accepted` and :func:`rejected` part them."""
-    text = F.when(F.col("_p.t").isNull(), F.col("value")).alias("value")
-    return _combined(lines).select("file", "line_no", *[F.col("_p." + c).alias(c) for c in PARSED_COLUMNS[2:]], text)
+    return _judged(_combined(lines))
+
+
+def judged_normalized(lines: DataFrame) -> DataFrame:
+    """Normalised archive lines, judged as :func:`judged_combined` judges raw ones."""
+    return _judged(_normalized(lines))
+
+
+def judged_legacy(lines: DataFrame) -> DataFrame:
+    """Legacy archive lines, judged likewise; a rejected one keeps its original text."""
+    return _judged(_normalized(lines, text=_upgraded(F.col("value"))))
 
 
 def accepted(lines: DataFrame) -> DataFrame:
-    """The accepted lines of :func:`judged_combined`, as :func:`parse_combined` returns them."""
+    """The accepted ones of judged lines, as :func:`parse_combined` returns them."""
     return lines.filter(F.col("t").isNotNull()).select(*PARSED_COLUMNS)
 
 
 def rejected(lines: DataFrame) -> DataFrame:
-    """The rejected lines of :func:`judged_combined`, unchanged."""
+    """The rejected ones of judged lines, unchanged."""
     return lines.filter(F.col("t").isNull()).select("file", "line_no", "value")
 
 
@@ -230,13 +248,17 @@ def rejected_normalized(lines: DataFrame) -> DataFrame:
     return _rejected(_normalized(lines))
 
 
+def _upgraded(value: Column) -> Column:
+    return F.regexp_replace(value, LEGACY_FIELD + r"(?s:(.*))", "$1$2")
+
+
 def upgrade_legacy(lines: DataFrame) -> DataFrame:
     """Legacy archive lines with their first non-empty ``[...] `` field removed.
 
     Only the first occurrence goes; later bracketed text and lines without such a field
     are kept unchanged.
     """
-    return lines.withColumn("value", F.regexp_replace("value", LEGACY_FIELD + r"(?s:(.*))", "$1$2"))
+    return lines.withColumn("value", _upgraded(F.col("value")))
 
 
 def parse_legacy(lines: DataFrame) -> DataFrame:

@@ -21,11 +21,20 @@ def archive_raw_logs(
     compression: str | None = None,
 ) -> str:
     """Reads every rotated raw log file (plain or gzip) under ``paths``, writes accepted
-    lines in the normalised form as one archive per month (a new version supersedes the
-    months it holds) and quarantines rejected lines. Returns the archive version."""
-    lines = materialize(normalize_or_keep(read_log_files(spark, paths)))
-    write_quarantine(lines.filter("month IS NULL"), quarantine_dest)
-    return write_monthly_archive(lines.filter("month IS NOT NULL"), archive_dest, compression)
+    lines in the normalised form as one archive per month and quarantines rejected lines.
+    Returns the archive version."""
+    return archive_lines(read_log_files(spark, paths), archive_dest, quarantine_dest, compression)
+
+
+def archive_lines(lines: DataFrame, archive_dest: str, quarantine_dest: str, compression: str | None = None) -> str:
+    """Archives raw lines (``file, line_no, value``) by month; each is parsed once.
+
+    The new version replaces what the archive held of the same files. Rejected lines go to
+    ``quarantine_dest`` with their file and line number. Returns the version.
+    """
+    judged = materialize(normalize_or_keep(lines))
+    write_quarantine(judged.filter("month IS NULL"), quarantine_dest)
+    return write_monthly_archive(judged, archive_dest, compression)
 
 
 def upgrade_legacy_archive(spark: SparkSession, paths: str | Sequence[str], dest: str) -> None:

@@ -29,7 +29,9 @@ from logspark.functions.times import utc_date
 from logspark.operators import incremental as inc
 from logspark.operators.classify import classify
 from logspark.operators.lookups import with_hostname, with_range
-from logspark.operators.parsing import accepted, judged_combined, parse_normalized_strict, rejected
+from logspark.operators.parsing import (
+    accepted, judged_combined, judged_legacy, judged_normalized, parse_normalized_strict, rejected,
+)
 from logspark.profile import SiteProfile
 from logspark.session import materialize
 from logspark.sources.tables import LOAD_HISTORY, REQUEST_COLUMNS, REQUEST_LOG
@@ -207,9 +209,8 @@ class RequestStore:
         return not self.history_with_attempts().filter(loads).isEmpty()
 
     def _of_committed_loads(self, rows: DataFrame) -> DataFrame:
-        # one row of some 60 bytes per load: a load every minute for a year makes 30 MB
         loads = self.history_with_attempts().select("load_id", "attempt").distinct()
-        return rows.join(F.broadcast(loads), ["load_id", "attempt"], "left_semi")
+        return rows.join(loads, ["load_id", "attempt"], "left_semi")
 
     def read_log(self, with_day: bool = True) -> DataFrame:
         """Rows of committed loads, with the ``dt`` partition column when ``with_day``."""
@@ -279,6 +280,10 @@ class RequestStore:
         ).parquet(self.history_path)
 
 
+#: How the lines of each log form are judged.
+LOG_FORMS = {"raw": judged_combined, "archive": judged_normalized, "legacy": judged_legacy}
+
+
 def run_load(
     store: RequestStore,
     lines: DataFrame,
@@ -288,26 +293,28 @@ def run_load(
     form: str = "archive",
     clock=time.time,
     attempt_prefix: str = "",
+    strict: bool | None = None,
 ) -> LoadResult:
     """Loads one batch of log lines (``file, line_no, value``) into ``store``.
 
-    ``form='archive'``: normalised lines; one unparsable line fails the load and nothing
-    becomes visible. ``form='raw'``: combined-format lines; rejected lines are quarantined
-    with their file, line number and text, and the rest is loaded.
+    ``form`` is ``archive`` (normalised lines), ``raw`` (combined format) or ``legacy``. In a
+    ``strict`` load, the default for archives and possible only there, one unparsable line fails
+    the load and nothing becomes visible. In others, rejected lines are quarantined with their
+    file, line number and text, and the rest is loaded.
     """
+    if form not in LOG_FORMS or (strict and form != "archive"):
+        raise ValueError(f"no {'strict ' if strict else ''}load of log form {form!r}")
     start = clock()
     log = store.read_log()
     mark, max_id, load_id = load_state(log, store.read_history())
     attempt = attempt_prefix + uuid.uuid4().hex
-    if form == "archive":
+    if form == "archive" and strict is not False:
         # a line that does not parse fails here, before anything is written
         judged = parsed = materialize(parse_normalized_strict(lines))
-    elif form == "raw":
-        judged = materialize(judged_combined(lines))
+    else:
+        judged = materialize(LOG_FORMS[form](lines))
         parsed = accepted(judged)
         store.quarantine(rejected(judged), load_id, attempt)
-    else:
-        raise ValueError(f"unknown log form {form!r}")
     batch = inc.encoded(parsed)
     keys = _old_side(batch, log, mark)
     enriched = _enriched(inc.rows_to_store(batch, keys, mark), hosts, geo, profile)
@@ -315,3 +322,25 @@ def run_load(
     stats = _counts(judged, parsed, keys, enriched, hosts).first().asDict()
     store.record_load(load_id, attempt, start, clock(), mark)
     return LoadResult(load_id, attempt, mark, stats)
+
+
+def rebuild_store(
+    store: RequestStore,
+    kept_logs: list[tuple[str, DataFrame]],
+    hosts: DataFrame,
+    geo: DataFrame,
+    profile: SiteProfile,
+) -> None:
+    """Fills an empty store again from kept log files, given as ``(form, lines)`` with the oldest first.
+
+    Every entry is one load that builds on those before it; rejected lines are quarantined. The
+    loads are named by their place, so after a stop the same call goes on with the first load that
+    isn't recorded, and the table ends up the same, ids included.
+    """
+    for place, (form, lines) in enumerate(kept_logs, 1):
+        name = f"rebuild-{place}-"
+        if store.is_recorded(F.col("attempt").startswith(name)):
+            continue
+        if store.is_recorded(F.col("load_id") >= place):
+            raise RuntimeError("the store holds loads that are not part of this rebuild")
+        run_load(store, lines, hosts, geo, profile, form=form, attempt_prefix=name, strict=False)

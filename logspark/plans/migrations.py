@@ -7,13 +7,14 @@ plan is still reading deletes its input before the job has read it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from logspark.operators.classify import backfill_requisite, classify
 from logspark.operators.lookups import with_location
 from logspark.profile import SiteProfile
-from logspark.sources.tables import REQUEST_COLUMNS
+from logspark.sources.tables import LEGACY_LOG, REQUEST_COLUMNS, REQUEST_LOG
 
 # placeholders written into the location columns before the location backfill
 COUNTRY_PLACEHOLDER = "??"
@@ -66,6 +67,15 @@ def migrate_add_requisite(legacy_log: DataFrame) -> DataFrame:
     )
 
 
+#: Forms of a text time value.
+TIME_KINDS = ("integer", "text", "null")
+
+
+def time_kind(t: Column) -> Column:
+    """The form of a text time value, one of :data:`TIME_KINDS`."""
+    return F.when(t.isNull(), "null").when(t.rlike(r"^-?[0-9]+\z"), "integer").otherwise("text")
+
+
 def integer_from_text(col) -> F.Column:
     """Whole number of a text value (fraction cut off), NULL for anything else."""
     trimmed = F.regexp_replace(col, _EDGE_SPACE, "")
@@ -133,3 +143,50 @@ def reclassify_changes(log: DataFrame, profile: SiteProfile) -> DataFrame:
         F.col("old_rogue").alias("rogue"), F.col("rogue").alias("new_rogue"),
         F.col("old_robot").alias("robot"), F.col("robot").alias("new_robot"),
     )
+
+
+#: Columns that a row of today's request table must have.
+REQUIRED = ("t", "method", "path", "status", "rogue")
+#: Where the migration of a row can end.
+CURRENT, UNNAMED, INCOMPLETE = "current", "unnamed", "incomplete"
+
+
+def migrate_to_current_schema(legacy_log: DataFrame, hosts: DataFrame, geo: DataFrame, dest: str) -> dict[str, int]:
+    """Brings the oldest rows through all schema changes in one pass and writes them to ``dest``.
+
+    Host names, the asset flag, whole numbers and locations are added as the single migrations add
+    them. Rows without a host name (``unnamed``) or without a required value (``incomplete``) are
+    kept apart with their original values. Returns counts taken while the rows were written: all
+    rows, those of each outcome, the forms of the text times (``time_...``) and the asset flags
+    (``requisite_...``).
+    """
+    original = F.struct(*legacy_log.columns).alias("original")
+    names = hosts.select("ipnr", "fqn", F.lit(True).alias("_named"))
+    rows = backfill_requisite(legacy_log.select("*", original).join(names, "ipnr", "left"))
+    rows = relocate(migrate_conform_types(rows), geo)
+    missing = F.lit(False)
+    for column in REQUIRED:
+        missing = missing | F.col(column).isNull()
+    outcome = F.when(F.col("_named").isNull(), UNNAMED).when(missing, INCOMPLETE).otherwise(CURRENT)
+    judged = rows.withColumns({"gip_country": F.col("new_country"), "gip_city": F.col("new_city"), "outcome": outcome})
+    kind = time_kind(F.col("original.t"))
+    seen = Observation()
+    counted = judged.observe(
+        seen,
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(F.col("outcome") == o).alias(o) for o in (CURRENT, UNNAMED, INCOMPLETE)],
+        *[F.count_if(kind == k).alias(f"time_{k}") for k in TIME_KINDS],
+        *[F.count_if(F.col("requisite") == flag).alias(f"requisite_{flag}") for flag in (0, 1)],
+    )
+    kept = F.when(F.col("outcome") != CURRENT, F.col("original")).alias("original")
+    columns = [c for c in REQUEST_COLUMNS if c != "load_id"]
+    counted.select(*columns, kept, "outcome").write.mode("errorifexists").partitionBy("outcome").parquet(dest)
+    return seen.get
+
+
+def read_migrated(spark: SparkSession, dest: str, outcome: str = CURRENT) -> DataFrame:
+    """The migrated rows in ``dest`` or, for another outcome, the original rows kept apart."""
+    fields = [f for f in REQUEST_LOG.fields if f.name != "load_id"]
+    schema = StructType([*fields, StructField("original", LEGACY_LOG), StructField("outcome", StringType())])
+    rows = spark.read.schema(schema).parquet(dest).filter(F.col("outcome") == outcome)
+    return rows.select(*[f.name for f in fields]) if outcome == CURRENT else rows.select("original.*")

@@ -18,10 +18,12 @@ from logspark.operators import filters as flt
 from logspark.operators import incremental as inc
 from logspark.operators import parsing as prs
 from logspark.operators.lookups import locate, unresolved_addresses as _unresolved, with_hostname, with_location
-from logspark.plans import listings, migrations, reports
+from logspark.plans import clients, listings, migrations, reports, visits
+from logspark.plans import loading
+from logspark.plans.archiving import archive_lines
 from logspark.plans.loading import RequestStore, load_state, load_stats as _load_stats, prepare_load, run_load
 from logspark.session import materialize, new_folder, spread
-from logspark.sources.sinks import read_monthly_archive, write_monthly_archive
+from logspark.sources.sinks import read_monthly_archive
 from logspark.sources.tables import Tables
 
 REPORT_NOW = 1713920400  # 2024-04-24 01:00:00 UTC
@@ -251,11 +253,20 @@ def migrate_add_geo_columns(spark, folder) -> DataFrame:
     return migrations.migrate_add_geo_columns(_t(spark, folder).request_log)
 
 
-def monthly_archive(spark, folder, archive: str | None = None) -> DataFrame:
+def migrate_to_current_schema(spark, folder, dest: str | None = None) -> DataFrame:
+    """The oldest stored rows brought through all schema changes at once and read back; rows that
+    can't enter today's table stay behind in ``dest``."""
+    t = _t(spark, folder)
+    dest = dest or new_folder(spark, "migrated-log")
+    migrations.migrate_to_current_schema(t.legacy_log, t.host_names, t.geo_ranges, dest)
+    return migrations.read_migrated(spark, dest)
+
+
+def monthly_archive(spark, folder, archive: str | None = None, quarantine: str | None = None) -> DataFrame:
     """All raw log files archived by month, and every month read back: ``month, value``."""
     archive = archive or new_folder(spark, "monthly-archive")
-    lines = _lines(_t(spark, folder), "access_lines")
-    write_monthly_archive(prs.normalize_combined(lines), archive)
+    quarantine = quarantine or new_folder(spark, "rejected-lines")
+    archive_lines(_lines(_t(spark, folder), "access_lines"), archive, quarantine)
     return read_monthly_archive(spark, archive)
 
 
@@ -324,6 +335,16 @@ def load_raw_batch(spark, folder) -> DataFrame:
     return _load_batch(spark, folder, prs.parse_combined(_lines(_t(spark, folder), "access_lines")))
 
 
+def rebuild_store(spark, folder, root: str | None = None) -> DataFrame:
+    """The stored request table rebuilt from all kept log files, oldest first, as after losing it."""
+    t = _t(spark, folder)
+    store = RequestStore(spark, root or new_folder(spark, "rebuilt-store"))
+    kept = [("legacy", "legacy_lines"), ("archive", "archive_lines"), ("raw", "access_lines")]
+    logs = [(form, _lines(t, name)) for form, name in kept]
+    loading.rebuild_store(store, logs, t.host_names, t.geo_ranges, t.profile())
+    return store.read_log(with_day=False)
+
+
 # ---- reports -------------------------------------------------------------------------
 
 def _last_load(t: Tables) -> int | None:
@@ -391,11 +412,34 @@ def rogue_clients(spark, folder) -> DataFrame:
     return reports.rogue_clients(_t(spark, folder).request_log)
 
 
+def rogue_networks(spark, folder) -> DataFrame:
+    """Address blocks that send much rogue traffic, with the page views that blocking them would cost."""
+    t = _t(spark, folder)
+    return clients.rogue_networks(t.request_log, t.profile())
+
+
+def client_peak_rates(spark, folder, span: int = clients.PEAK_SPAN) -> DataFrame:
+    """The busiest ``span`` seconds of every client, to find those that need a rate limit."""
+    return clients.client_peak_rates(_t(spark, folder).request_log, span)
+
+
+def host_name_periods(spark, folder) -> DataFrame:
+    """The stretches of time in which each address kept one recorded host name."""
+    return clients.host_name_periods(_t(spark, folder).request_log)
+
+
 def duplicate_requests_above_mark(spark, folder) -> DataFrame:
     """Stored requests stored more than once with the same time, address, path and method."""
     return reports.duplicate_requests(_t(spark, folder).request_log)
 
 
+def reports_since_last_load(spark, folder) -> DataFrame:
+    """Every count report after the last load's mark, sorted by report and count: what is new."""
+    t = _t(spark, folder)
+    report = reports.all_reports(t.request_log, t.profile(), _last_load(t))
+    return report.orderBy("report", "cnt", *reports.REPORT_KEYS)
+
+
 def load_history_report(spark, folder) -> DataFrame:
     """Every recorded load with its times as UTC text and as raw seconds."""
     h = _t(spark, folder).load_history
@@ -421,6 +465,28 @@ def pages_read_from_raw(spark, folder, now: int = RAW_NOW, days: float = RAW_DAY
     return located.groupBy("path").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+# ---- visits --------------------------------------------------------------------------
+
+def visit_sessions(spark, folder, gap: int = visits.VISIT_GAP) -> DataFrame:
+    """Each client's page views grouped into visits: when, from where, first and last page."""
+    t = _t(spark, folder)
+    return visits.visit_sessions(flt.human_traffic(t.request_log, t.profile()), gap)
+
+
+def unique_visitors(spark, folder, summaries: str | None = None) -> DataFrame:
+    """Different visitors of each day and of the 7 and 30 days up to it, from one small summary a day."""
+    t = _t(spark, folder)
+    summaries = summaries or new_folder(spark, "daily-visitors")
+    visits.write_daily_visitors(flt.human_traffic(t.request_log, t.profile()), summaries)
+    return visits.unique_visitors(spark.read.parquet(summaries))
+
+
+def next_pages(spark, folder, gap: int = visits.VISIT_GAP) -> DataFrame:
+    """For each page, the five pages most often opened right after it within a visit."""
+    t = _t(spark, folder)
+    return visits.next_pages(flt.human_traffic(t.request_log, t.profile()), gap)
+
+
 # ---- listings ------------------------------------------------------------------------
 
 def visits_since_last_load(spark, folder) -> DataFrame:

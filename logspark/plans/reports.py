@@ -10,7 +10,7 @@ sort of a large report is a separate, optional stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logspark.functions.hosts import host_domain
@@ -18,6 +18,7 @@ from logspark.functions.methods import METHOD_CODES
 from logspark.functions.times import utc_date_text, utc_datetime_text
 from logspark.operators.filters import after, external_condition, human_condition
 from logspark.operators.classify import backfill_requisite
+from logspark.plans.migrations import time_kind
 from logspark.profile import SiteProfile
 
 
@@ -168,9 +169,7 @@ def unknown_methods(parsed: DataFrame) -> DataFrame:
 
 def type_profile(legacy_log: DataFrame) -> DataFrame:
     """Oldest stored rows by the form of their text time value."""
-    t = F.col("t")
-    kind = F.when(t.isNull(), "null").when(t.rlike(r"^-?[0-9]+\z"), "integer").otherwise("text")
-    return legacy_log.groupBy(kind.alias("kind")).agg(_count())
+    return legacy_log.groupBy(time_kind(F.col("t")).alias("kind")).agg(_count())
 
 
 def requisite_counts(legacy_log: DataFrame) -> DataFrame:
@@ -190,3 +189,55 @@ def host_name_changes(log: DataFrame, hosts: DataFrame) -> DataFrame:
     return joined.filter(~F.col("fqn").eqNullSafe(F.col("current_fqn"))).select(
         "ipnr", "fqn", "current_fqn", "cnt"
     )
+
+
+#: Key columns of :func:`all_reports`, with their types.
+REPORT_KEYS = {
+    "dt": "string", "path": "string", "ipnr": "string", "gip_country": "string", "gip_city": "string",
+    "fqn": "string", "referrer": "string", "status": "int", "robot": "string",
+}
+#: The columns that each of the reports groups by.
+REPORTS = {
+    "day": ("dt",),
+    "path": ("path",),
+    "client": ("ipnr", "gip_country", "gip_city", "fqn"),
+    "referrer": ("referrer",),
+    "country": ("gip_country",),
+    "failed": ("status", "path", "referrer"),
+    "robot": ("robot",),
+}
+
+
+def all_reports(log: DataFrame, profile: SiteProfile, start: int | None) -> DataFrame:
+    """Every count report over the same requests, from one scan and one shuffle.
+
+    One row per ``report`` and group: the columns that the report groups by (a null there is a
+    value), the others null; ``cnt``; for clients and referrers the lexically first and last path;
+    and ``place``, 1 plus the number of the report's groups with a smaller count.
+
+    Each request is turned into one row for every report that counts it. Places come from a table
+    of how many groups have which count, which stays small however many groups there are.
+    """
+    human, robot = human_condition(profile), F.coalesce(F.col("robot") != "", F.lit(False))
+    counts = {name: human for name in REPORTS} | {
+        "referrer": human & external_condition(profile),
+        "failed": human & F.coalesce(~F.col("status").isin(*SUCCESS_STATUSES), F.lit(False)),
+        "robot": robot,
+    }
+
+    def entry(name: str):
+        values = [(F.col(c) if c in REPORTS[name] else F.lit(None)).cast(t).alias(c) for c, t in REPORT_KEYS.items()]
+        first_and_last = F.col("path") if name in ("client", "referrer") else F.lit(None).cast("string")
+        return F.when(counts[name], F.struct(F.lit(name).alias("report"), *values, first_and_last.alias("_path")))
+
+    rows = after(log, start).filter(human | robot).withColumn("dt", utc_date_text(F.col("t")))
+    entries = rows.select(F.inline(F.array_compact(F.array(*[entry(name) for name in REPORTS]))))
+    groups = entries.groupBy("report", *REPORT_KEYS).agg(
+        _count(), F.min("_path").alias("min_path"), F.max("_path").alias("max_path")
+    )
+    smaller = Window.partitionBy("report").orderBy("cnt").rowsBetween(Window.unboundedPreceding, -1)
+    places = groups.groupBy("report", "cnt").agg(F.count(F.lit(1)).alias("_groups"))
+    places = places.select("report", "cnt", (F.coalesce(F.sum("_groups").over(smaller), F.lit(0)) + 1).alias("place"))
+    return groups.join(places, ["report", "cnt"]).select(
+        "report", *REPORT_KEYS, "cnt", "min_path", "max_path", "place"
+    )

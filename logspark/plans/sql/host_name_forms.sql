@@ -1,7 +1,7 @@
 SELECT ipnr, fqn, CASE
     WHEN fqn IN ('SERVFAIL', 'NXDOMAIN', 'NOERROR') THEN ipnr
-    WHEN regexp_matches(fqn, '[^.]\.+([^.]+)\.([^.]+)\.$')
-      THEN regexp_extract(fqn, '[^.]\.+([^.]+)\.([^.]+)\.$', 1) || '.' || regexp_extract(fqn, '[^.]\.+([^.]+)\.([^.]+)\.$', 2)
+    WHEN regexp_matches(fqn, '\.([^.]+)\.([^.]+)\.$')
+      THEN regexp_extract(fqn, '\.([^.]+)\.([^.]+)\.$', 1) || '.' || regexp_extract(fqn, '\.([^.]+)\.([^.]+)\.$', 2)
     ELSE fqn
   END AS short_host, substr(CASE
     WHEN strpos(rtrim(fqn, '.'), '.') = 0 THEN fqn

@@ -7,8 +7,8 @@ WITH newest AS (
   ORDER BY t DESC, id DESC LIMIT 10000)
 SELECT id, strftime(make_timestamp(t * 1000000), '%Y-%m-%d %H:%M:%S') AS dt, path, CASE
     WHEN fqn IN ('SERVFAIL', 'NXDOMAIN', 'NOERROR') THEN ipnr
-    WHEN regexp_matches(fqn, '[^.]\.+([^.]+)\.([^.]+)\.$')
-      THEN regexp_extract(fqn, '[^.]\.+([^.]+)\.([^.]+)\.$', 1) || '.' || regexp_extract(fqn, '[^.]\.+([^.]+)\.([^.]+)\.$', 2)
+    WHEN regexp_matches(fqn, '\.([^.]+)\.([^.]+)\.$')
+      THEN regexp_extract(fqn, '\.([^.]+)\.([^.]+)\.$', 1) || '.' || regexp_extract(fqn, '\.([^.]+)\.([^.]+)\.$', 2)
     ELSE fqn
   END AS host, g.country_code3, g.city
 FROM (SELECT *, CASE WHEN regexp_full_match(ipnr, '[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+')
@@ -19,7 +19,7 @@ FROM (SELECT *, CASE WHEN regexp_full_match(ipnr, '[0-9]+\.[0-9]+\.[0-9]+\.[0-9]
 WHERE g.country_code3 = 'CHE'
   AND (CASE
     WHEN fqn IN ('SERVFAIL', 'NXDOMAIN', 'NOERROR') THEN ipnr
-    WHEN regexp_matches(fqn, '[^.]\.+([^.]+)\.([^.]+)\.$')
-      THEN regexp_extract(fqn, '[^.]\.+([^.]+)\.([^.]+)\.$', 1) || '.' || regexp_extract(fqn, '[^.]\.+([^.]+)\.([^.]+)\.$', 2)
+    WHEN regexp_matches(fqn, '\.([^.]+)\.([^.]+)\.$')
+      THEN regexp_extract(fqn, '\.([^.]+)\.([^.]+)\.$', 1) || '.' || regexp_extract(fqn, '\.([^.]+)\.([^.]+)\.$', 2)
     ELSE fqn
   END) NOT IN (SELECT value FROM site_rules WHERE kind = 'ignored_isp')

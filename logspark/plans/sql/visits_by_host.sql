@@ -1,7 +1,7 @@
 SELECT id, t, strftime(make_timestamp(t * 1000000), '%Y-%m-%d %H:%M:%S') AS tm, path, CASE
     WHEN fqn IN ('SERVFAIL', 'NXDOMAIN', 'NOERROR') THEN ipnr
-    WHEN regexp_matches(fqn, '[^.]\.+([^.]+)\.([^.]+)\.$')
-      THEN regexp_extract(fqn, '[^.]\.+([^.]+)\.([^.]+)\.$', 1) || '.' || regexp_extract(fqn, '[^.]\.+([^.]+)\.([^.]+)\.$', 2)
+    WHEN regexp_matches(fqn, '\.([^.]+)\.([^.]+)\.$')
+      THEN regexp_extract(fqn, '\.([^.]+)\.([^.]+)\.$', 1) || '.' || regexp_extract(fqn, '\.([^.]+)\.([^.]+)\.$', 2)
     ELSE fqn
   END AS host, gip_country, gip_city, referrer
 FROM request_log WHERE robot = '' AND rogue = 0 AND requisite = 0

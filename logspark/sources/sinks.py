@@ -34,12 +34,14 @@ def _ordered(df: DataFrame, keys: list[str]) -> DataFrame:
 def write_monthly_archive(lines: DataFrame, dest: str, compression: str | None = None) -> str:
     """Writes normalised lines (``file, line_no, month, value``) as one archive per month.
 
-    Returns the version written. It replaces earlier lines of the same files and becomes
-    visible when all of it is written.
+    Lines with a NULL month are not archived, but their file counts as archived: the version
+    written replaces earlier lines of all files in ``lines``, even of one that has none left. It
+    becomes visible when all of it is written. Returns the version.
     """
     version = new_version()
-    out = _ordered(lines, ["month", "file", "line_no"]).select("month", F.lit(version).alias("version"), "file", "value")
-    writer = out.write.mode("append").partitionBy("month", "version", "file")
+    archived = _ordered(lines.filter("month IS NOT NULL"), ["month", "file", "line_no"])
+    out = archived.select("month", F.lit(version).alias("version"), "file", "value")
+    writer = out.write.mode("append").option("lineSep", "\n").partitionBy("month", "version", "file")
     if compression:
         writer = writer.option("compression", compression)
     writer.text(dest)
@@ -50,16 +52,21 @@ def write_monthly_archive(lines: DataFrame, dest: str, compression: str | None =
 
 def read_monthly_archive(spark: SparkSession, dest: str) -> DataFrame:
     """The newest version of every file's lines: ``month, value`` rows."""
-    lines = spark.read.schema("value string, month string, version string, file string").text(dest)
+    # a carriage return is part of a line
+    reader = spark.read.option("lineSep", "\n").schema("value string, month string, version string, file string")
+    lines = reader.text(dest)
     versions = spark.read.schema("file string, version string").parquet(f"{dest}/{_VERSIONS}")
     newest = versions.groupBy("file").agg(F.max("version").alias("version"))
     return lines.join(newest, ["file", "version"]).select("month", "value")
 
 
-def write_lines_per_file(lines: DataFrame, dest: str) -> None:
+def write_lines_per_file(lines: DataFrame, dest: str, compression: str | None = None) -> None:
     """Writes ``file, line_no, value`` rows as text, one folder per source file, in line order."""
     out = _ordered(lines, ["file", "line_no"]).select("file", "value")
-    out.write.mode("errorifexists").partitionBy("file").text(dest)
+    writer = out.write.mode("errorifexists").option("lineSep", "\n").partitionBy("file")
+    if compression:
+        writer = writer.option("compression", compression)
+    writer.text(dest)
 
 
 def write_quarantine(rejected: DataFrame, dest: str) -> None:

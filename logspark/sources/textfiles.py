@@ -41,9 +41,8 @@ def number_lines(raw: DataFrame) -> DataFrame:
     )
     per_file = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.withColumn("_before", F.coalesce(F.sum("_rows").over(per_file), F.lit(0)))
-    # one row per input split (about 800,000 rows for 100 TB of 128 MB splits): broadcast,
-    # so the lines themselves are never shuffled
-    numbered = raw.join(F.broadcast(offsets.drop("_rows")), ["file", "_block"])
+    # one row per input split; Spark picks the join from the size of that table
+    numbered = raw.join(offsets.drop("_rows"), ["file", "_block"])
     return numbered.select(
         "file",
         (F.col("_before") + F.col("_pos") - F.col("_first") + 1).alias("line_no"),

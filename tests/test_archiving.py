@@ -3,7 +3,7 @@
 import gzip
 import os
 
-from logspark.plans.archiving import archive_raw_logs, resolver_worklist
+from logspark.plans.archiving import archive_lines, archive_raw_logs, resolver_worklist, upgrade_legacy_archive
 from logspark.plans.migrations import migrate, migrate_add_requisite
 from logspark.sources.sinks import read_monthly_archive
 from logspark.sources.tables import HOST_NAMES, LEGACY_LOG
@@ -43,3 +43,27 @@ def test_migrate_writes_and_reconciles(spark, scratch):
     counts = migrate(before, migrate_add_requisite(before), f"{scratch}/new")
     assert counts == {"rows_before": 10, "rows_after": 10, "lost": 0}
     assert spark.read.parquet(f"{scratch}/new").filter("requisite = 1").count() == 5
+
+
+def test_archived_lines_come_back_as_they_were(spark, scratch):
+    first = [GOOD.format(d="01", m="Apr").replace("/a", "/a\rb"), GOOD.format(d="02", m="Apr")]
+    archive_lines(lines_df(spark, first), f"{scratch}/archive", f"{scratch}/rejected-1")
+    found = sorted(r.value for r in read_monthly_archive(spark, f"{scratch}/archive").collect())
+    assert found == [
+        '2024-04-01 10:00:00 192.0.2.1 "GET /a\rb HTTP/1.1" 200 5 "-" "UA"',
+        '2024-04-02 10:00:00 192.0.2.1 "GET /a HTTP/1.1" 200 5 "-" "UA"',
+    ]
+    # the file now holds nothing that can be archived, so its old lines go
+    archive_lines(lines_df(spark, ["junk"]), f"{scratch}/archive", f"{scratch}/rejected-2")
+    assert read_monthly_archive(spark, f"{scratch}/archive").count() == 0
+    assert [r.value for r in spark.read.parquet(f"{scratch}/rejected-2").collect()] == ["junk"]
+
+
+def test_upgraded_archive_is_written_per_file(spark, scratch):
+    os.makedirs(f"{scratch}/old")
+    text = '2024-01-01 10:00:00 {}192.0.2.1 "GET /a[1] HTTP/1.1" 200 5 "-" "UA"\n'
+    with open(f"{scratch}/old/jan.log", "w") as f:
+        f.write(text.format("[host] ") + text.format("") + "junk\n")
+    upgrade_legacy_archive(spark, f"{scratch}/old", f"{scratch}/new")
+    lines = spark.read.text(f"{scratch}/new").select("value").collect()
+    assert sorted(r.value + "\n" for r in lines) == sorted([text.format(""), text.format("").replace("[1] ", ""), "junk\n"])

@@ -54,7 +54,19 @@ PATH_CASES = {
     "/cleaner.x.sh": (0, 0, 0),
     "/backup.tar": (0, 0, 1),
     "/backup": (0, 0, 0),
-    "/wwwXsqlY": (0, 0, 1),
+    # a dot in a rule is only a dot, but for two rules
+    "/wwwXsqlY": (0, 0, 0),
+    "/www.sql.gz": (0, 0, 1),
+    "/database": (0, 0, 0),
+    "/index-php": (0, 0, 0),
+    "/site-map": (0, 0, 0),
+    "/homepage": (0, 0, 0),
+    "/a/local-xml": (0, 0, 0),
+    "/a/sftp-configXjson": (0, 0, 0),
+    "/cleanerXsh": (0, 0, 0),
+    "/index.phpx": (0, 0, 1),
+    "/xmlrpc-php": (0, 0, 1),
+    "/a/magmi-ini": (0, 0, 1),
     "/a/sftp-config.json": (0, 0, 1),
     "/" + "a" * 499: (0, 0, 0),
     "/" + "a" * 500: (0, 0, 1),
@@ -130,6 +142,9 @@ def test_robot_precedence(spark):
 
 HOST_CASES = {
     "a.b.example.com.": ("example.com", "example.com"),
+    ".a.b.": ("a.b", "a.b"),
+    "x..a.b.": ("a.b", "a.b"),
+    ".b.": (".b.", ".b"),
     "h.isp.co.uk.": ("co.uk", "isp.co.uk"),
     "example.com.": ("example.com.", "example.com"),
     "a.example.com": ("a.example.com", "example.com"),

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from logspark.operators import incremental as inc
 from logspark.operators.parsing import parse_normalized
 from logspark.plans.listings import cutoff_value, visits_since
-from logspark.plans.loading import RequestStore, load_stats, run_load
+from logspark.plans.loading import RequestStore, load_stats, rebuild_store, run_load
 from logspark.profile import SiteProfile
 from logspark.sources.tables import GEO_RANGES, HOST_NAMES, LOAD_HISTORY, REQUEST_LOG
 from tests.conftest import lines_df
@@ -240,3 +240,58 @@ def test_new_rows_equals_brute_force(spark):
         assert got == want
 
     check()
+
+
+def kept_logs(spark):
+    legacy = [line(50, A, "/old").replace(" " + A, f" [h] {A}"), line(50, A, "/old").replace(" " + A, f" [] {A}"), line(50, A, "/old"), line(90, A, "/x")]
+    raw = [
+        f'{B} - - [01/Jan/1970:00:06:40 +0100] "GET /new HTTP/1.1" 200 5 "-" "UA"',
+        f'{A} - - [01/Jan/1970:00:01:30 +0100] "GET /x HTTP/1.1" 200 5 "-" "UA"',
+        "broken",
+    ]
+    return [
+        ("legacy", lines_df(spark, legacy, "old.log")),
+        ("archive", lines_df(spark, BATCH + ["bad line"], "april.log")),
+        ("raw", lines_df(spark, raw)),
+    ]
+
+
+def test_rebuild_goes_on_after_a_stop(spark, scratch, monkeypatch):
+    hosts, geo = dims(spark)
+    whole = RequestStore(spark, scratch + "/whole")
+    rebuild_store(whole, kept_logs(spark), hosts, geo, PROFILE)
+    rows = sorted(map(tuple, whole.read_log(with_day=False).collect()))
+    assert [(r[0], r[1], r[3], r[15]) for r in rows] == [
+        (1, 50, "/old", 1), (2, 50, "/old", 1), (3, 90, "/x", 1),
+        # all but the repeats stay, as every time is above the mark of 90
+        (4, 100, "/a", 2), (5, 100, "/a", 2), (6, 150, "/c", 2), (7, 150, "/c", 2), (8, 200, "/b", 2), (9, 200, "/b", 2),
+        (10, 300, "/d", 2), (11, 300, "/d", 2), (12, 400, "/new", 3),
+    ]
+    assert [(r.load_id, r.max_t_at_load_start) for r in whole.read_history().orderBy("load_id").collect()] == [(1, None), (2, 90), (3, 300)]
+    bad = [(r.file, r.line_no, r.value) for r in whole.read_rejected().orderBy("load_id").collect()]
+    assert bad == [("old.log", 2, kept_logs(spark)[0][1].collect()[1].value), ("april.log", 11, "bad line"), ("access.log", 3, "broken")]
+
+    stopped = RequestStore(spark, scratch + "/stopped")
+    record, left = RequestStore.record_load, iter([False, True, False, False])
+
+    def record_or_stop(self, *args):
+        if next(left):
+            raise KeyboardInterrupt
+        record(self, *args)
+
+    monkeypatch.setattr(RequestStore, "record_load", record_or_stop)
+    with pytest.raises(KeyboardInterrupt):  # the rows of the second load are written, but not recorded
+        rebuild_store(stopped, kept_logs(spark), hosts, geo, PROFILE)
+    assert stopped.read_log().count() == 3
+    rebuild_store(stopped, kept_logs(spark), hosts, geo, PROFILE)
+    assert sorted(map(tuple, stopped.read_log(with_day=False).collect())) == rows
+    rebuild_store(stopped, kept_logs(spark), hosts, geo, PROFILE)  # nothing is left to do
+    assert stopped.read_history().count() == 3
+    with pytest.raises(RuntimeError):
+        rebuild_store(new_store(spark, scratch), kept_logs(spark), hosts, geo, PROFILE)
+
+
+def test_only_archives_load_strictly(spark, scratch):
+    for form, strict in (("raw", True), ("other", None)):
+        with pytest.raises(ValueError):
+            run_load(new_store(spark, f"{scratch}/{form}"), lines_df(spark, BATCH), *dims(spark), PROFILE, form=form, strict=strict)

@@ -62,3 +62,29 @@ def test_backfill_geo_keeps_misses(spark, scratch):
     assert spark.read.parquet(scratch + "/backfilled").count() == 4
     placeholders = mig.migrate_add_geo_columns(log).select("gip_country", "gip_city").distinct().collect()
     assert [tuple(r) for r in placeholders] == [("??", "?" * 18)]
+
+
+def test_all_schema_changes_at_once(spark, scratch):
+    named, unnamed = "192.0.2.1", "10.0.0.1"
+    rows = [(i + 1, t, "G", "/p.css", 200, "-", 0, "", named, "UA", t) for i, t in enumerate(T_CASES)]
+    rows += [
+        (20, "5", "G", "/a", 200, None, 1, None, unnamed, None, None),
+        (21, "5", None, "/a", 200, "-", 0, "", named, "UA", "1"),
+        (22, "5", "G", "/a", 200, None, 1, None, "300.0.0.1", None, None),
+        (23, "5", "G", "/a", 200, None, 1, None, "300.0.0.1", None, None),
+    ]
+    hosts = spark.createDataFrame([(named, "h.example."), ("300.0.0.1", "NXDOMAIN"), ("1.1.1.1", "x.")], HOST_NAMES)
+    geo = spark.createDataFrame([(3221225984, 3221226239, "CH", "CHE", "X")], GEO_RANGES)
+    counts = mig.migrate_to_current_schema(spark.createDataFrame(rows, LEGACY_LOG), hosts, geo, f"{scratch}/new")
+    whole = [(i + 1, t) for i, t in enumerate(T_CASES.values()) if t is not None]
+    found = sorted(map(tuple, mig.read_migrated(spark, f"{scratch}/new").collect()))
+    assert found == [(i, t, "G", "/p.css", 200, "-", 1, 0, "", "CH", "X", named, "h.example.", "UA", t) for i, t in whole] + [
+        (i, 5, "G", "/a", 200, None, 0, 1, None, None, None, "300.0.0.1", "NXDOMAIN", None, None) for i in (22, 23)
+    ]
+    incomplete = sorted(map(tuple, mig.read_migrated(spark, f"{scratch}/new", mig.INCOMPLETE).collect()))
+    assert incomplete == [r for r in rows if r[0] == 21 or (r[0] < 20 and T_CASES[r[1]] is None)]
+    assert [r.id for r in mig.read_migrated(spark, f"{scratch}/new", mig.UNNAMED).collect()] == [20]
+    assert counts == {
+        "rows": 16, "current": 8, "unnamed": 1, "incomplete": 7, "time_integer": 6, "time_text": 9, "time_null": 1,
+        "requisite_0": 4, "requisite_1": 12,
+    }

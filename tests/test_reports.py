@@ -6,9 +6,9 @@ Requests, hosts and site rules are invented for the tests.
 import pytest
 
 from logspark.operators.filters import exclude_rogue
-from logspark.plans import listings, reports
+from logspark.plans import listings, queries, reports
 from logspark.profile import SiteProfile
-from logspark.sources.tables import GEO_RANGES, HOST_NAMES, REQUEST_LOG
+from logspark.sources.tables import GEO_RANGES, HOST_NAMES, LOAD_HISTORY, REQUEST_LOG, Tables
 from tests.conftest import lines_df
 
 A, B = "192.0.2.1", "198.51.100.9"
@@ -167,3 +167,46 @@ def test_recent_visits_from_a_country(spark, log):
     assert ids(listings.recent_country_visits(log, geo, profile, "DEU")) == []
     ignoring = SiteProfile.from_rows([("ignored_isp", "home.example", None)])
     assert ids(listings.recent_country_visits(log, geo, ignoring, "CHE")) == []
+
+
+def test_all_reports_hold_every_single_report(spark, data_root):
+    t = Tables(spark, f"{data_root}/sf0.001")
+    profile, start = t.profile(), listings.cutoff_value(t.load_history)
+    combined = reports.all_reports(t.request_log, profile, start - 30 * 86_400).collect()
+    log, start = t.request_log, start - 30 * 86_400
+    single = {
+        "day": reports.hits_per_day(log, profile, start),
+        "path": reports.hits_per_path(log, profile, start),
+        "client": reports.hits_per_client(log, profile, start).drop("host"),
+        "referrer": reports.hits_per_referrer(log, profile, start).withColumnsRenamed({"path_min": "min_path", "path_max": "max_path"}),
+        "country": reports.hits_per_country(log, profile, start),
+        "failed": reports.failed_requests(log, profile, start),
+        "robot": reports.hits_per_robot(log, start),
+    }
+    for name, report in single.items():
+        rows = [r for r in combined if r.report == name]
+        assert rows
+        assert sorted([tuple(r[c] for c in report.columns) for r in rows], key=str) == sorted(map(tuple, report.collect()), key=str)
+        unused = set(reports.REPORT_KEYS) - set(report.columns)
+        assert all(r[c] is None for r in rows for c in unused)
+        counts = [r.cnt for r in rows]
+        assert all(r.place == 1 + sum(c < r.cnt for c in counts) for r in rows)
+
+
+def test_null_groups_are_groups_of_their_own(spark):
+    rows = [(1, 10, "/a", 200, None, 0, 0, "", None, None, "1.1.1.1", "x.", "B"), (2, 10, "/a", 200, None, 0, 0, "", "CH", None, "1.1.1.1", "x.", "B")]
+    names = "id bigint, t bigint, path string, status int, referrer string, requisite int, rogue int, robot string, gip_country string, gip_city string, ipnr string, fqn string, agent string"
+    found = reports.all_reports(spark.createDataFrame(rows, names), SiteProfile(), None).collect()
+    assert sorted((r.report, r.gip_country, r.cnt, r.place) for r in found if r.report == "country" and r.gip_country) == [("country", "CH", 1, 1)]
+    assert [(r.cnt, r.place) for r in found if r.report == "country" and r.gip_country is None] == [(1, 1)]
+    assert [r.cnt for r in found if r.report == "path"] == [2]
+    assert not [r for r in found if r.report in ("referrer", "failed", "robot")]
+
+
+def test_load_history_in_words_and_seconds(spark, scratch):
+    loads = [(1, 0, 59, None), (2, 1_714_521_600, 1_714_521_661, 1_714_435_199)]
+    spark.createDataFrame(loads, LOAD_HISTORY).write.parquet(f"{scratch}/load_history.parquet")
+    assert rows(queries.load_history_report(spark, scratch)) == [
+        (1, "1970-01-01 00:00:00", "1970-01-01 00:00:59", None, 0, 59, None),
+        (2, "2024-05-01 00:00:00", "2024-05-01 00:01:01", "2024-04-29 23:59:59", 1_714_521_600, 1_714_521_661, 1_714_435_199),
+    ]

@@ -29,8 +29,9 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 #: A character outside the vocabulary costs this much more than the worst piece.
 UNKNOWN_PENALTY = 10.0
-#: Words, and pairs of pieces, that a worker remembers; beyond that it starts afresh.
-REMEMBERED = 700_000
+#: Words, and pairs of pieces, that a worker remembers. Beyond that the words make room for new
+#: ones, but are found again as long as the new ones are fewer.
+REMEMBERED = 400_000
 LONGEST_REMEMBERED = 48
 
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+$")
@@ -67,6 +68,8 @@ class PieceModel(dict):
         self.automaton.make_automaton()
         # no piece holds other neighbours than these, so a word can be cut between all others
         self.neighbours = {p[i : i + 2] for p in self.ids for i in range(len(p) - 1)}
+        self.packed = {p: np.int32(i).tobytes() for p, i in self.ids.items()}
+        self.older: dict[str, bytes] = {}
         self.halves: dict[str, tuple[str, str] | None] = {}
         self.apart: dict[tuple[str, str], bool] = {}
 
@@ -90,16 +93,28 @@ class PieceModel(dict):
     def __missing__(self, word: str) -> bytes:
         if len(word) > LONGEST_REMEMBERED:
             return self._ids(word)
-        cut = next((i for i in range(len(word) - 1, 0, -1) if word[i - 1 : i + 1] not in self.neighbours), 0)
-        ids = self[word[:cut]] + self[word[cut:]] if cut and self.bytes else self._ids(word)
-        if len(self) >= REMEMBERED:
+        ids = self.older.get(word)
+        if ids is None:
+            if self.bytes and len(word) > 2 and word[-2:] not in self.neighbours:  # such as a full stop
+                ids = self[word[:-1]] + self[word[-1]]
+            else:
+                ids = self._ids(word)
+        if len(self) >= REMEMBERED:  # words that are still in use move on from the older half
+            self.older = dict(self)
             self.clear()
         self[word] = ids
         return ids
 
     def _ids(self, text: str) -> bytes:
+        pieces = self.segment(text)
+        try:
+            return b"".join(map(self.packed.__getitem__, pieces))
+        except KeyError:  # a character without a piece of its own
+            return self._with_unknown(pieces)
+
+    def _with_unknown(self, pieces: list[str]) -> bytes:
         ids: list[int] = []
-        for piece in self.segment(text):
+        for piece in pieces:
             if piece in self.ids:
                 ids.append(self.ids[piece])
             elif self.bytes:
@@ -119,18 +134,19 @@ class PieceModel(dict):
 
     def _by_merges(self, text: str) -> list[str]:
         """For each position the piece that ends there when the text before it is encoded."""
-        last, apart = ["", *["" if c in self.ids else c for c in text]], self.apart
+        last, apart, done = ["", *["" if c in self.ids else c for c in text]], self.apart, -1
         for end, piece in self.automaton.iter(text):
-            if last[end + 1]:  # one piece at most fits
+            if end == done:  # one piece at most fits
                 continue
             pair = last[end + 1 - len(piece)], piece
-            fits = apart.get(pair)
-            if fits is None:
+            try:
+                fits = apart[pair]
+            except KeyError:
                 if len(apart) >= REMEMBERED:
                     apart.clear()
                 fits = apart[pair] = self.stays_apart(*pair)
             if fits:
-                last[end + 1] = piece
+                last[end + 1], done = piece, end
         return last
 
     def _by_scores(self, text: str) -> list[str]:

@@ -40,7 +40,12 @@ CERTAIN_SCORE = 0.035
 CERTAIN_LENGTH = 200
 
 ONLY_LETTERS = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
-LETTER = re.compile(r"[^\W\d_]")
+#: Letters, and a few signs such as fractions that count as word characters.
+MAYBE_LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    return any(found[0].isalpha() for found in MAYBE_LETTER.finditer(text))
 
 
 def letters(text: str) -> bytes:
@@ -65,7 +70,7 @@ class Compressors:
 
     def identify(self, text: str | None) -> tuple[str, float]:
         """The language and how much larger the second best result was, from 0 to 1."""
-        if not text or not LETTER.search(text) or not self.names:
+        if not text or not has_letter(text) or not self.names:
             return UNDETERMINED, 0.0
         blocks = _blocks(letters(text))
         sizes = [float(sum(len(c.compress(b)) for b in blocks)) for c in self.whole]

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logspark.llm.sampling import fold, sample_rows
+from logspark.llm.sampling import fold, passages, sample_rows
 from logspark.session import spread
 
 #: Bytes of a chunk, and how many it shares with the one before.
@@ -96,10 +96,14 @@ def cut(data: bytes) -> np.ndarray:
 
 
 def train(texts: list[str], good: np.ndarray, seed: int = 0) -> Network:
-    """Fits the network to labelled texts by Adam, one small batch at a time."""
+    """Fits the network to labelled texts by Adam, one small batch at a time.
+
+    Without any text there is nothing to tell good from bad: every score is then 0.5.
+    """
     network, rng = Network.fresh(seed), np.random.default_rng(seed)
     good = np.asarray(good, dtype=np.float32)
     if not texts:
+        network.output[:] = 0
         return network
     chunks = [cut(t.encode("utf-8", "replace")) for t in texts]
     mean = [np.zeros_like(w) for w in network.weights()]
@@ -156,14 +160,15 @@ def quality(text: Column, network: Network) -> Column:
 def learn_quality(documents: DataFrame, labels: DataFrame) -> Network:
     """Trains on about :data:`SAMPLE_DOCUMENTS` documents with a label ``quality``.
 
-    Null labels and null texts are ignored. So are longer texts than
-    :data:`SAMPLE_CHARACTERS`, here only: scoring reads every text whole.
+    Null labels and null texts are ignored. Of longer texts than :data:`SAMPLE_CHARACTERS`
+    passages are learned from, here only: scoring reads every text whole.
     """
     labels = sample_rows(labels.filter(F.col("quality").isNotNull()).select("doc_id", "quality"), "doc_id", SAMPLE_DOCUMENTS)
     rows = (
         documents.select("doc_id", "text")
-        .filter(F.length("text") <= SAMPLE_CHARACTERS)
+        .filter(F.col("text").isNotNull())
         .join(F.broadcast(labels), "doc_id")  # a bounded sample
+        .select("doc_id", passages(F.col("text"), SAMPLE_CHARACTERS).alias("text"), "quality")
         .toPandas()
         .sort_values(["doc_id", "text"])
     )

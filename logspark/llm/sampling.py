@@ -17,6 +17,15 @@ def sample_rows(rows: DataFrame, key: str, size: int) -> DataFrame:
     return rows.filter(hashed_below(key, share)).limit(int(size * 1.2) + 100)
 
 
+def passages(text: Column, size: int, count: int = 10) -> Column:
+    """A text of at most ``size`` characters whole, of a longer one ``count`` evenly spread passages
+    with that many in all, each on lines of its own."""
+    width = size // count
+    step = (F.length(text) - width) / (count - 1)
+    parts = [F.substring(text, (F.floor(step * i) + 1).cast("int"), F.lit(width)) for i in range(count)]
+    return F.when(F.length(text) > size, F.concat_ws("\n", *parts)).otherwise(text)
+
+
 def hashed_below(key: str, share: float | Column) -> Column:
     """True for the given share of the values of ``key``."""
     return F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(BINS)) < share * F.lit(BINS)

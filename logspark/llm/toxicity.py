@@ -17,10 +17,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logspark.llm.sampling import fold, sample_rows
+from logspark.llm.sampling import fold, passages, sample_rows
 from logspark.session import spread
 
-#: Labelled documents that are learned from at most, and the longest of them in characters.
+#: Labelled documents that are learned from at most, and characters of each.
 SAMPLE_DOCUMENTS = 6_000
 SAMPLE_CHARACTERS = 50_000
 #: Documents that a word must occur in to count as evidence, and words that are kept at most.
@@ -136,9 +136,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     held_out = fold("doc_id", 4) == 2
     labels = sample_rows(labels.filter(~held_out & F.col("toxic").isNotNull()), "doc_id", SAMPLE_DOCUMENTS)
     rows = (
-        documents.filter(F.length("text") <= SAMPLE_CHARACTERS)
+        documents.filter(F.col("text").isNotNull())
         .join(F.broadcast(labels), "doc_id")  # a bounded sample
-        .select("doc_id", "text", "toxic")
+        .select("doc_id", passages(F.col("text"), SAMPLE_CHARACTERS).alias("text"), "toxic")
         .toPandas()
         .sort_values(["doc_id", "text"])
         .drop_duplicates("text")  # copies are no further evidence

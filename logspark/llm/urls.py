@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from logspark.session import materialize
 
-#: Levels of the tree; segments further down belong to the last one.
-DEPTH = 3
 #: Different names under one parent, and their share of its pages, that make a level vary.
 MANY_NAMES = 20
 NAMES_A_PAGE = 0.5
@@ -65,47 +63,60 @@ def longest_rule(rules: tuple[Rule, ...]) -> Column:
     return F.coalesce(*found)
 
 
-def _levels(path: Column) -> list[Column]:
-    """The first segments of a path with a wildcard for every number and long hex text."""
+def segments(path: Column) -> Column:
+    """All segments of a path, with a wildcard for every number and long hex text."""
     general = F.regexp_replace(F.regexp_replace(path, r"[0-9a-fA-F-]{16,}", "*"), r"[0-9]+", "*")
-    parts = F.split(F.regexp_replace(general, "^/", ""), "/", DEPTH)
-    return [F.coalesce(F.get(parts, F.lit(i)), F.lit("")) for i in range(DEPTH)]
+    return F.split(F.regexp_replace(general, "^/", ""), "/")
 
 
 def template_verdicts(pages: DataFrame) -> DataFrame:
-    """``host, levels, template, purity, verdict`` for every template of ``host, path, blocked``.
+    """``host, segments, template, purity, template_verdict`` for ``host, path, blocked``.
 
     ``blocked`` is 1 or 0 for labelled pages and null for others. Without any label nothing
-    is rejected. Pages are first counted by template; all later steps work on these counts.
+    is rejected. Pages are first counted by their segments; all later steps work on these counts.
+
+    The tree grows by one level at a time, down to the deepest path. A branch that holds a single
+    path has nothing more to tell apart, and is left as it is.
     """
-    names = [f"level{i}" for i in range(DEPTH)]
     counts = (
-        pages.select("host", *[c.alias(n) for c, n in zip(_levels(F.col("path")), names)], "blocked")
-        .groupBy("host", *names)
+        pages.select("host", segments(F.col("path")).alias("segments"), "blocked")
+        .groupBy("host", "segments")
         .agg(F.count("*").alias("pages"), F.count("blocked").alias("labelled"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("bad"))
     )
     counts = materialize(counts)
-    for i, name in enumerate(names):  # names that hardly repeat become wildcards, from the top down
-        above = ["host", *[f"shape{j}" for j in range(i)]]
-        variety = counts.groupBy(*above).agg(F.count_distinct(name).alias("names"), F.sum("pages").alias("all"))
-        varies = (F.col("names") >= MANY_NAMES) & (F.col("names") >= NAMES_A_PAGE * F.col("all"))
-        variety = variety.select(*above, varies.alias("varies"))
-        counts = counts.join(variety, above).withColumn(f"shape{i}", F.when(F.col("varies"), "*").otherwise(F.col(name))).drop("varies")
-
-    known = materialize(counts)  # every level is summed up from here
-    totals = known.agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")).first()
-    counts = known.withColumn("purity", F.lit((totals["bad"] or 0) / max(totals["labelled"] or 0, 1)))
-    for depth in range(DEPTH + 1):
-        node = ["host", *[f"shape{j}" for j in range(depth)]]
-        branch = known.groupBy(*node).agg(F.sum("labelled").alias("n"), F.sum("bad").alias("k"))
+    totals = counts.agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")).first()
+    overall = F.lit((totals["bad"] or 0) / max(totals["labelled"] or 0, 1))
+    growing = counts.withColumns({"shape": F.array().cast("array<string>"), "purity": overall})
+    done, depth = [], 0
+    while True:
+        name = F.coalesce(F.get("segments", F.lit(depth)), F.lit(""))
+        branches = growing.groupBy("host", "shape").agg(
+            F.sum("labelled").alias("n"), F.sum("bad").alias("k"), F.sum("pages").alias("all"),
+            F.count("*").alias("paths"), F.count_distinct(name).alias("names"),
+        )
         n, k, parent = F.col("n"), F.col("k"), F.col("purity")
         error = F.sqrt(F.greatest(parent * (1 - parent), F.lit(0.01)) / n)
         alike = (n == 0) | (F.abs(k / F.greatest(n, F.lit(1)) - parent) <= ALIKE * error)
         own = (k + PRIOR_PAGES * parent) / (n + PRIOR_PAGES)
-        counts = counts.join(branch, node).withColumn("purity", F.when(alike, parent).otherwise(own)).drop("n", "k")
-    template = F.concat(F.lit("/"), F.concat_ws("/", *[F.when(F.col(f"shape{i}") != "", F.col(f"shape{i}")) for i in range(DEPTH)]))
+        varies = (F.col("names") >= MANY_NAMES) & (F.col("names") >= NAMES_A_PAGE * F.col("all"))
+        judged = growing.join(branches, ["host", "shape"]).withColumns(
+            {
+                "purity": F.when(alike, parent).otherwise(own),
+                "ends": (F.col("paths") == 1) | (F.size("segments") <= depth),
+                "next": F.when(varies, "*").otherwise(name),
+            }
+        )
+        judged = materialize(judged.select(*counts.columns, "shape", "purity", "ends", "next"))
+        done.append(judged.filter("ends"))
+        growing = judged.filter("NOT ends").withColumn("shape", F.array_append("shape", F.col("next"))).drop("ends", "next")
+        if growing.isEmpty():
+            break
+        depth += 1
+    found = reduce(DataFrame.unionByName, done)
+    rest = F.when(F.size("segments") > F.size("shape"), F.slice("segments", F.size("shape") + 1, F.size("segments")))
+    template = F.concat(F.lit("/"), F.array_join(F.concat("shape", F.coalesce(rest, F.array().cast("array<string>"))), "/"))
     verdict = F.when(F.col("purity") >= REJECTED, "block").otherwise("allow")
-    return counts.select("host", *names, template.alias("template"), "purity", verdict.alias("template_verdict"))
+    return found.select("host", "segments", template.alias("template"), "purity", verdict.alias("template_verdict"))
 
 
 def judged(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -120,9 +131,8 @@ def judged(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     found = F.col("found")
     blocked = F.when(found.isNotNull(), (found["verdict"] == "block").cast("int"))
     templates = template_verdicts(pages.select("host", "path", blocked.alias("blocked")))
-    names = [f"level{i}" for i in range(DEPTH)]
-    pages = reduce(lambda df, item: df.withColumn(item[0], item[1]), zip(names, _levels(F.col("path"))), pages)
-    return pages.join(templates, ["host", *names], "left").select(
+    pages = pages.withColumn("segments", segments(F.col("path")))
+    return pages.join(templates, ["host", "segments"], "left").select(
         "page_id", "host", "path", found["rule"].alias("rule"),
         F.coalesce(found["verdict"], F.col("template_verdict")).alias("verdict"), "template", "purity",
     )

@@ -124,6 +124,17 @@ def test_urls(spark):
     assert got[3][:3] == ("b.net", "/x", None) and got[4][:3] == got[5][:3] == ("", "", None)
 
 
+def test_branches_deep_in_a_path_are_told_apart(spark):
+    paths = [(f"/a/b/c/d/{kind}/{i}-{kind[0]}x{i * 7}", int(kind == "casino") if i % 2 else None) for kind in ("casino", "news") for i in range(60)]
+    rows = [("h.example", path, bad) for path, bad in paths] + [("h.example", "/", None), ("", "", None), ("other.example", "/a/b", None)]
+    found = urls.template_verdicts(spark.createDataFrame(rows, "host string, path string, blocked int")).collect()
+    verdicts = {r.template: r.template_verdict for r in found if r.host == "h.example"}
+    assert {v for t, v in verdicts.items() if "/casino/" in t} == {"block"}
+    assert {v for t, v in verdicts.items() if "/news/" in t} == {"allow"}
+    assert len(found) == len({(r.host, tuple(r.segments)) for r in found})
+    assert urls.template_verdicts(spark.createDataFrame([], "host string, path string, blocked int")).count() == 0
+
+
 @pytest.mark.parametrize("name,stage", STAGES[1:])
 def test_stages_take_odd_and_empty_tables(spark, name, stage):
     text = "The quick words of a plain text go on and on for a while."

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from logspark.llm import language, pieces, quality, toxicity
 from logspark.llm.lengths import length_histogram, tokens_within
+from logspark.llm.sampling import passages
 
 TEXTS = st.text(st.sampled_from("abetheinrs  \n\té世😀0.,<>x"), max_size=40)
 
@@ -35,6 +36,17 @@ def test_pieces_equal_the_public_encoder(model):
     assert own.encode(None).tolist() == own.encode("").tolist() == []
 
 
+def test_words_read_together_have_the_same_pieces(model):
+    rng = np.random.default_rng(1)
+    parts = ["the", "ing", "tion", "é", "ß", "\n", "\t", "\x00", "7", ",", "世", "😀", "~", " ", "  ", "x" * 30, "â\x80", "re", "an"]
+    texts = ["".join(rng.choice(parts, rng.integers(1, 40))) for _ in range(3_000)]
+    own, known = pieces.PieceModel(model), sentencepiece.SentencePieceProcessor(model_proto=model)
+    own.prepare([*texts[:2_000], None, ""])
+    read = len(own)
+    assert read > 1_000
+    assert [own.encode(t).tolist() for t in texts] == known.encode(texts)
+
+
 def test_unigram_scores_find_the_best_way(model):
     own = pieces.PieceModel(model)
     own.scores = {"a": -2.0, "b": -2.0, "c": -3.0, "ab": -3.5, "bc": -2.5, "abc": -6.0}
@@ -73,6 +85,7 @@ def test_language_by_compression(spark):
     asked = spark.createDataFrame([(0, "bulo bala lubo"), (1, "TEKI kite koti!"), (2, "123 ?!"), (3, None), (4, "")], "id int, text string")
     found = {r.id: r.found for r in asked.select("id", language.identified(F.col("text"), samples).alias("found")).collect()}
     assert [found[i].lang_pred for i in range(5)] == ["one", "two", "und", "und", "und"]
+    assert not language.has_letter("½ ² 12_") and language.has_letter("½ é")
     assert found[3].score == 0 and language.learn_languages(df.limit(0)) == {}
 
 
@@ -96,6 +109,7 @@ def test_network_learns_bytes_and_reads_whole_texts():
     network = quality.train(plain[:50] + noisy[:50], np.repeat([1, 0], 50))
     assert min(map(network.score, plain[50:])) > 0.5 > max(map(network.score, noisy[50:]))
     assert 0 <= network.score(None) == network.score("") <= 1
+    assert quality.train([], np.array([])).score("any text") == 0.5  # nothing learned, nothing rejected
     text = "x" * 700_000  # more chunks than are computed at once
     assert sum(len(c) for c in quality.cut(text.encode())) >= len(text)
     assert 0 <= network.score(text) <= 1
@@ -110,3 +124,11 @@ def test_toxic_sentences_are_found():
     assert toxicity.toxic_sentences(clean, weights, bias) == toxicity.toxic_sentences(None, weights, bias) == []
     assert toxicity.noisy_or([]) == 0 and toxicity.noisy_or([0.5, 0.5]) == 0.75
     assert toxicity.learn_toxicity([], np.array([])) == ({}, 0.0)
+
+
+def test_long_texts_are_learned_from_in_passages(spark):
+    rows = [(1, "short"), (2, "a" * 60_000 + "b" * 60_000), (3, None)]
+    df = spark.createDataFrame(rows, "id int, text string").select("id", passages(F.col("text"), 50_000).alias("text"))
+    got = {r.id: r.text for r in df.collect()}
+    assert got[1] == "short" and got[3] is None
+    assert got[2].replace("\n", "") == "a" * 25_000 + "b" * 25_000

@@ -14,7 +14,7 @@ one per range, whatever the traffic. Spark picks the join from the table's size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logspark.functions.net import ipv4_number
@@ -23,7 +23,7 @@ UNRESOLVED_NAME = "NXDOMAIN"
 BLOCK_BITS = 16
 
 
-def with_hostname(df: DataFrame, hosts: DataFrame, fallback: str = UNRESOLVED_NAME) -> DataFrame:
+def with_hostname(df: DataFrame, hosts: DataFrame, fallback: str | Column = UNRESOLVED_NAME) -> DataFrame:
     """Adds ``fqn``: the host-name table's answer for ``ipnr``, else ``fallback``.
 
     ``hosts`` has one row per address, so no request multiplies.

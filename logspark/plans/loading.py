@@ -33,7 +33,7 @@ from logspark.operators.parsing import (
     accepted, judged_combined, judged_legacy, judged_normalized, parse_normalized_strict, rejected,
 )
 from logspark.profile import SiteProfile
-from logspark.session import materialize
+from logspark.session import materialize, path_exists
 from logspark.sources.tables import LOAD_HISTORY, REQUEST_COLUMNS, REQUEST_LOG
 
 STATS_COLUMNS = [
@@ -190,10 +190,7 @@ class RequestStore:
         return f"{self.root}/rejected"
 
     def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        return path_exists(self.spark, path)
 
     def history_with_attempts(self) -> DataFrame:
         if not self._exists(self.history_path):

@@ -18,7 +18,7 @@ from logspark.operators import filters as flt
 from logspark.operators import incremental as inc
 from logspark.operators import parsing as prs
 from logspark.operators.lookups import locate, unresolved_addresses as _unresolved, with_hostname, with_location
-from logspark.plans import clients, listings, migrations, reports, visits
+from logspark.plans import clients, listings, migrations, reports, upkeep, visits
 from logspark.plans import loading
 from logspark.plans.archiving import archive_lines
 from logspark.plans.loading import RequestStore, load_state, load_stats as _load_stats, prepare_load, run_load
@@ -270,6 +270,26 @@ def monthly_archive(spark, folder, archive: str | None = None, quarantine: str |
     return read_monthly_archive(spark, archive)
 
 
+def refresh_store(spark, folder, dest: str | None = None) -> DataFrame:
+    """Every stored request with today's host name, location and flags, and how many of them changed."""
+    t = _t(spark, folder)
+    dest = dest or new_folder(spark, "refreshed-log")
+    upkeep.refresh_store(t.request_log, t.host_names, t.geo_ranges, t.profile(), dest)
+    return spark.read.parquet(dest)
+
+
+def audit_store(spark, folder, missing: str | None = None) -> DataFrame:
+    """Stored requests against all kept log files, day by day; what the store lacks is listed in ``missing``."""
+    t = _t(spark, folder)
+    parsed = [
+        prs.parse_legacy(_lines(t, "legacy_lines")), prs.parse_normalized(_lines(t, "archive_lines")),
+        prs.parse_combined(_lines(t, "access_lines")),
+    ]
+    compared = materialize(upkeep.compared_requests(parsed, t.request_log, t.geo_ranges))
+    migrations.write_new(upkeep.missing_requests(compared), missing or new_folder(spark, "missing-requests"))
+    return upkeep.audit_per_day(compared)
+
+
 # ---- incremental load ----------------------------------------------------------------
 
 def high_water_mark(spark, folder) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logspark.functions.times import utc_date
-from logspark.operators.sequences import joined_pieces, of_client, pieces, steps, within_slice
+from logspark.operators.sequences import pieces, steps, within_slice
 
 #: Seconds without a request after which a client's next page view begins a new visit.
 VISIT_GAP = 1800
@@ -30,17 +30,34 @@ def visit_sessions(views: DataFrame, gap: int = VISIT_GAP, order: tuple[str, ...
     counts rows, ``pages`` distinct paths; ``referrer`` is that of the first row. A break of
     exactly ``gap`` seconds does not end a visit.
     """
-    order = list(order)
+    return visits_from_parts(visit_parts(views, gap, list(order)), gap)
+
+
+def visit_parts(views: DataFrame, gap: int, order: list[str]) -> DataFrame:
+    """What each client and slice of time holds of visits, summed per page.
+
+    One row per ``ipnr, slice, piece, path``: ``hits`` and the ``first`` and ``last`` row.
+    """
     longer = F.col("t") - F.lag("t").over(within_slice(order)) > gap
-    key = ["ipnr", "slice", "piece"]
-    by_path = pieces(views.select("ipnr", *order, "path", "referrer"), longer, order).groupBy(*key, "path").agg(
+    return pieces(views.select("ipnr", *order, "path", "referrer"), longer, order).groupBy("ipnr", "slice", "piece", "path").agg(
         F.count(F.lit(1)).alias("hits"),
         F.min(F.struct(*order, "path", "referrer")).alias("first"),
         F.max(F.struct(*order, "path")).alias("last"),
     )
-    ends = by_path.groupBy(*key).agg(F.min("first.t").alias("t_start"), F.max("last.t").alias("t_end"))
-    runs = joined_pieces(ends, F.col("t_start") - F.lag("t_end").over(of_client()) > gap).select(*key, "run")
-    visits = by_path.join(runs, key).groupBy("ipnr", "run").agg(
+
+
+def visits_from_parts(parts: DataFrame, gap: int, piece: tuple[str, ...] | list[str] = ("slice", "piece")) -> DataFrame:
+    """Puts parts of visits together, in whatever order they were made.
+
+    ``piece`` names the columns that, with the client, tell pieces apart. Pieces may overlap.
+    """
+    key = ["ipnr", *piece]
+    ends = parts.groupBy(*key).agg(F.min("first.t").alias("t_start"), F.max("last.t").alias("t_end"))
+    by_start = Window.partitionBy("ipnr").orderBy("t_start", *piece)  # a client has few pieces per slice
+    reached = F.max("t_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(F.col("t_start") - reached <= gap, 0).otherwise(1)
+    runs = ends.withColumn("starts", starts).withColumn("run", F.sum("starts").over(by_start)).select(*key, "run")
+    visits = parts.join(runs, key).groupBy("ipnr", "run").agg(
         F.sum("hits").alias("hits"), F.count_distinct("path").alias("pages"),
         F.min("first").alias("first"), F.max("last").alias("last"),
     )

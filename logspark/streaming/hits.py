@@ -27,6 +27,7 @@ from logspark.operators.incremental import encoded
 from logspark.operators.lookups import with_hostname
 from logspark.operators.parsing import parse_combined
 from logspark.profile import SiteProfile
+from logspark.session import path_exists
 from logspark.sources.sinks import new_version
 
 
@@ -92,12 +93,7 @@ def _fold(changes: DataFrame) -> DataFrame:
 
 
 def _latest_snapshot(spark: SparkSession, snapshots: str | None) -> DataFrame | None:
-    if not snapshots:
-        return None
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(snapshots)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
+    if not snapshots or not path_exists(spark, snapshots):
         return None
     versions = spark.read.schema(_CHANGES + ", version string").parquet(snapshots)
     newest = versions.agg(F.max("version").alias("v")).first()["v"]

@@ -18,7 +18,7 @@ from logspark.operators import filters as flt
 from logspark.operators import incremental as inc
 from logspark.operators import parsing as prs
 from logspark.operators.lookups import locate, unresolved_addresses as _unresolved, with_hostname, with_location
-from logspark.plans import clients, listings, migrations, reports, upkeep, visits
+from logspark.plans import clients, listings, migrations, reports, robots, upkeep, visits
 from logspark.plans import loading
 from logspark.plans.archiving import archive_lines
 from logspark.plans.loading import RequestStore, load_state, load_stats as _load_stats, prepare_load, run_load
@@ -438,6 +438,11 @@ def rogue_networks(spark, folder) -> DataFrame:
     return clients.rogue_networks(t.request_log, t.profile())
 
 
+def undeclared_robots(spark, folder) -> DataFrame:
+    """Clients counted as human, scored by how much they behave like the known robots."""
+    return robots.undeclared_robots(materialize(robots.client_behaviour(_t(spark, folder).request_log)))
+
+
 def client_peak_rates(spark, folder, span: int = clients.PEAK_SPAN) -> DataFrame:
     """The busiest ``span`` seconds of every client, to find those that need a rate limit."""
     return clients.client_peak_rates(_t(spark, folder).request_log, span)

@@ -7,9 +7,10 @@ full sets, so signatures decide only what is compared.
 
 Groups may be huge, so pairs within a group are never listed. Equal sets become one class
 first. In every band the classes are compared with the least of them, which joins most groups
-at once. Classes that still belong to different components can be linked only if they differ
-from the least class in the same shingles, and in enough of them. Only such pairs are
-compared, starting from the rarest differences, and no link between candidates is missed.
+at once. Classes that still belong to different components are described by how they differ
+from what most classes around them share. Those that differ little are compared with the one
+that differs least, the others only if they differ in the same shingles, and in enough of them,
+starting from the rarest. No link between candidates is missed.
 """
 
 from __future__ import annotations
@@ -151,11 +152,17 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
 def _possible(stars: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs ``a, b`` of one center and different components that may be similar enough.
 
-    ``stars`` holds ``center, node, size, component``. A node is described by its changes: the
-    shingles that only it or only the center has. What two nodes do not share is what only one
-    of them changed. As one of the two has no link to the center, they can be linked only if
-    they have changes in common, and enough of them. With changes in order of how many nodes
-    have them, the first common one must leave room for the others; most pairs fail there.
+    ``stars`` holds ``center, node, size, component``. The shingles that most nodes of a center
+    have are its template, and a node is described by its changes: the shingles that only it or
+    only the template has. What two nodes do not share is what only one of them changed, so
+    they are linked if their changes in common make up for the excess of both, which is what
+    they changed beyond their part of the difference allowed. That leaves two kinds of pairs:
+
+    * No excess together: then both are linked with the node of least excess as well, and one
+      pair for each of them is enough.
+    * Some excess: then they have changes in common. With changes in order of how many nodes
+      have them, rarest first, the first common one must leave room for the others. Pages of
+      one template differ in what only they have, so they never meet.
     """
 
     @F.pandas_udf("array<bigint>")
@@ -168,26 +175,40 @@ def _possible(stars: DataFrame, texts: DataFrame, width: int, percent: int) -> D
     sets = _sets(texts, nodes, width)
     centers = sets.select(F.col("node").alias("center"), F.col("keys").alias("center_keys"))
     stars = stars.join(centers, "center").join(sets, "node").withColumn("changes", against("center_keys", "keys"))
-    stars = stars.select("center", "node", "size", "component", F.size("changes").alias("n_changes"), "changes")
-    changes = materialize(stars.withColumn("change", F.explode("changes")).drop("changes"))
+    stars = materialize(stars.select("center", "node", "size", "component", "changes"))
+
+    # from the center to the template: what most nodes change against the center is the center's own
+    users = stars.select("center", F.explode("changes").alias("change")).groupBy("center", "change").agg(F.count("*").alias("users"))
+    usual = users.join(stars.groupBy("center").agg(F.count("*").alias("nodes")), "center").filter("2 * users > nodes")
+    usual = usual.groupBy("center").agg(F.collect_list("change").alias("usual"))
+    moved = F.concat(F.array_except("changes", "usual"), F.array_except("usual", "changes"))
+    stars = stars.join(usual, "center", "left").withColumn("changes", F.when(F.col("usual").isNull(), F.col("changes")).otherwise(moved))
+    # in steps that keep it a whole number
+    excess = (100 + percent) * F.size("changes") - (100 - percent) * F.col("size")
+    stars = materialize(stars.select("center", "node", "size", "component", excess.alias("excess"), "changes"))
+
+    best = stars.groupBy("center").agg(F.min(F.struct("excess", "node", "component")).alias("best"))
+    sure = stars.join(best, "center").filter("component != best.component AND excess + best.excess <= 0")
 
     # changes within one component come first in the order and need no rows
-    users = changes.groupBy("center", "change").agg(F.count("*").alias("users"), F.min("component").alias("low"), F.max("component").alias("high"))
+    changes = stars.withColumn("change", F.explode("changes")).drop("changes")
+    users = changes.groupBy("center", "change").agg(
+        F.count("*").alias("users"), F.min("component").alias("low"), F.max("component").alias("high"), F.min("excess").alias("least")
+    )
     backwards = Window.partitionBy("center", "node").orderBy(F.desc("users"), F.desc("change"))
     changes = changes.join(users.filter("low != high").drop("low", "high"), ["center", "change"])
-    changes = changes.withColumn("room", F.row_number().over(backwards))
-    # the most that two sets may differ in, for the largest partner
-    most = (100 - percent) * F.col("size") * (1 + 100 / percent) / (100 + percent)
-    changes = materialize(changes.filter(F.col("n_changes") - F.col("room") <= most + 1))
+    changes = changes.withColumn("room", 2 * (100 + percent) * F.row_number().over(backwards))
+    changes = materialize(changes.filter("excess + least <= room").drop("users", "least"))
 
-    one, other = changes.alias("one"), changes.alias("other")
+    # of two nodes, the one of less excess always fits its own room
+    one, other = changes.filter("2 * excess <= room").alias("one"), changes.alias("other")
     same = (F.col("one.center") == F.col("other.center")) & (F.col("one.change") == F.col("other.change"))
-    across = (F.col("one.component") != F.col("other.component")) & (F.col("one.node") > F.col("other.node"))
-    sizes = F.col("one.size") + F.col("other.size")
-    apart = F.col("one.n_changes") + F.col("other.n_changes") - 2 * F.least("one.room", "other.room")
-    enough = (100 + percent) * apart <= (100 - percent) * sizes
+    across = (F.col("one.component") != F.col("other.component")) & (F.struct("one.excess", "one.node") < F.struct("other.excess", "other.node"))
+    both = F.col("one.excess") + F.col("other.excess")
+    enough = (both > 0) & (both <= F.least("one.room", "other.room"))
     pairs = one.join(other, same & across & _alike(F.col("one.size"), F.col("other.size"), percent) & enough)
-    return pairs.select(F.col("one.node").alias("a"), F.col("other.node").alias("b")).distinct()
+    pairs = pairs.select(F.col("one.node").alias("a"), F.col("other.node").alias("b"))
+    return pairs.union(sure.select("node", "best.node")).distinct()
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, others: tuple[str, ...] = ()) -> DataFrame:

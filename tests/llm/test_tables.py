@@ -69,6 +69,26 @@ def test_links_far_from_the_least_copy_are_found(spark):
     assert got == want and 5 < len(set(want.values())) < 150
 
 
+def test_texts_of_one_template_link_only_where_they_are_alike(spark):
+    rnd, template, rows = random.Random(6), [f"w{i}" for i in range(100)], []
+    for page in range(150):  # made-up pages: most differ too much, some add little, some share a section
+        own = [f"o{page}x{k}" for k in range(rnd.choice([8, 9, 11, 14, 17]))]
+        section = [f"s{page % 3}x{k}" for k in range(rnd.choice([0, 0, 8, 16]))]
+        rows.append((page, " ".join([*template, *section, *own])))
+    df = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r.doc_id: r.component_id for r in neardup.near_duplicates(df, 3, 85).collect()}
+    want = near_duplicates_by_hand(rows, 3, 85)
+    assert got == want and 10 < len(set(want.values())) < 140
+
+
+def test_pages_that_only_share_a_template_are_not_compared(spark):
+    template = " ".join(f"w{i}" for i in range(100))
+    rows = [(i, template + "".join(f" o{i}x{k}" for k in range(12))) for i in range(200)]  # made-up pages
+    texts = spark.createDataFrame(rows, "doc_id bigint, text string")
+    stars = texts.selectExpr("0L AS center", "doc_id AS node", "110L AS size", "doc_id AS component")
+    assert neardup._possible(stars, texts, 3, 85).count() == 0
+
+
 def test_rows_without_id_hide_no_links(spark):
     words = [f"w{i}" for i in range(80)]
     text, near = " ".join(words), " ".join([*words, "more"])

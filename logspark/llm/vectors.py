@@ -1,74 +1,64 @@
 """Exact top-k search with a vector-approximation file.
 
-Every vector has a coarse copy: the cell that each component falls into. From the cells alone
-follow an upper and a lower bound of its inner product with a query. Exact vectors are then
-read in the order of their bounds until no bound can beat the k-th result.
+Every vector has a coarse copy of one byte a component: the cell that the component falls
+into. From the cells alone follow an upper and a lower bound of its inner product with a
+query. Only the cells are scanned. Exact vectors are then read for the best bounds, and after
+these for every other one that can still beat the k-th result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Cells that the range of a component is divided into.
-CELLS = 64
+from logspark.session import materialize
+
+#: Cells that the range of a vector's components is divided into; a cell is one byte.
+CELLS = 256
 #: Vectors and queries that are compared in one group.
 VECTORS = 8_192
 QUERIES = 2_048
-#: Exact vectors that are read at a time.
+#: Queries whose bounds are computed at once.
 STEP = 64
 
-SCHEMA = "query_id bigint, vec_id bigint, score bigint"
-
-
-class Approximation:
-    """Cells of integer vectors, and bounds that follow from them."""
+APPROXIMATION = "vec_id bigint, size int, low double, width double, cells binary"
+CANDIDATES = "query_id bigint, vec_id bigint, upper double"
 
-    def __init__(self, vectors: np.ndarray):
-        low, high = vectors.min(0), vectors.max(0)
-        self.low, self.width = low.astype(float), np.maximum(high - low, 1) / CELLS
-        cells = np.minimum((vectors - low) / self.width, CELLS - 1).astype(np.uint8)
-        self.middle = (self.low + (cells + 0.5) * self.width).astype(np.float64)
 
-    def bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Lower and upper bounds of the products: shape (queries, vectors)."""
-        product = queries.astype(float) @ self.middle.T
-        slack = np.abs(queries) @ (self.width / 2) * (1 + 1e-9) + 1e-3
-        return product - slack[:, None], product + slack[:, None]
+def approximate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The cells of whole-number vectors, with the least component and the width of a cell."""
+    for batch in batches:
+        rows = []
+        for name, vector in zip(batch["vec_id"], batch["vector"]):
+            values = np.asarray(vector, np.int64)
+            low = int(values.min())
+            width = max(int(values.max()) - low, 1) / CELLS
+            cells = np.minimum((values - low) / width, CELLS - 1).astype(np.uint8)
+            rows.append((name, len(values), low, width, cells.tobytes()))
+        yield pd.DataFrame(rows, columns=["vec_id", "size", "low", "width", "cells"])
 
 
-def nearest(query: np.ndarray, vectors: np.ndarray, ids: np.ndarray, lower: np.ndarray, upper: np.ndarray, k: int) -> list[tuple[int, int]]:
-    """The ``k`` best ``(score, id)``: highest score first, then smallest id."""
-    if len(ids) > k:
-        hopeful = np.flatnonzero(upper >= np.partition(lower, -k)[-k])
-    else:
-        hopeful = np.arange(len(ids))
-    hopeful = hopeful[np.argsort(-upper[hopeful], kind="stable")]
-    best: list[tuple[int, int]] = []
-    for start in range(0, len(hopeful), STEP):
-        if len(best) == k and -best[-1][0] > upper[hopeful[start]]:
-            break
-        read = hopeful[start : start + STEP]
-        best = sorted([*best, *zip((-(vectors[read] @ query)).tolist(), ids[read].tolist())])[:k]
-    return [(-score, i) for score, i in best]
+def bounds(queries: np.ndarray, cells: np.ndarray, low: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lower and upper bounds of the inner products: shape (queries, vectors)."""
+    middle = low[:, None] + (cells + 0.5) * width[:, None]
+    product = queries.astype(float) @ middle.T
+    # half a cell for each component, and what rounding may add
+    off = width / 2 + 1e-11 * (np.abs(low) + CELLS * width)
+    slack = np.abs(queries).sum(1, dtype=float)[:, None] * off
+    return product - slack, product + slack
 
 
-def search(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
-    """The ``k`` vectors with the highest inner product for every query.
-
-    Both tables have ``vec_id`` and ``vector`` (``array<bigint>``, components of at most
-    2**24 in size). Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go
-    to the smaller id. A query's own row is no result, and only vectors of its length are
-    compared; a query without any gives no row.
+def candidates(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+    """``query_id, vec_id, upper`` of all vectors whose cells leave them a chance to be in the best ``k``.
 
-    Each block of queries meets each block of vectors in a group of its own, and a group
-    passes on ``k`` results a query.
+    Each block of queries meets each block of cells in a group of its own.
     """
     vector_blocks = vectors.count() // VECTORS + 1
     query_blocks = queries.count() // QUERIES + 1
-    size = F.size("vector").alias("size")
 
     def block(count: int) -> Column:
         return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
@@ -76,26 +66,53 @@ def search(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     def every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
-    left = queries.select(size, block(query_blocks).alias("q"), every(vector_blocks).alias("v"), "vec_id", "vector")
-    right = vectors.select(size, every(query_blocks).alias("q"), block(vector_blocks).alias("v"), "vec_id", "vector")
+    left = queries.select(F.size("vector").alias("size"), block(query_blocks).alias("q"), every(vector_blocks).alias("v"), "vec_id", "vector")
+    cells = vectors.select("vec_id", "vector").mapInPandas(approximate, APPROXIMATION)
+    right = cells.select("*", every(query_blocks).alias("q"), block(vector_blocks).alias("v"))
 
     def compare(asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        rows: list[tuple[int, int, int]] = []
+        found = [pd.DataFrame({"query_id": [], "vec_id": [], "upper": []})]
         if len(asked) and len(known):
-            data, ids = np.stack(known["vector"]).astype(np.int64), known["vec_id"].to_numpy()
-            points = np.stack(asked["vector"]).astype(np.int64)
-            cells = Approximation(data)
+            data = np.frombuffer(b"".join(known["cells"]), np.uint8).reshape(len(known), -1)
+            points, names, ids = np.stack(asked["vector"]), asked["vec_id"].to_numpy(), known["vec_id"].to_numpy()
             for start in range(0, len(points), STEP):
                 part = slice(start, start + STEP)
-                for query, name, lower, upper in zip(points[part], asked["vec_id"][part], *cells.bounds(points[part])):
-                    others = ids != name
-                    own = (data, ids, lower, upper) if others.all() else (data[others], ids[others], lower[others], upper[others])
-                    rows += [(name, i, score) for score, i in nearest(query, *own, k)]
-        return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"]).astype("int64")
-
-    found = left.groupBy("size", "q", "v").cogroup(right.groupBy("size", "q", "v")).applyInPandas(compare, SCHEMA)
-    order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+                lower, upper = bounds(points[part], data, known["low"].to_numpy(), known["width"].to_numpy())
+                own = names[part, None] == ids
+                lower[own] = -np.inf
+                bar = np.partition(lower, -k)[:, -k:].min(1) if len(ids) > k else np.full(len(lower), -np.inf)
+                query, vector = np.nonzero((upper >= bar[:, None]) & ~own)
+                found.append(pd.DataFrame({"query_id": names[part][query], "vec_id": ids[vector], "upper": upper[query, vector]}))
+        return pd.concat(found).astype({"query_id": "int64", "vec_id": "int64"})
+
+    return left.groupBy("size", "q", "v").cogroup(right.groupBy("size", "q", "v")).applyInPandas(compare, CANDIDATES)
+
+
+def search(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+    """The ``k`` vectors with the highest inner product for every query.
+
+    Both tables have ``vec_id`` and ``vector`` (``array<bigint>``, not empty, components of at
+    most 2**24 in size). Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go
+    to the smaller id. A query's own row is no result, and only vectors of its length are
+    compared; a query without any gives no row. Each row of a repeated id counts.
+    """
+    names = Window.partitionBy("query_id")
+    # a repeated id is one candidate here, as reading it brings all of its rows
+    found = candidates(queries, vectors, k).groupBy("query_id", "vec_id").agg(F.max("upper").alias("upper"))
+    found = materialize(found.withColumn("place", F.row_number().over(names.orderBy(F.desc("upper"), "vec_id"))))
+
+    def read(chosen: DataFrame) -> DataFrame:
+        exact = chosen.join(vectors.select("vec_id", "vector"), "vec_id")
+        exact = exact.join(queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query")), "query_id")
+        product = F.aggregate(F.zip_with("query", "vector", lambda x, y: x * y), F.lit(0).cast("bigint"), lambda x, y: x + y)
+        return exact.filter(F.size("query") == F.size("vector")).select("query_id", "vec_id", product.alias("score"))
+
+    first = materialize(read(found.filter(F.col("place") <= k)))
+    certain = first.groupBy("query_id").agg(F.min("score").alias("certain"))
+    rest = read(found.filter(F.col("place") > k).join(certain, "query_id").filter("upper >= certain"))
+    order = names.orderBy(F.desc("score"), "vec_id")
+    best = first.union(rest).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
 def whole_numbers(vector: Column, scale: int = 256) -> Column:

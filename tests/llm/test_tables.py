@@ -24,6 +24,26 @@ def test_vectors_equal_brute_force(spark):
     assert vectors.search(df.limit(0), df, 5).count() == 0
 
 
+def test_vectors_of_uneven_size_and_repeated_ids(spark):
+    rnd = random.Random(5)
+    rows = [(i, [rnd.randint(-(2**rnd.randrange(1, 24)), 2**20) for _ in range(3 if i % 10 else 2)]) for i in range(200)]
+    rows += [(7, rows[7][1]), (7, [2**24, 0, -1]), (300, [5]), (301, [0, 0, 0])]
+    df = spark.createDataFrame(rows, "vec_id bigint, vector array<bigint>")
+    asked = [r for r in rows if r[0] in (1, 50, 300, 301)]
+    got = sorted(tuple(r) for r in vectors.search(df.filter("vec_id IN (1, 50, 300, 301)"), df, 4).collect())
+    want = []
+    for q, a in asked:
+        scores = sorted((-sum(x * y for x, y in zip(a, b)), i) for i, b in rows if i != q and len(a) == len(b))[:4]
+        want += [(q, rank, i, -score) for rank, (score, i) in enumerate(scores, 1)]
+    assert got == sorted(want)
+
+
+def test_vectors_with_gaps_take_no_part(spark, scratch):
+    rows = [(0, [1.0, 0.5]), (1, [0.5, 0.5]), (2, None), (3, []), (4, [None, 1.0]), (5, [float("nan"), 1.0]), (6, [float("inf"), 1.0]), (50, [float("nan")])]
+    spark.createDataFrame(rows, "vec_id bigint, embedding array<float>").write.parquet(f"{scratch}/embeddings.parquet")
+    assert [tuple(r) for r in vectors.nearest_embeddings(spark, scratch).collect()] == [(0, 1, 1, 256 * 128 + 128 * 128)]
+
+
 def near_duplicates_by_hand(rows, width, percent):
     sets, name = {}, {}
     for i, text in rows:

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,5 +72,7 @@ def undeclared_robots(clients: DataFrame, learn_from: DataFrame | None = None) -
         features = VectorAssembler(inputCols=list(BEHAVIOUR), outputCol="features")
         regression = LogisticRegression(labelCol="is_robot", weightCol="weight", regParam=0.01, maxIter=50)
         model = regression.fit(features.transform(examples.withColumn("weight", weight)))
-        scored = model.transform(features.transform(others)).withColumn("score", vector_to_array("probability")[1])
+        # a plain expression: the fitted model holds on to the session, which can't always be sent to tasks
+        log_odds = sum((F.col(c) * float(w) for c, w in zip(BEHAVIOUR, model.coefficients)), F.lit(model.intercept))
+        scored = others.withColumn("score", 1 / (1 + F.exp(-log_odds)))
     return scored.select("ipnr", "hits", "score", (F.col("score") >= ROBOT_LIKE).alias("robot_like"))

@@ -2,6 +2,9 @@
 
 import random
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from logspark.plans.robots import client_behaviour, undeclared_robots
 
 LOG = "t bigint, ipnr string, path string, method string, status int, referrer string, requisite int, robot string"
@@ -28,3 +31,13 @@ def test_clients_that_crawl_are_found(spark):
     nothing_known = undeclared_robots(clients.filter("is_robot = 0")).collect()
     assert {r.score for r in nothing_known} == {0.0} and len(nothing_known) == 106
     assert undeclared_robots(clients.limit(0)).count() == 0
+
+
+def test_clients_are_scored_after_an_observation_in_the_same_session(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    rnd = random.Random(5)
+    rows = [r for i in range(20) for r in requests(f"client-{i}", rnd, i < 10, "Bot" if i < 8 else "")]
+    found = undeclared_robots(client_behaviour(spark.createDataFrame(rows, LOG))).collect()
+    assert {r.ipnr for r in found if r.score > 0.5} == {"client-8", "client-9"} and len(found) == 12

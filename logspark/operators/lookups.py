@@ -1,9 +1,9 @@
 """Lookups that enrich requests: reverse-DNS names and locations.
 
-Host names are an equi-join on the address against a table that grows with the traffic;
-it is never broadcast blindly, so Spark (with adaptive execution) picks a broadcast only
-when the table is small at run time and otherwise a shuffle join, splitting a hot client
-address with the skew-join handling.
+Host names are an equi-join on the address against a table that grows with the traffic. Both
+sides are dealt by address, and each task keeps its share of the host names, one row per address,
+in a hash table. Requests stream past it and are never sorted, so a client that sends a large part
+of them needs no more memory; adaptive execution splits its requests over several tasks.
 
 Locations are a range lookup: the address number must fall inside ``ip_lo..ip_hi``. A
 plain ``between`` join is a nested loop over every range; instead each range is spread
@@ -28,7 +28,7 @@ def with_hostname(df: DataFrame, hosts: DataFrame, fallback: str | Column = UNRE
 
     ``hosts`` has one row per address, so no request multiplies.
     """
-    answers = hosts.select(F.col("ipnr").alias("_h_ipnr"), F.col("fqn").alias("_h_fqn"))
+    answers = hosts.select(F.col("ipnr").alias("_h_ipnr"), F.col("fqn").alias("_h_fqn")).hint("shuffle_hash")
     base = df.drop("fqn") if "fqn" in df.columns else df
     joined = base.join(answers, base["ipnr"] == answers["_h_ipnr"], "left")
     return joined.withColumn("fqn", F.coalesce(F.col("_h_fqn"), F.lit(fallback))).drop("_h_ipnr", "_h_fqn")

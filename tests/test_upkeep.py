@@ -1,6 +1,7 @@
 """Refresh and audit of the stored table. Requests, hosts and ranges are invented for the tests."""
 
 from logspark.plans import upkeep
+from logspark.operators.lookups import with_hostname
 from logspark.operators.parsing import parse_combined, parse_normalized
 from logspark.profile import SiteProfile
 from logspark.sources.tables import GEO_RANGES, HOST_NAMES, REQUEST_LOG
@@ -33,6 +34,18 @@ def test_refresh_counts_changes_and_is_stable(spark, scratch):
     assert {r.changed for r in again.collect()} == {0}
 
 
+def test_host_names_are_joined_without_sorting_requests(spark, capsys):
+    """A client may send a large part of all requests, which one task would have to hold for sorting."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with_hostname(spark.createDataFrame([row(1)], REQUEST_LOG), dims(spark)[0]).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Sort" not in plan
+
+
 def test_audit_tells_missing_from_unlocated(spark):
     combined = '{a} - - [01/Jan/1970:00:00:0{s} +0100] "{m} {p} HTTP/1.1" 200 5 "-" "UA"'
     raw = [

@@ -21,6 +21,8 @@ BEHAVIOUR = (
 )
 #: Score from which a client counts as a robot.
 ROBOT_LIKE = 0.9
+#: Share of all requests from which a client is too busy for one task.
+BUSY = 0.01
 
 
 def client_behaviour(log: DataFrame) -> DataFrame:
@@ -31,29 +33,52 @@ def client_behaviour(log: DataFrame) -> DataFrame:
     """
 
     def share(test) -> F.Column:
-        return F.avg(F.when(test, 1.0).otherwise(0.0))
+        return F.when(test, 1.0).otherwise(0.0)
 
-    hour = F.floor(F.col("t") / 3600)
     no_referrer = F.col("referrer").isNull() | F.col("referrer").isin(*NO_REFERRER)
-    counted = log.groupBy("ipnr").agg(
+    shares = {
+        "assets": F.col("requisite") == 1,
+        "without_referrer": no_referrer,
+        "failed": F.col("status") >= 400,
+        "only_heads": F.col("method") == "H",
+        "robots_txt": F.col("path") == "/robots.txt",
+    }
+    requests = log.select(
+        "ipnr", "path", F.floor(F.col("t") / 3600).alias("hour"), *[share(test).alias(name) for name, test in shares.items()],
+        (F.coalesce(F.col("robot"), F.lit("")) != "").cast("double").alias("is_robot"),
+    )
+    counted = by_client(requests, busy_clients(log)).groupBy("ipnr").agg(
         F.count(F.lit(1)).alias("hits"),
         F.approx_count_distinct("path").alias("paths"),
-        share(F.col("requisite") == 1).alias("assets"),
-        share(no_referrer).alias("without_referrer"),
-        share(F.col("status") >= 400).alias("failed"),
-        share(F.col("method") == "H").alias("only_heads"),
-        share(F.col("path") == "/robots.txt").alias("robots_txt"),
-        F.approx_count_distinct(F.pmod(hour, F.lit(24))).alias("hours"),
-        F.approx_count_distinct(hour).alias("active"),
-        F.max((F.coalesce(F.col("robot"), F.lit("")) != "").cast("double")).alias("is_robot"),
+        *[F.avg(name).alias(name) for name in shares],
+        F.approx_count_distinct(F.pmod("hour", F.lit(24))).alias("hours"),
+        F.approx_count_distinct("hour").alias("active"),
+        F.max("is_robot").alias("is_robot"),
     )
     return counted.select(
         "ipnr", "hits", "is_robot", F.log1p("hits").alias("requests"), (F.col("paths") / F.col("hits")).alias("paths"),
-        "assets", "without_referrer", "failed", "only_heads", "robots_txt", F.col("hours").cast("double").alias("hours"),
+        *shares, F.col("hours").cast("double").alias("hours"),
         F.log1p(F.col("hits") / F.greatest(F.col("active"), F.lit(1))).alias("pace"),
     )
 
 
+def busy_clients(log: DataFrame) -> list[str]:
+    """All clients that send more than :data:`BUSY` of the requests, and maybe some others; at most
+    ``1 / BUSY``."""
+    found = log.freqItems(["ipnr"], BUSY).first()[0]
+    return [client for client in found if client is not None]
+
+
+def by_client(requests: DataFrame, busy: list[str]) -> DataFrame:
+    """Deals requests so that each task gets few clients, and busy ones hour by hour to many tasks.
+
+    What is counted of a client takes more than a kilobyte. In the order of a log nearly every task
+    would meet, and hold, most of the clients.
+    """
+    tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return requests.repartition(tasks, "ipnr", F.when(F.col("ipnr").isin(busy), F.col("hour")))
+
+
 def undeclared_robots(clients: DataFrame, learn_from: DataFrame | None = None) -> DataFrame:
     """Scores every client that is no known robot: ``ipnr, hits, score, robot_like``.
 

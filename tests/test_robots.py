@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from logspark.plans.robots import client_behaviour, undeclared_robots
+from logspark.plans.robots import busy_clients, by_client, client_behaviour, undeclared_robots
 
 LOG = "t bigint, ipnr string, path string, method string, status int, referrer string, requisite int, robot string"
 
@@ -41,3 +41,18 @@ def test_clients_are_scored_after_an_observation_in_the_same_session(spark):
     rows = [r for i in range(20) for r in requests(f"client-{i}", rnd, i < 10, "Bot" if i < 8 else "")]
     found = undeclared_robots(client_behaviour(spark.createDataFrame(rows, LOG))).collect()
     assert {r.ipnr for r in found if r.score > 0.5} == {"client-8", "client-9"} and len(found) == 12
+
+
+def test_no_task_counts_most_clients(spark, capsys):
+    """In the order of a log the 400 clients come in turn, and every other request is the busy one's."""
+    log = spark.range(8000).selectExpr(
+        "id * 60 AS t", "if(id % 2 = 0, 'busy', concat('c', id % 800)) AS ipnr", "'/' AS path", "'G' AS method", "200 AS status",
+        "'-' AS referrer", "0 AS requisite", "'' AS robot",
+    )
+    client_behaviour(log).explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert "busy" in busy_clients(log)
+    dealt = by_client(log.selectExpr("ipnr", "t div 3600 AS hour"), ["busy"]).withColumn("task", F.spark_partition_id())
+    tasks = {r.ipnr: r.tasks for r in dealt.groupBy("ipnr").agg(F.count_distinct("task").alias("tasks")).collect()}
+    assert tasks.pop("busy") > 4 and set(tasks.values()) == {1} and len(tasks) == 400
+    assert max(r.clients for r in dealt.groupBy("task").agg(F.count_distinct("ipnr").alias("clients")).collect()) < 100
